@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import text, timeops
+from fleetlens.operators.validate import with_accepted
 
 _DAILY_COUNTS = ("startups", "readings", "requests", "request_errors", "security_events",
                  "high_risk_events", "production_errors")
@@ -71,3 +72,40 @@ def server_last_activity(servers: DataFrame, sessions: DataFrame, metrics: DataF
     return (servers.select("server_id").join(best, "server_id", "left")
             .select("server_id", F.col("_b._t").alias("last_activity"),
                     F.col("_b._source").alias("last_source")))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what the dashboards above return, over the raw tables
+# registered as views under their own names.
+
+_ALL = with_accepted("sessions", "metrics", "app_logs", "security_logs", "production_logs")
+
+SERVER_DAILY_SUMMARY_SQL = _ALL + """
+, t AS (
+  SELECT server_id, startup::DATE AS d, 1 AS su, 0 AS rd, 0 AS rq, 0 AS re, 0 AS se, 0 AS hr, 0 AS pe
+    FROM accepted_sessions
+  UNION ALL SELECT server_id, metric_timestamp::DATE, 0, 1, 0, 0, 0, 0, 0 FROM accepted_metrics
+  UNION ALL SELECT server_id, app_timestamp::DATE, 0, 0, 1, (status_code >= 400)::INTEGER, 0, 0, 0
+    FROM accepted_app_logs
+  UNION ALL SELECT server_id, sec_timestamp::DATE, 0, 0, 0, 0, 1,
+                   (security_level IN ('Suspicious', 'Blocked'))::INTEGER, 0 FROM accepted_security_logs
+  UNION ALL SELECT server_id, prod_timestamp::DATE, 0, 0, 0, 0, 0, 0,
+                   (status_code BETWEEN 400 AND 599)::INTEGER FROM accepted_production_logs)
+SELECT server_id, d AS activity_date, sum(su)::BIGINT AS startups, sum(rd)::BIGINT AS readings,
+       sum(rq)::BIGINT AS requests, sum(re)::BIGINT AS request_errors, sum(se)::BIGINT AS security_events,
+       sum(hr)::BIGINT AS high_risk_events, sum(pe)::BIGINT AS production_errors
+FROM t GROUP BY 1, 2
+"""
+
+SERVER_LAST_ACTIVITY_SQL = _ALL + """
+, t AS (
+  SELECT server_id, startup AS ts, 0 AS pri, 'sessions' AS src FROM accepted_sessions
+  UNION ALL SELECT server_id, shutdown, 0, 'sessions' FROM accepted_sessions WHERE shutdown IS NOT NULL
+  UNION ALL SELECT server_id, metric_timestamp, 1, 'metrics' FROM accepted_metrics
+  UNION ALL SELECT server_id, app_timestamp, 2, 'app_logs' FROM accepted_app_logs
+  UNION ALL SELECT server_id, sec_timestamp, 3, 'security_logs' FROM accepted_security_logs
+  UNION ALL SELECT server_id, prod_timestamp, 4, 'production_logs' FROM accepted_production_logs)
+, best AS (SELECT server_id, ts, src, row_number() OVER (PARTITION BY server_id ORDER BY ts DESC, pri) AS rn FROM t)
+SELECT r.server_id, b.ts AS last_activity, b.src AS last_source
+FROM accepted_servers r LEFT JOIN (SELECT * FROM best WHERE rn = 1) b ON r.server_id = b.server_id
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import timeops
 from fleetlens.operators.joins import interval_join
+from fleetlens.operators.validate import with_accepted
 
 # Health bounds, all strict: (disk MB, memory MB, CPU %, temperature C).
 GOOD_BELOW = (700_000, 1_200_000, 60, 80)
@@ -151,3 +152,77 @@ def approx_cpu_percentiles(metrics: DataFrame, percentiles: tuple = PERCENTILES,
     return out.select("server_id", "readings", *[
         F.col("_p")[i].cast("decimal(5,2)").alias(f"p{int(round(q * 100))}")
         for i, q in enumerate(percentiles)])
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what the reports above return with their standard
+# parameters, over the raw tables registered as views under their own names.
+
+_W = with_accepted("metrics")
+
+SERVER_HEALTH_SQL = _W + """
+SELECT metric_timestamp, disk_space_usage_mb, memory_space_usage_mb, cpu_utilization_pct, temperature_c,
+  CASE WHEN disk_space_usage_mb < 700000 AND memory_space_usage_mb < 1200000
+            AND cpu_utilization_pct < 60 AND temperature_c < 80 THEN 'Good'
+       WHEN disk_space_usage_mb < 900000 AND memory_space_usage_mb < 1700000
+            AND cpu_utilization_pct < 85 AND temperature_c < 85 THEN 'Moderate'
+       ELSE 'Bad' END AS server_health_status
+FROM accepted_metrics WHERE server_id = 1
+"""
+
+FLEET_HEALTH_DAILY_SQL = _W + """
+, labelled AS (
+  SELECT server_id, metric_timestamp::DATE AS reading_date,
+    CASE WHEN disk_space_usage_mb < 700000 AND memory_space_usage_mb < 1200000
+              AND cpu_utilization_pct < 60 AND temperature_c < 80 THEN 'Good'
+         WHEN disk_space_usage_mb < 900000 AND memory_space_usage_mb < 1700000
+              AND cpu_utilization_pct < 85 AND temperature_c < 85 THEN 'Moderate'
+         ELSE 'Bad' END AS s
+  FROM accepted_metrics)
+SELECT server_id, reading_date, count(*) AS readings, count(*) FILTER (WHERE s = 'Good') AS good,
+       count(*) FILTER (WHERE s = 'Moderate') AS moderate, count(*) FILTER (WHERE s = 'Bad') AS bad
+FROM labelled GROUP BY server_id, reading_date
+"""
+
+SESSION_RESOURCE_USAGE_SQL = _W + """
+, sums AS (
+  SELECT server_id, log_id, count(*) AS n, sum((cpu_utilization_pct * 100)::BIGINT) AS cpu_c,
+         sum(memory_space_usage_mb) AS mem, sum(disk_space_usage_mb) AS disk
+  FROM accepted_metrics GROUP BY server_id, log_id)
+SELECT server_id, log_id, n AS entry_count,
+       ((2 * cpu_c + n) // (2 * n)) / 100.0 AS avg_cpu,
+       ((200 * mem + n) // (2 * n)) / 100.0 AS avg_memory,
+       ((200 * disk + n) // (2 * n)) / 100.0 AS avg_disk
+FROM sums
+"""
+
+RESOURCE_SPIKES_SQL = _W + """
+SELECT c.server_id, c.log_id, c.metric_timestamp AS reading_time, p.metric_timestamp AS previous_reading_time,
+       c.cpu_utilization_pct - p.cpu_utilization_pct AS cpu_spike,
+       c.memory_space_usage_mb - p.memory_space_usage_mb AS mem_jump
+FROM accepted_metrics p JOIN accepted_metrics c
+  ON p.server_id = c.server_id AND p.log_id = c.log_id
+ AND c.metric_timestamp > p.metric_timestamp
+ AND c.metric_timestamp <= p.metric_timestamp + INTERVAL 300 SECOND
+WHERE c.cpu_utilization_pct - p.cpu_utilization_pct > 15
+   OR c.memory_space_usage_mb - p.memory_space_usage_mb > 500
+"""
+
+HIGH_CPU_READINGS_SQL = _W + """
+SELECT server_id, metric_id, log_id, metric_timestamp, temperature_c, disk_space_usage_mb,
+       memory_space_usage_mb, cpu_utilization_pct
+FROM accepted_metrics WHERE server_id = 1 AND cpu_utilization_pct > 90
+"""
+
+CPU_PERCENTILES_SQL = _W + """
+, ranked AS (
+  SELECT server_id, cpu_utilization_pct AS v,
+         row_number() OVER (PARTITION BY server_id ORDER BY cpu_utilization_pct) AS rn,
+         count(*) OVER (PARTITION BY server_id) AS n
+  FROM accepted_metrics)
+SELECT server_id, max(n) AS readings,
+       max(v) FILTER (WHERE rn = (50 * n + 99) // 100) AS p50,
+       max(v) FILTER (WHERE rn = (95 * n + 99) // 100) AS p95,
+       max(v) FILTER (WHERE rn = (99 * n + 99) // 100) AS p99
+FROM ranked GROUP BY server_id
+"""

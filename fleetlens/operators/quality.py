@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.schemas import EVENT_TABLES, LOG_TABLES
 from fleetlens.operators.joins import broadcast_if_small
+from fleetlens.operators.validate import with_accepted
 
 
 def _union_all(frames: list[DataFrame]) -> DataFrame:
@@ -83,3 +84,61 @@ def unregistered_server_rows(raw_tables: dict[str, DataFrame], servers: DataFram
                      .select(F.lit(name).alias("table_name"), "server_id", "row_count",
                              "first_time", "last_time"))
     return _union_all(parts)
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what the audits above return, over the raw tables
+# registered as views under their own names.
+
+DUPLICATE_KEY_REPORT_SQL = """
+WITH v AS (
+  SELECT 'sessions' AS table_name, server_id, log_id AS row_id, count(*) AS c FROM sessions
+    GROUP BY server_id, log_id, startup, shutdown, cost
+  UNION ALL SELECT 'metrics', server_id, metric_id, count(*) FROM metrics
+    GROUP BY server_id, metric_id, log_id, metric_timestamp, temperature_c, disk_space_usage_mb,
+             memory_space_usage_mb, cpu_utilization_pct
+  UNION ALL SELECT 'app_logs', server_id, app_log_id, count(*) FROM app_logs
+    GROUP BY server_id, app_log_id, log_id, app_timestamp, client_ip, http_method, event_type_id, end_point,
+             status_code
+  UNION ALL SELECT 'security_logs', server_id, sec_log_id, count(*) FROM security_logs
+    GROUP BY server_id, sec_log_id, log_id, sec_timestamp, client_ip, security_level, event_type_id, end_point
+  UNION ALL SELECT 'production_logs', server_id, prod_log_id, count(*) FROM production_logs
+    GROUP BY server_id, prod_log_id, log_id, prod_timestamp, developer_id, process_id, status_code, message)
+SELECT table_name, server_id, row_id, sum(c)::BIGINT AS copies, count(*) AS variants
+FROM v GROUP BY 1, 2, 3 HAVING sum(c) >= 2
+"""
+
+UNREGISTERED_SERVER_ROWS_SQL = """
+WITH t AS (
+  SELECT 'sessions' AS table_name, server_id, startup AS ts FROM sessions
+  UNION ALL SELECT 'metrics', server_id, metric_timestamp FROM metrics
+  UNION ALL SELECT 'app_logs', server_id, app_timestamp FROM app_logs
+  UNION ALL SELECT 'security_logs', server_id, sec_timestamp FROM security_logs
+  UNION ALL SELECT 'production_logs', server_id, prod_timestamp FROM production_logs)
+SELECT table_name, server_id, count(*) AS row_count, min(ts) AS first_time, max(ts) AS last_time
+FROM t WHERE server_id NOT IN (SELECT server_id FROM servers WHERE server_id IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+_EVENTS = """
+, ev AS (
+  SELECT 'metrics' AS table_name, server_id, metric_id AS row_id, log_id, metric_timestamp AS event_time
+    FROM accepted_metrics
+  UNION ALL SELECT 'app_logs', server_id, app_log_id, log_id, app_timestamp FROM accepted_app_logs
+  UNION ALL SELECT 'security_logs', server_id, sec_log_id, log_id, sec_timestamp FROM accepted_security_logs
+  UNION ALL SELECT 'production_logs', server_id, prod_log_id, log_id, prod_timestamp FROM accepted_production_logs)
+"""
+
+_ALL = with_accepted("sessions", "metrics", "app_logs", "security_logs", "production_logs")
+
+ORPHAN_LOG_ROWS_SQL = _ALL + _EVENTS + """
+SELECT table_name, server_id, count(*) AS orphan_rows FROM ev
+WHERE NOT EXISTS (SELECT 1 FROM accepted_sessions s WHERE s.server_id = ev.server_id AND s.log_id = ev.log_id)
+GROUP BY 1, 2
+"""
+
+OUT_OF_SESSION_ROWS_SQL = _ALL + _EVENTS + """
+SELECT ev.table_name, ev.server_id, ev.row_id, ev.log_id, ev.event_time, s.startup, s.shutdown
+FROM ev JOIN accepted_sessions s ON s.server_id = ev.server_id AND s.log_id = ev.log_id
+WHERE ev.event_time < s.startup OR (s.shutdown IS NOT NULL AND ev.event_time > s.shutdown)
+"""

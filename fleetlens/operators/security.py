@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import text, timeops
 from fleetlens.operators.joins import interval_join
+from fleetlens.operators.validate import with_accepted
 from fleetlens.session import checkpoint_dir
 
 # Defaults of the burst detector: levels, endpoints (compared ignoring case) and minimum hits.
@@ -210,3 +211,61 @@ def attacker_clusters(bursts: DataFrame) -> DataFrame:
                                    F.count_distinct("client_ip").alias("cluster_size")))
     return (labels.join(stats, "label")
             .select("client_ip", F.col("label").alias("cluster_id"), "cluster_size", "bursts", "servers"))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what the reports above return with their standard
+# parameters, over the raw tables registered as views under their own names.
+
+_W = with_accepted("security_logs")
+
+BRUTE_FORCE_BURSTS_SQL = _W + """
+SELECT server_id, client_ip, count(*) AS attempt_count, min(sec_timestamp) AS first_attempt,
+       max(sec_timestamp) AS last_attempt
+FROM accepted_security_logs
+WHERE security_level IN ('Suspicious', 'Blocked') AND lower(end_point) IN ('/login', '/admin')
+GROUP BY server_id, client_ip, date_trunc('minute', sec_timestamp)
+HAVING count(*) >= 3
+"""
+
+MULTI_SERVER_IPS_SQL = with_accepted("app_logs") + """
+SELECT client_ip, date_trunc('hour', app_timestamp) AS hour_window, count(DISTINCT server_id) AS servers_accessed
+FROM accepted_app_logs GROUP BY 1, 2 HAVING count(DISTINCT server_id) >= 2
+"""
+
+CORRELATE_SECURITY_SQL = with_accepted("app_logs", "security_logs") + """
+SELECT a.server_id, a.client_ip, a.end_point, a.app_timestamp, s.sec_timestamp, s.security_level, s.event_type_id
+FROM accepted_app_logs a JOIN accepted_security_logs s
+  ON a.server_id = s.server_id AND a.client_ip = s.client_ip AND s.security_level = 'High'
+ AND s.sec_timestamp BETWEEN a.app_timestamp AND a.app_timestamp + INTERVAL 600 SECOND
+"""
+
+SECURITY_LEVEL_DAILY_SQL = _W + """
+SELECT sec_timestamp::DATE AS event_date, security_level, count(*) AS events,
+       count(DISTINCT server_id) AS servers, count(DISTINCT client_ip) AS addresses
+FROM accepted_security_logs GROUP BY 1, 2
+"""
+
+IP_ACTIVITY_PROFILE_SQL = with_accepted("app_logs", "security_logs") + """
+, a AS (SELECT client_ip, server_id, 1 AS req, (status_code >= 400)::INTEGER AS err, 0 AS sec, 0 AS risky,
+               app_timestamp AS t FROM accepted_app_logs
+        UNION ALL
+        SELECT client_ip, server_id, 0, 0, 1, (security_level IN ('Suspicious', 'Blocked'))::INTEGER,
+               sec_timestamp FROM accepted_security_logs)
+SELECT client_ip, sum(req)::BIGINT AS requests, sum(err)::BIGINT AS error_requests,
+       sum(sec)::BIGINT AS security_events, sum(risky)::BIGINT AS high_risk_events,
+       count(DISTINCT server_id) AS servers_reached, min(t) AS first_seen, max(t) AS last_seen
+FROM a GROUP BY client_ip
+"""
+
+ALERT_SUMMARY_SQL = _W + """
+, blocks AS (SELECT server_id, 'SECURITY_BLOCK' AS alert_type, client_ip, sec_timestamp AS t
+             FROM accepted_security_logs WHERE security_level IN ('Blocked', 'Suspicious'))
+, bursts AS (SELECT server_id, 'BRUTE_FORCE' AS alert_type, client_ip, min(sec_timestamp) AS t
+             FROM accepted_security_logs
+             WHERE security_level IN ('Suspicious', 'Blocked') AND lower(end_point) IN ('/login', '/admin')
+             GROUP BY server_id, client_ip, date_trunc('minute', sec_timestamp) HAVING count(*) >= 3)
+SELECT server_id, alert_type, count(*) AS alerts, count(DISTINCT client_ip) AS addresses,
+       min(t) AS first_event, max(t) AS last_event
+FROM (SELECT * FROM blocks UNION ALL SELECT * FROM bursts) GROUP BY 1, 2
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import timeops
 from fleetlens.operators.joins import broadcast_if_small
+from fleetlens.operators.validate import with_accepted
 
 
 def cost_per_server(sessions: DataFrame, servers: DataFrame,
@@ -103,3 +104,60 @@ def session_traffic_cost(sessions: DataFrame, app_logs: DataFrame) -> DataFrame:
                          F.coalesce(F.col("errors"), F.lit(0)).alias("errors"),
                          F.coalesce(F.col("clients"), F.lit(0)).alias("clients"),
                          "cost", per_1000.alias("cost_per_1000_requests"))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what the reports above return with their standard
+# parameters, over the raw tables registered as views under their own names.
+
+_W = with_accepted("sessions")
+
+COST_PER_SERVER_SQL = _W + """
+SELECT s.server_id, r.ip_address, r.location, sum(cost) AS total_cost, count(*) AS total_sessions,
+       min(startup) AS first_session, max(shutdown) AS last_session
+FROM accepted_sessions s JOIN accepted_servers r ON s.server_id = r.server_id
+WHERE startup BETWEEN TIMESTAMP '2026-03-01 00:00:00' AND TIMESTAMP '2026-03-31 23:59:59'
+GROUP BY s.server_id, r.ip_address, r.location
+"""
+
+AVERAGE_UPTIME_SQL = _W + """
+SELECT server_id, sum(date_diff('second', startup, shutdown)) / count(*) / 3600.0 AS avg_uptime_hours
+FROM accepted_sessions WHERE shutdown IS NOT NULL GROUP BY server_id
+"""
+
+FREQUENT_RESTARTS_SQL = _W + """
+SELECT server_id, startup::DATE AS restart_date, count(*) AS restart_count
+FROM accepted_sessions GROUP BY 1, 2 HAVING count(*) > 2
+"""
+
+OPEN_SESSIONS_SQL = _W + """
+SELECT server_id, log_id, startup,
+       date_diff('second', startup, TIMESTAMP '2026-04-02 00:00:00') / 3600.0 AS hours_open
+FROM accepted_sessions WHERE shutdown IS NULL
+"""
+
+SESSION_COST_RATE_SQL = _W + """
+, ok AS (SELECT * FROM accepted_sessions WHERE shutdown IS NOT NULL AND cost IS NOT NULL AND shutdown > startup)
+SELECT server_id, count(*) AS sessions, sum(cost) AS total_cost,
+       sum(date_diff('second', startup, shutdown)) / 3600.0 AS total_hours,
+       sum(cost)::DOUBLE / (sum(date_diff('second', startup, shutdown)) / 3600.0) AS cost_per_hour
+FROM ok GROUP BY server_id
+"""
+
+SESSION_TRAFFIC_COST_SQL = with_accepted("sessions", "app_logs") + """
+, t AS (SELECT server_id, log_id, count(*) AS requests, count(*) FILTER (WHERE status_code >= 400) AS errors,
+               count(DISTINCT client_ip) AS clients
+        FROM accepted_app_logs GROUP BY 1, 2)
+SELECT s.server_id, s.log_id, coalesce(t.requests, 0) AS requests, coalesce(t.errors, 0) AS errors,
+       coalesce(t.clients, 0) AS clients, s.cost,
+       CASE WHEN s.cost IS NOT NULL AND coalesce(t.requests, 0) > 0
+            THEN s.cost::DOUBLE * 1000 / t.requests END AS cost_per_1000_requests
+FROM accepted_sessions s LEFT JOIN t ON s.server_id = t.server_id AND s.log_id = t.log_id
+"""
+
+REFRESH_LAST_SEEN_SQL = _W + """
+SELECT r.server_id, greatest(r.last_seen, m.latest) AS last_seen
+FROM accepted_servers r
+LEFT JOIN (SELECT server_id, max(startup) AS latest FROM accepted_sessions GROUP BY 1) m
+  ON r.server_id = m.server_id
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import text, timeops
+from fleetlens.operators.validate import with_accepted
 
 # Status codes from this value up are errors.
 ERROR_FROM = 400
@@ -174,3 +175,107 @@ def event_type_traffic(app_logs: DataFrame, event_types: DataFrame) -> DataFrame
     names = F.broadcast(event_types.select("event_type_id", "event_name"))
     return agg.join(names, "event_type_id", "left").select(
         "event_type_id", "event_name", "requests", "distinct_clients", "servers")
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what the reports above return with their standard
+# parameters, over the raw tables registered as views under their own names.
+
+_W = with_accepted("app_logs")
+
+_PERIOD = """CASE WHEN h BETWEEN 6 AND 11 THEN 'Morning' WHEN h BETWEEN 12 AND 17 THEN 'Afternoon'
+       WHEN h BETWEEN 18 AND 23 THEN 'Evening' ELSE 'Night' END"""
+
+PEAK_HOURS_SQL = _W + f"""
+, counts AS (SELECT hour(app_timestamp)::INTEGER AS h, count(*) AS total_requests
+             FROM accepted_app_logs WHERE server_id = 2 GROUP BY 1)
+SELECT h AS hour_of_day, total_requests, {_PERIOD} AS time_period,
+       CASE WHEN total_requests >= avg(total_requests) OVER () + 2 * stddev_pop(total_requests) OVER ()
+            THEN 'Peak' ELSE 'Normal' END AS traffic_status
+FROM counts
+"""
+
+FLEET_PEAK_HOURS_SQL = _W + f"""
+, counts AS (SELECT server_id, hour(app_timestamp)::INTEGER AS h, count(*) AS total_requests
+             FROM accepted_app_logs GROUP BY 1, 2)
+SELECT server_id, h AS hour_of_day, total_requests, {_PERIOD} AS time_period,
+       CASE WHEN total_requests >= avg(total_requests) OVER (PARTITION BY server_id)
+                                   + 2 * stddev_pop(total_requests) OVER (PARTITION BY server_id)
+            THEN 'Peak' ELSE 'Normal' END AS traffic_status
+FROM counts
+"""
+
+ENDPOINT_HITS_SQL = _W + """
+SELECT server_id, min(end_point) AS end_point, count(*) AS hit_count
+FROM accepted_app_logs GROUP BY server_id, lower(end_point)
+"""
+
+ENDPOINT_ERROR_RATES_SQL = _W + """
+SELECT server_id, min(end_point) AS end_point, count(*) AS hits,
+       count(*) FILTER (WHERE status_code >= 400) AS errors,
+       (count(*) FILTER (WHERE status_code >= 400))::DOUBLE / count(*) AS error_rate
+FROM accepted_app_logs GROUP BY server_id, lower(end_point)
+"""
+
+REQUESTS_BY_METHOD_SQL = _W + """
+SELECT * FROM accepted_app_logs WHERE server_id = 2 AND http_method = 'GET'
+"""
+
+SCAN_SERVER_SQL = _W + """
+SELECT * FROM accepted_app_logs WHERE server_id = 2
+"""
+
+STATUS_SUMMARY_SQL = _W + """
+SELECT count(*) AS request_count, avg(status_code)::DOUBLE AS avg_status_code
+FROM accepted_app_logs WHERE server_id = 3
+"""
+
+TOTAL_REQUESTS_SQL = _W + """
+SELECT count(*) AS request_count FROM accepted_app_logs
+"""
+
+REQUESTS_PER_SERVER_SQL = _W + """
+SELECT server_id, count(*) AS request_count FROM accepted_app_logs GROUP BY server_id
+"""
+
+HOURLY_ROLLUP_SQL = _W + """
+SELECT server_id, date_trunc('hour', app_timestamp) AS hour_bucket, count(*) AS request_count,
+       count(*) FILTER (WHERE status_code >= 400) AS error_count,
+       TIMESTAMP '2026-04-02 00:00:00' AS last_refreshed
+FROM accepted_app_logs GROUP BY 1, 2
+"""
+
+HOURLY_ERROR_OUTLIERS_SQL = _W + """
+, r AS (SELECT server_id, date_trunc('hour', app_timestamp) AS hour_bucket, count(*) AS request_count,
+               count(*) FILTER (WHERE status_code >= 400) AS error_count
+        FROM accepted_app_logs GROUP BY 1, 2)
+, t AS (SELECT *, avg(error_count) OVER (PARTITION BY server_id)
+                  + 2 * stddev_pop(error_count) OVER (PARTITION BY server_id) AS threshold FROM r)
+SELECT server_id, hour_bucket, request_count, error_count, threshold::DOUBLE AS threshold
+FROM t WHERE error_count >= threshold AND error_count > 0
+"""
+
+DISTINCT_CLIENTS_HOURLY_SQL = _W + """
+SELECT server_id, date_trunc('hour', app_timestamp) AS hour_bucket, count(DISTINCT client_ip) AS clients,
+       count(*) AS requests
+FROM accepted_app_logs GROUP BY 1, 2
+"""
+
+TOP_CLIENT_IPS_SQL = _W + """
+, c AS (SELECT server_id, client_ip, count(*) AS requests FROM accepted_app_logs GROUP BY 1, 2)
+SELECT * FROM (SELECT server_id, client_ip, requests,
+                      (rank() OVER (PARTITION BY server_id ORDER BY requests DESC))::INTEGER AS rank FROM c)
+WHERE rank <= 10
+"""
+
+METHOD_STATUS_BREAKDOWN_SQL = _W + """
+SELECT server_id, http_method, (status_code // 100)::VARCHAR || 'xx' AS status_class, count(*) AS requests
+FROM accepted_app_logs GROUP BY 1, 2, 3
+"""
+
+EVENT_TYPE_TRAFFIC_SQL = _W + """
+SELECT a.event_type_id, e.event_name, count(*) AS requests, count(DISTINCT a.client_ip) AS distinct_clients,
+       count(DISTINCT a.server_id) AS servers
+FROM accepted_app_logs a LEFT JOIN event_types e ON a.event_type_id = e.event_type_id
+GROUP BY a.event_type_id, e.event_name
+"""

@@ -277,3 +277,138 @@ def rejection_counts(raw: DataFrame, table: LogTable, registry: DataFrame) -> Da
     return (rule_counts.unionByName(dup_counts)
             .select(F.lit(table.name).alias("table_name"), "reason",
                     F.col("rejected_rows").cast("long").alias("rejected_rows")))
+
+
+# --------------------------------------------------------------------------- reference SQL
+#
+# The same acceptance rules written in DuckDB SQL over the raw tables (registered
+# as views under their own names).  Each ``ACCEPTED_*_SQL`` is one common table
+# expression; ``ACCEPTED_SQL_PRELUDE`` opens the WITH clause with the registry.
+# ``tws(x)`` strips surrounding white space; half-up rounding to whole seconds
+# is done on microseconds since the epoch.
+
+ACCEPTED_SQL_PRELUDE = r"""
+WITH accepted_servers AS (
+  SELECT server_id, ip_address, log_format, location, last_seen FROM (
+    SELECT *, row_number() OVER (PARTITION BY ip_address ORDER BY server_id) AS rn FROM (
+      SELECT server_id, lower(regexp_replace(ip_address, '^\s+|\s+$', '', 'g')) AS ip_address,
+             log_format, location, last_seen
+      FROM servers) s
+    WHERE server_id IS NOT NULL AND ip_address IS NOT NULL AND log_format IS NOT NULL
+      AND location IS NOT NULL AND length(ip_address) <= 45 AND length(log_format) <= 50
+      AND length(location) <= 100) r
+  WHERE rn = 1)
+"""
+
+ACCEPTED_SESSIONS_SQL = r"""
+, accepted_sessions AS (
+  SELECT server_id, log_id, startup, shutdown, cost FROM (
+    SELECT *, row_number() OVER (PARTITION BY server_id, log_id
+                                 ORDER BY startup NULLS FIRST, shutdown NULLS FIRST, cost NULLS FIRST) AS rn
+    FROM (SELECT server_id, log_id,
+                 make_timestamp(((epoch_us(startup) + 500000) // 1000000) * 1000000) AS startup,
+                 make_timestamp(((epoch_us(shutdown) + 500000) // 1000000) * 1000000) AS shutdown, cost
+          FROM sessions) n
+    WHERE server_id IN (SELECT server_id FROM accepted_servers)
+      AND server_id IS NOT NULL AND log_id IS NOT NULL AND startup IS NOT NULL
+      AND (cost IS NULL OR cost >= 0)) r
+  WHERE rn = 1)
+"""
+
+ACCEPTED_METRICS_SQL = r"""
+, accepted_metrics AS (
+  SELECT server_id, metric_id, log_id, metric_timestamp, temperature_c, disk_space_usage_mb,
+         memory_space_usage_mb, cpu_utilization_pct FROM (
+    SELECT *, row_number() OVER (PARTITION BY server_id, metric_id
+                                 ORDER BY metric_timestamp, log_id, temperature_c, disk_space_usage_mb,
+                                          memory_space_usage_mb, cpu_utilization_pct) AS rn
+    FROM (SELECT server_id, metric_id, log_id,
+                 make_timestamp(((epoch_us(metric_timestamp) + 500000) // 1000000) * 1000000) AS metric_timestamp,
+                 temperature_c, disk_space_usage_mb, memory_space_usage_mb, cpu_utilization_pct
+          FROM metrics) n
+    WHERE server_id IN (SELECT server_id FROM accepted_servers)
+      AND metric_id IS NOT NULL AND log_id IS NOT NULL AND metric_timestamp IS NOT NULL
+      AND temperature_c BETWEEN -50 AND 150 AND cpu_utilization_pct BETWEEN 0 AND 100
+      AND disk_space_usage_mb >= 0 AND memory_space_usage_mb >= 0) r
+  WHERE rn = 1)
+"""
+
+ACCEPTED_APP_LOGS_SQL = r"""
+, accepted_app_logs AS (
+  SELECT server_id, app_log_id, log_id, app_timestamp, client_ip, http_method, event_type_id,
+         end_point, status_code FROM (
+    SELECT *, row_number() OVER (PARTITION BY server_id, app_log_id
+                                 ORDER BY app_timestamp, log_id, client_ip, http_method, event_type_id,
+                                          end_point, status_code) AS rn
+    FROM (SELECT server_id, app_log_id, log_id,
+                 make_timestamp(((epoch_us(app_timestamp) + 500000) // 1000000) * 1000000) AS app_timestamp,
+                 lower(regexp_replace(client_ip, '^\s+|\s+$', '', 'g')) AS client_ip,
+                 upper(regexp_replace(http_method, '^\s+|\s+$', '', 'g')) AS http_method,
+                 event_type_id, end_point, status_code
+          FROM app_logs) n
+    WHERE server_id IN (SELECT server_id FROM accepted_servers)
+      AND app_log_id IS NOT NULL AND log_id IS NOT NULL AND app_timestamp IS NOT NULL
+      AND client_ip IS NOT NULL AND http_method IS NOT NULL AND event_type_id IS NOT NULL
+      AND end_point IS NOT NULL AND status_code IS NOT NULL
+      AND length(client_ip) <= 45 AND length(http_method) <= 10 AND length(end_point) <= 255
+      AND status_code BETWEEN 100 AND 599) r
+  WHERE rn = 1)
+"""
+
+ACCEPTED_SECURITY_LOGS_SQL = r"""
+, accepted_security_logs AS (
+  SELECT server_id, sec_log_id, log_id, sec_timestamp, client_ip, security_level, event_type_id,
+         end_point FROM (
+    SELECT *, row_number() OVER (PARTITION BY server_id, sec_log_id
+                                 ORDER BY sec_timestamp, log_id, client_ip, security_level, event_type_id,
+                                          end_point) AS rn
+    FROM (SELECT server_id, sec_log_id, log_id,
+                 make_timestamp(((epoch_us(sec_timestamp) + 500000) // 1000000) * 1000000) AS sec_timestamp,
+                 lower(regexp_replace(client_ip, '^\s+|\s+$', '', 'g')) AS client_ip,
+                 CASE lower(regexp_replace(security_level, '^\s+|\s+$', '', 'g'))
+                   WHEN 'low' THEN 'Low' WHEN 'medium' THEN 'Medium' WHEN 'high' THEN 'High'
+                   WHEN 'suspicious' THEN 'Suspicious' WHEN 'blocked' THEN 'Blocked' END AS security_level,
+                 event_type_id, end_point
+          FROM security_logs) n
+    WHERE server_id IN (SELECT server_id FROM accepted_servers)
+      AND sec_log_id IS NOT NULL AND log_id IS NOT NULL AND sec_timestamp IS NOT NULL
+      AND client_ip IS NOT NULL AND security_level IS NOT NULL AND event_type_id IS NOT NULL
+      AND end_point IS NOT NULL AND length(client_ip) <= 45 AND length(end_point) <= 255) r
+  WHERE rn = 1)
+"""
+
+ACCEPTED_PRODUCTION_LOGS_SQL = r"""
+, accepted_production_logs AS (
+  SELECT server_id, prod_log_id, log_id, prod_timestamp, developer_id, process_id, status_code,
+         message FROM (
+    SELECT *, row_number() OVER (PARTITION BY server_id, prod_log_id
+                                 ORDER BY prod_timestamp, log_id, developer_id, process_id, status_code,
+                                          message) AS rn
+    FROM (SELECT server_id, prod_log_id, log_id,
+                 make_timestamp(((epoch_us(prod_timestamp) + 500000) // 1000000) * 1000000) AS prod_timestamp,
+                 developer_id, process_id, status_code, message
+          FROM production_logs) n
+    WHERE server_id IN (SELECT server_id FROM accepted_servers)
+      AND prod_log_id IS NOT NULL AND log_id IS NOT NULL AND prod_timestamp IS NOT NULL
+      AND developer_id IS NOT NULL AND process_id IS NOT NULL AND status_code IS NOT NULL
+      AND message IS NOT NULL AND length(message) <= 500 AND status_code BETWEEN 100 AND 599) r
+  WHERE rn = 1)
+"""
+
+_ACCEPTED_SQL = {
+    "sessions": ACCEPTED_SESSIONS_SQL,
+    "metrics": ACCEPTED_METRICS_SQL,
+    "app_logs": ACCEPTED_APP_LOGS_SQL,
+    "security_logs": ACCEPTED_SECURITY_LOGS_SQL,
+    "production_logs": ACCEPTED_PRODUCTION_LOGS_SQL,
+}
+
+
+def accepted_sql(*names: str) -> str:
+    """The accepted-table expressions for ``names``, to follow ``ACCEPTED_SQL_PRELUDE``."""
+    return "".join(_ACCEPTED_SQL[n] for n in names)
+
+
+def with_accepted(*names: str) -> str:
+    """``WITH`` clause defining ``accepted_servers`` and ``accepted_<name>`` for each name."""
+    return ACCEPTED_SQL_PRELUDE + accepted_sql(*names)

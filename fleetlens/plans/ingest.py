@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
-from fleetlens.operators import security, sessions, traffic, validate
+from fleetlens.operators import loading, security, sessions, traffic, validate
+from fleetlens.operators.validate import with_accepted
 from fleetlens.schemas import LOG_TABLES, LogTable
 from fleetlens.session import run_root
 from fleetlens.sources.store import FleetStore, quarantine_schema
@@ -125,6 +126,17 @@ class FleetIngest:
         self.store.append_alerts(security.brute_force_alerts(rows, as_of=as_of))
         return self.store.read("alerts")
 
+    # ------------------------------------------------------------------ legacy layout
+    def consolidate(self, tables: dict[int, DataFrame]) -> DataFrame:
+        """Merge one-table-per-server request logs into the server-partitioned request store.
+
+        Rows are kept exactly as given (no validation, repeats included), so the
+        store equals the union of the inputs as a multiset.
+        """
+        merged = loading.consolidate_server_tables(tables)
+        self.store.append_log(merged, LOG_TABLES["app_logs"])
+        return self.store.read("app_logs")
+
 
 # ---------------------------------------------------------------------------- jobs
 
@@ -218,3 +230,15 @@ def ingest_fleet_batch(spark: SparkSession, source_dir: str,
     store = new_store(spark, "ingest_fleet_batch")
     run_fleet_batch(spark, source_dir, store, as_of)
     return fleet_batch_summary(store)
+
+
+# ---------------------------------------------------------------------------- reference SQL
+# DuckDB statements of what each ingest job stores for an empty store, over the
+# raw tables registered as views under their own names.
+
+LOAD_REGISTRY_SQL = with_accepted() + "SELECT * FROM accepted_servers"
+INGEST_SESSIONS_SQL = with_accepted("sessions") + "SELECT * FROM accepted_sessions"
+INGEST_METRICS_SQL = with_accepted("metrics") + "SELECT * FROM accepted_metrics"
+INGEST_APP_LOGS_SQL = with_accepted("app_logs") + "SELECT * FROM accepted_app_logs"
+INGEST_SECURITY_LOGS_SQL = with_accepted("security_logs") + "SELECT * FROM accepted_security_logs"
+INGEST_PRODUCTION_LOGS_SQL = with_accepted("production_logs") + "SELECT * FROM accepted_production_logs"

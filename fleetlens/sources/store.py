@@ -119,9 +119,13 @@ class FleetStore:
         staged.coalesce(1).write.mode("overwrite").parquet(self.path(name))
         remove_own_path(self.spark, stage)
 
-    def upsert_rollup(self, fresh: DataFrame, as_of: str | None = None) -> None:
+    def upsert_rollup(self, fresh: DataFrame, as_of: str | None = None,
+                      replace: DataFrame | None = None) -> None:
         """Replace rollup rows by ``(server_id, hour_bucket)``; stored keys absent from ``fresh`` stay.
 
+        ``replace`` optionally lists further keys whose stored rows are dropped
+        (hours that a recount found empty).
+
         Only the servers present in ``fresh`` are rewritten: their merged rows
         are staged, then written with dynamic partition overwrite, so every
         other server folder is untouched.
@@ -136,6 +140,8 @@ class FleetStore:
         touched = fresh.select("server_id").distinct()
         kept = (existing.join(touched, "server_id", "left_semi")
                 .join(fresh.select(*key), key, "left_anti"))
+        if replace is not None:
+            kept = kept.join(replace.select(*key), key, "left_anti")
         merged = kept.unionByName(fresh)
         stage = self.staging_path(name)
         merged.write.mode("overwrite").parquet(stage)
