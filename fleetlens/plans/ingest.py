@@ -66,11 +66,13 @@ class FleetIngest:
         """
         existing = self.store.read("servers")
         split = validate.split_servers(new_servers, existing=existing)
-        merged = existing.unionByName(split.accepted)
-        self.store.overwrite_small(merged, "servers")
+        # The rejected rows are derived from the registry's current files, so
+        # they are written before the registry itself is replaced.
         q = [f.name for f in quarantine_schema(schemas.SERVERS).fields]
         split.rejected.select(*q).write.mode("overwrite") \
             .parquet(f"{self.store.quarantine_path('servers_onboarding')}/{BATCH_COL}={batch}")
+        merged = existing.unionByName(split.accepted)
+        self.store.overwrite_small(merged, "servers")
         return IngestResult("servers", self.store.read("servers"),
                             self.spark.read.parquet(self.store.quarantine_path("servers_onboarding")))
 
