@@ -85,12 +85,23 @@ class FleetStore:
         return self._read(self.quarantine_path(name), quarantine_schema(_schema_of(name)))
 
     def scan_server(self, name: str, server_id: int | None = None) -> DataFrame:
-        """One server's rows of a log table; the filter prunes to its folder.
+        """One server's rows of a log table, listing and reading only its folder.
 
+        The scan opens ``<table>/server_id=N`` with the table root as base
+        path, so the server column comes from the folder name and the other
+        servers' folders are never listed; with thousands of servers a plain
+        partition filter would still list every folder before pruning.
         ``server_id=None`` reads every server.
         """
-        df = self.read(name)
-        return df if server_id is None else df.where(F.col("server_id") == F.lit(server_id))
+        if server_id is None:
+            return self.read(name)
+        schema = _schema_of(name)
+        folder = f"{self.path(name)}/server_id={int(server_id)}"
+        if not path_exists(self.spark, folder):
+            return self.spark.createDataFrame([], schema)
+        df = (self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(folder)
+              .select(*[f.name for f in schema.fields]))
+        return df.where(F.col("server_id") == F.lit(server_id))
 
     def keys(self, table: LogTable) -> DataFrame:
         return self.read(table.name).select(*table.key)
