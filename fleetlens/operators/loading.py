@@ -25,8 +25,8 @@ def assign_ids(new_rows: DataFrame, id_col: str, time_col: str, stored: DataFram
     order_cols = order_cols or [c for c in new_rows.columns if c not in ("server_id", time_col)]
     hour = timeops.hour_start(time_col)
     rows = new_rows.withColumn("_hour", hour)
-    per_day = rows.groupBy("server_id", "_hour").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_day.withColumn(
+    per_hour = rows.groupBy("server_id", "_hour").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = per_hour.withColumn(
         "_before",
         F.coalesce(F.sum("_n").over(Window.partitionBy("server_id").orderBy("_hour")
                                     .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))

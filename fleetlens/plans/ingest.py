@@ -32,6 +32,15 @@ def delivery_id(source_dir: str) -> str:
     return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
 
 
+class RejectedRowsError(ValueError):
+    """A strict ingest found rows breaking the table's rules; nothing was written."""
+
+    def __init__(self, table_name: str, counts: dict[str, int]):
+        self.table_name = table_name
+        self.counts = counts
+        super().__init__(f"{table_name}: rejected rows by reason {counts}")
+
+
 @dataclass
 class IngestResult:
     table_name: str
@@ -83,15 +92,23 @@ class FleetIngest:
         stored = self.spark.read.parquet(self.store.path(table.name))
         return stored.where(F.col(BATCH_COL) != F.lit(batch)).select(*table.key)
 
-    def ingest_log(self, raw: DataFrame, table: LogTable, batch: str) -> IngestResult:
+    def ingest_log(self, raw: DataFrame, table: LogTable, batch: str, strict: bool = False) -> IngestResult:
         """Validate one delivery of one log table against the stored registry and store it.
 
         Accepted rows go to ``<table>/server_id=N/batch=<batch>/`` (range
         partitioned on server and time so each task writes few folders),
         rejected rows with their reasons to ``quarantine/<table>/batch=<batch>/``.
+        With ``strict=True`` a delivery holding any rejected row raises
+        ``RejectedRowsError`` before anything is written, as a database with
+        constraints would refuse the whole insert.
         """
         registry = self.store.read("servers")
         split = validate.split_log(raw, table, registry, self._other_batches_keys(table, batch))
+        if strict:
+            counts = (split.rejected.select(F.explode("reasons").alias("reason"))
+                      .groupBy("reason").count().collect())
+            if counts:
+                raise RejectedRowsError(table.name, {r["reason"]: r["count"] for r in counts})
         rejected_cols = [f.name for f in quarantine_schema(table.schema).fields]
         (split.rejected.select(*rejected_cols).write.mode("overwrite")
          .parquet(f"{self.store.quarantine_path(table.name)}/{BATCH_COL}={batch}"))

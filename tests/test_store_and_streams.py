@@ -10,11 +10,12 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import registry, table, ts
 from fleetlens.operators import security
-from fleetlens.plans.ingest import FleetIngest
+from fleetlens.plans.ingest import FleetIngest, RejectedRowsError
 from fleetlens.schemas import LOG_TABLES
 from fleetlens.sources.store import FleetStore
 from fleetlens.streaming.jobs import FleetStreams
@@ -143,3 +144,16 @@ def test_stream_security_alerts_exactly_once_across_restarts(spark, tmp_path):
     got = [(r.server_id, int(r.alert_id.rsplit("/", 1)[1])) for r in alerts.collect()]
     assert len(got) == len(set(got))
     assert set(got) == want
+
+
+def test_strict_ingest_refuses_a_delivery_with_bad_rows(spark, tmp_path):
+    store = _store(spark, tmp_path)
+    rows = _requests(4)
+    rows[1]["status_code"] = 999
+    with pytest.raises(RejectedRowsError) as err:
+        FleetIngest(store).ingest_log(table(spark, "app_logs", rows), LOG_TABLES["app_logs"], "d1", strict=True)
+    assert err.value.counts == {"out_of_range": 1}
+    assert not store.exists("app_logs")
+    clean = FleetIngest(store).ingest_log(table(spark, "app_logs", _requests(4)), LOG_TABLES["app_logs"], "d1",
+                                          strict=True)
+    assert clean.accepted.count() == 4
