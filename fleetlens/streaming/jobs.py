@@ -19,16 +19,15 @@ from __future__ import annotations
 import datetime
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions import text, timeops
 from fleetlens.operators import errors, health, security, sessions, traffic, validate
-from fleetlens.operators.joins import interval_join
 from fleetlens.plans.ingest import FleetIngest
 from fleetlens.schemas import LOG_TABLES, LogTable
 from fleetlens.session import run_root
-from fleetlens.sources.store import FleetStore, quarantine_schema
+from fleetlens.sources.store import FleetStore, quarantine_schema, remove_own_path
 from fleetlens.sources.tables import read_raw
 
 BATCH_COL = "batch"
@@ -70,6 +69,29 @@ class VersionLog:
     def versions_for(self, keys: DataFrame) -> DataFrame:
         return self.all_versions().join(keys.select(*self.table.key).distinct(), self.table.key, "left_semi")
 
+    def accepted_in(self, touched: DataFrame, derived: dict[str, Column] | None = None) -> DataFrame:
+        """Accepted rows that fall in the ``touched`` groups, without aggregating the whole log.
+
+        ``touched`` holds group columns; ``derived`` names group columns
+        computed from a row (an hour or minute bucket, an endpoint group).
+        A key's accepted row can lie in a touched group only if one of the
+        key's versions does, so the key aggregate runs over those keys alone;
+        the result is then cut to the touched groups.  The semi joins carry
+        ``server_id``, so only touched servers' folders matter.
+        """
+        derived = derived or {}
+        group_cols = touched.columns
+
+        def with_groups(df: DataFrame) -> DataFrame:
+            for name, expr in derived.items():
+                df = df.withColumn(name, expr)
+            return df
+
+        groups = touched.distinct()
+        keys = with_groups(self.all_versions()).join(groups, group_cols, "left_semi").select(*self.table.key)
+        rows = with_groups(self.accepted_for(keys)).join(groups, group_cols, "left_semi")
+        return rows.drop(*derived)
+
 
 def _now() -> str:
     return datetime.datetime.now(datetime.timezone.utc).replace(tzinfo=None).strftime("%Y-%m-%d %H:%M:%S")
@@ -151,9 +173,12 @@ class FleetStreams:
     def run_last_seen(self, source: str, **kw) -> DataFrame:
         """Keep ``last_seen`` in the stored registry current from streamed sessions.
 
-        Each micro-batch recomputes the touched servers' latest accepted startup
-        over everything seen so far and merges it into the registry as loaded,
-        so arrival order and replays do not matter.
+        Each micro-batch recomputes, for the servers it touches only, the
+        latest accepted startup over everything seen so far and raises the
+        registry value as loaded with it; the other servers keep their current
+        value.  Starting from the loaded value (not the current one) matters
+        when a later, earlier-dated version of a key replaces a session, so
+        arrival order and replays do not change the result.
         """
         log = VersionLog(self.store, LOG_TABLES["sessions"])
         original = self.store.path("servers_as_loaded")
@@ -161,9 +186,14 @@ class FleetStreams:
 
         def handle(batch: DataFrame, epoch: int) -> None:
             keys = _validate_batch(batch, log, epoch)
-            latest = sessions.latest_startups(log.accepted())
-            loaded = self.spark.read.parquet(original)
-            self.store.overwrite_small(sessions.merge_last_seen(loaded, latest), "servers")
+            latest = sessions.latest_startups(log.accepted_in(keys.select("server_id")))
+            loaded = self.spark.read.parquet(original).select("server_id", F.col("last_seen").alias("_loaded"))
+            current = self.store.read("servers")
+            raised = F.when(F.col("_latest").isNotNull(), F.greatest(F.col("_loaded"), F.col("_latest"))) \
+                .otherwise(F.col("last_seen"))
+            merged = (current.join(latest, "server_id", "left").join(loaded, "server_id", "left")
+                      .withColumn("last_seen", raised).select(*current.columns))
+            self.store.overwrite_small(merged, "servers")
             keys.unpersist()
 
         self._run("last_seen", source, log.table, handle, **kw)
@@ -183,29 +213,70 @@ class FleetStreams:
         self._run("security_alerts", source, log.table, handle, **kw)
         return self.store.read("alerts").where(F.col("alert_type") == "SECURITY_BLOCK")
 
-    def run_brute_force(self, source: str, **kw) -> DataFrame:
-        """BRUTE_FORCE alerts for bursts in minutes that streamed events touch.
-
-        A burst is recomputed over every accepted row of its (server, address,
-        minute), so one that spans micro-batches is counted whole; its alert is
-        written once, by the first micro-batch in which it reaches the minimum.
+    def run_brute_force(self, source: str, settle_seconds: int | None = None, **kw) -> DataFrame:
+        """BRUTE_FORCE alerts for bursts, each written once with its final count.
+
+        Every micro-batch recounts the bursts of the (server, address, minute)
+        groups it touches over all accepted rows seen so far, so a burst that
+        spans micro-batches is counted whole, and stores them in a small burst
+        table (replaced group by group).  Alerts never change once written, so
+        a burst is alerted only once it is settled.  By default that is when a
+        run that drains the landed files (the ``availableNow`` trigger, run on
+        a schedule) ends: every landed row has then been counted, whatever the
+        arrival order.  For a run that never ends (``processingTime``),
+        ``settle_seconds`` alerts a burst once its minute ended that long
+        before the latest event time seen; a hit later than that horizon can
+        then leave the alert's count short, and an earlier late hit yields a
+        second alert with the earlier first attempt.
         """
         log = VersionLog(self.store, LOG_TABLES["security_logs"])
+        state = "brute_force_bursts"
+        group = ["server_id", "client_ip", "_minute"]
+        minute = timeops.minute_start("sec_timestamp")
+
+        def settled_alerts(latest_seen: Column | None) -> None:
+            if not self.store.exists(state):
+                return
+            bursts = self.spark.read.parquet(self.store.path(state))
+            if latest_seen is not None:
+                horizon = 60 + int(settle_seconds or 0)
+                bursts = bursts.where(timeops.plus_seconds("_minute", horizon) <= latest_seen)
+            self.store.append_alerts(security.burst_alerts(bursts.drop("_minute"), _now()))
 
         def handle(batch: DataFrame, epoch: int) -> None:
             keys = _validate_batch(batch, log, epoch)
-            touched = (security.burst_candidates(log.versions_for(keys))
-                       .select("server_id", "client_ip",
-                               timeops.minute_start("sec_timestamp").alias("_minute")).distinct())
-            rows = (security.burst_candidates(log.accepted())
-                    .withColumn("_minute", timeops.minute_start("sec_timestamp"))
-                    .join(touched, ["server_id", "client_ip", "_minute"], "left_semi").drop("_minute"))
-            self.store.append_alerts(security.burst_alerts(security.brute_force_bursts(rows), _now()))
+            versions = log.versions_for(keys)
+            touched = security.burst_candidates(versions).select("server_id", "client_ip", minute.alias("_minute"))
+            rows = security.burst_candidates(log.accepted_in(touched, {"_minute": minute}))
+            fresh = (security.brute_force_bursts(rows)
+                     .withColumn("_minute", timeops.minute_start("first_attempt")))
+            self._replace_groups(state, fresh, touched.distinct(), group)
+            if settle_seconds is not None:
+                latest = self._raise_latest_seen("brute_force", versions, "sec_timestamp")
+                if latest is not None:
+                    settled_alerts(timeops.ntz(latest))
             keys.unpersist()
 
         self._run("brute_force", source, log.table, handle, **kw)
+        if "processingTime" not in (kw.get("trigger") or {}):
+            settled_alerts(None)
         return self.store.read("alerts").where(F.col("alert_type") == "BRUTE_FORCE")
 
+    def _raise_latest_seen(self, name: str, rows: DataFrame, time_col: str) -> str | None:
+        """The latest event time a stream has seen, raised by ``rows``; kept in a one-row table."""
+        path = self.store.path(f"_latest_seen/{name}")
+        batch_max = rows.agg(F.max(time_col).alias("t")).first()["t"]
+        stored = None
+        if self.store.exists(f"_latest_seen/{name}"):
+            stored = self.spark.read.parquet(path).first()["t"]
+        candidates = [t for t in (stored, batch_max) if t is not None]
+        if not candidates:
+            return None
+        latest = max(candidates)
+        if latest != stored:
+            self.spark.createDataFrame([(latest,)], "t timestamp_ntz").write.mode("overwrite").parquet(path)
+        return latest.strftime("%Y-%m-%d %H:%M:%S")
+
     # ---------------------------------------------------------------- rollups
     def run_hourly_rollup(self, source: str, **kw) -> DataFrame:
         """Upsert the hours streamed requests touch, recounted from all accepted requests."""
@@ -216,8 +287,7 @@ class FleetStreams:
             touched = (log.versions_for(keys)
                        .select("server_id", timeops.hour_start("app_timestamp").alias("hour_bucket"))
                        .distinct())
-            rows = (log.accepted().withColumn("hour_bucket", timeops.hour_start("app_timestamp"))
-                    .join(touched, ["server_id", "hour_bucket"], "left_semi").drop("hour_bucket"))
+            rows = log.accepted_in(touched, {"hour_bucket": timeops.hour_start("app_timestamp")})
             self.store.upsert_rollup(traffic.hourly_rollup(rows, _now()), replace=touched)
             keys.unpersist()
 
@@ -233,8 +303,7 @@ class FleetStreams:
             keys = _validate_batch(batch, log, epoch)
             group = text.endpoint_group(F.col("end_point"))
             touched = log.versions_for(keys).select("server_id", group.alias("_group")).distinct()
-            rows = (log.accepted().withColumn("_group", group)
-                    .join(touched, ["server_id", "_group"], "left_semi").drop("_group"))
+            rows = log.accepted_in(touched, {"_group": group})
             fresh = traffic.endpoint_counts(rows).select(
                 "server_id", "_group", "end_point", F.col("hits").alias("hit_count"))
             self._replace_groups(counts_name, fresh, touched, ["server_id", "_group"])
@@ -254,22 +323,40 @@ class FleetStreams:
         stage = self.store.staging_path(name)
         merged.write.mode("overwrite").parquet(stage)
         self.spark.read.parquet(stage).write.mode("overwrite").parquet(path)
+        remove_own_path(self.spark, stage)
 
     # ---------------------------------------------------------------- detectors
     def run_crash_messages(self, source: str, **kw) -> DataFrame:
-        """Append accepted crash-type messages as they arrive, each key once."""
+        """Emit accepted crash-type messages as they arrive, one live row per key.
+
+        ``crash_feed/batch=E/`` holds, for each key whose state micro-batch
+        ``E`` changed, its accepted row and whether it is a crash message.  A
+        key is written when it first becomes a crash message and again only
+        if a later-arriving, preferred version of it changes the row or its
+        crash status, so readers see each crash once and a superseded one is
+        withdrawn.  The live rows are each key's latest entry that is a crash.
+        A replayed micro-batch overwrites its own folder only.
+        """
         log = VersionLog(self.store, LOG_TABLES["production_logs"])
         out = self.store.path("crash_feed")
+        key = ["server_id", "prod_log_id"]
         cols = ["server_id", "prod_log_id", "prod_timestamp", "message"]
+        state = F.struct(F.col("prod_timestamp"), F.col("message"), F.col("crash"))
 
         def handle(batch: DataFrame, epoch: int) -> None:
             keys = _validate_batch(batch, log, epoch)
-            rows = errors.crash_rows(log.accepted_for(keys)).select(*cols)
+            current = (log.accepted_for(keys)
+                       .select(*cols, text.is_crash_message(F.col("message")).alias("crash")))
             if self.store.exists("crash_feed"):
                 earlier = self.spark.read.parquet(out).where(F.col(BATCH_COL) != F.lit(int(epoch)))
-                rows = rows.join(earlier.select("server_id", "prod_log_id"), ["server_id", "prod_log_id"],
-                                 "left_anti")
-            (rows.withColumn(BATCH_COL, F.lit(int(epoch))).write.mode("overwrite")
+                live = _latest_per_key(earlier.join(keys, key, "left_semi"), key) \
+                    .select(*key, state.alias("_live"))
+                changed = current.join(live, key, "left").where(
+                    F.col("_live").isNull() & F.col("crash")
+                    | F.col("_live").isNotNull() & ~state.eqNullSafe(F.col("_live")))
+            else:
+                changed = current.where("crash")
+            (changed.select(*cols, "crash").withColumn(BATCH_COL, F.lit(int(epoch))).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COL).parquet(out))
             keys.unpersist()
 
@@ -277,50 +364,59 @@ class FleetStreams:
         if not self.store.exists("crash_feed"):
             return self.spark.createDataFrame([], "server_id bigint, prod_log_id bigint, "
                                                   "prod_timestamp timestamp_ntz, message string")
-        return self.spark.read.parquet(out).select(*cols)
+        return _latest_per_key(self.spark.read.parquet(out), key).where("crash").select(*cols)
 
     def run_resource_spikes(self, source: str, within_seconds: int = 300, **kw) -> DataFrame:
         """Emit spike pairs as readings arrive, including pairs split across micro-batches.
 
-        Each micro-batch pairs its new readings with every accepted reading of
-        the same sessions (either side may be the new one) and emits the pairs
-        with at least one new reading, so each pair is emitted by the batch
-        that completes it.
+        The feed is an append-only changelog: ``spike_feed/batch=E/`` holds the
+        pairs micro-batch ``E`` emits (``change`` > 0) or retracts (< 0).  Each
+        micro-batch recounts the pairs of the sessions it touches over all
+        accepted readings seen so far (so either reading of a pair may be the
+        new one) and appends the difference from the pairs live in the feed.
+        A retraction happens only when a later-arriving, preferred version of a
+        reading replaces one that was already paired.  A replayed micro-batch
+        recomputes and overwrites its own folder, so nothing is emitted twice.
+        The live pairs are the feed summed per pair.
         """
         log = VersionLog(self.store, LOG_TABLES["metrics"])
         out = self.store.path("spike_feed")
         cols = ["server_id", "log_id", "reading_time", "previous_reading_time", "cpu_spike", "mem_jump"]
+        session = ["server_id", "log_id"]
 
         def handle(batch: DataFrame, epoch: int) -> None:
             keys = _validate_batch(batch, log, epoch)
-            flagged_keys = keys.withColumn("_new", F.lit(True))
-            sessions_touched = log.accepted_for(keys).select("server_id", "log_id").distinct()
-            rows = (log.accepted().join(sessions_touched, ["server_id", "log_id"], "left_semi")
-                    .join(flagged_keys, ["server_id", "metric_id"], "left")
-                    .withColumn("_new", F.coalesce(F.col("_new"), F.lit(False))))
-            pairs = _flagged_spikes(rows, within_seconds)
-            (pairs.where(F.col("p_new") | F.col("c_new")).select(*cols)
-             .withColumn(BATCH_COL, F.lit(int(epoch))).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_COL).parquet(out))
+            touched = log.versions_for(keys).select(*session).distinct()
+            fresh = (health.resource_spikes(log.accepted_in(touched), within_seconds=within_seconds)
+                     .groupBy(*cols).agg(F.count(F.lit(1)).alias("change")))
+            delta = fresh
+            if self.store.exists("spike_feed"):
+                live = (self.spark.read.parquet(out).where(F.col(BATCH_COL) != F.lit(int(epoch)))
+                        .join(touched, session, "left_semi")
+                        .groupBy(*cols).agg((-F.sum("change")).alias("change")))
+                delta = fresh.unionByName(live).groupBy(*cols).agg(F.sum("change").alias("change"))
+            (delta.where(F.col("change") != 0).withColumn(BATCH_COL, F.lit(int(epoch)))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(BATCH_COL).parquet(out))
             keys.unpersist()
 
         self._run("resource_spikes", source, log.table, handle, **kw)
         if not self.store.exists("spike_feed"):
             return health.resource_spikes(self.spark.createDataFrame([], LOG_TABLES["metrics"].schema))
-        return self.spark.read.parquet(out).select(*cols)
-
-
-def _flagged_spikes(rows: DataFrame, within_seconds: int, cpu_jump: float = 15, mem_jump: int = 500) -> DataFrame:
-    cols = ["server_id", "log_id", "metric_timestamp", "cpu_utilization_pct", "memory_space_usage_mb", "_new"]
-    prev = rows.select(*cols).toDF("server_id", "log_id", "p_time", "p_cpu", "p_mem", "p_new")
-    curr = rows.select(*cols).toDF("server_id", "log_id", "c_time", "c_cpu", "c_mem", "c_new")
-    pairs = interval_join(prev, curr, ["server_id", "log_id"], "p_time", "c_time", within_seconds,
-                          lower_inclusive=False)
-    return (pairs.select("server_id", "log_id", F.col("c_time").alias("reading_time"),
-                         F.col("p_time").alias("previous_reading_time"),
-                         (F.col("c_cpu") - F.col("p_cpu")).cast("decimal(6,2)").alias("cpu_spike"),
-                         (F.col("c_mem") - F.col("p_mem")).alias("mem_jump"), "p_new", "c_new")
-            .where((F.col("cpu_spike") > F.lit(cpu_jump)) | (F.col("mem_jump") > F.lit(mem_jump))))
+        return live_pairs(self.spark.read.parquet(out), cols)
+
+
+def _latest_per_key(feed: DataFrame, key: list[str]) -> DataFrame:
+    """Each key's entry from its highest micro-batch (one aggregate, no window over a key)."""
+    rest = [c for c in feed.columns if c not in key]
+    latest = feed.groupBy(*key).agg(F.max_by(F.struct(*rest), F.col(BATCH_COL)).alias("_e"))
+    return latest.select(*key, *[F.col(f"_e.{c}").alias(c) for c in rest])
+
+
+def live_pairs(feed: DataFrame, cols: list[str]) -> DataFrame:
+    """Rows of a signed changelog that are live: each as many times as its changes sum to."""
+    summed = feed.groupBy(*cols).agg(F.sum("change").alias("_n")).where(F.col("_n") > 0)
+    return summed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_n").cast("int")))).select(*cols)
 
 
 # ---------------------------------------------------------------------------- jobs of (spark, dir)

@@ -157,3 +157,63 @@ def test_strict_ingest_refuses_a_delivery_with_bad_rows(spark, tmp_path):
     clean = FleetIngest(store).ingest_log(table(spark, "app_logs", _requests(4)), LOG_TABLES["app_logs"], "d1",
                                           strict=True)
     assert clean.accepted.count() == 4
+
+
+@pytest.fixture(scope="module")
+def split_delivery(spark, data_dir, tmp_path_factory):
+    """The odd-rows tables cut into four landing files each, in stored (arrival) order."""
+    src = os.path.join(data_dir, "odd")
+    landing = tmp_path_factory.mktemp("landing")
+    for name in ("sessions", "metrics", "app_logs", "security_logs", "production_logs"):
+        whole = pq.read_table(os.path.join(src, f"{name}.parquet"))
+        step = -(-whole.num_rows // 4)
+        folder = landing / name
+        folder.mkdir()
+        for i in range(4):
+            pq.write_table(whole.slice(i * step, step), str(folder / f"part-{i}.parquet"))
+    return src, landing
+
+
+def _fresh_streams(spark, src, tmp_path):
+    from fleetlens.sources.tables import read_raw
+
+    store = FleetStore(spark, str(tmp_path / "store"))
+    FleetIngest(store).load_registry(read_raw(spark, src, "servers"), read_raw(spark, src, "event_types"))
+    return FleetStreams(store)
+
+
+def _rows(df, cols):
+    return sorted(tuple(r[c] for c in cols) for r in df.select(*cols).collect())
+
+
+def test_streams_over_four_micro_batches_equal_batch_results(spark, split_delivery, tmp_path):
+    from fleetlens.operators import errors, health, sessions, traffic
+    from fleetlens.plans.delivery import Delivery
+
+    src, landing = split_delivery
+    d = Delivery(spark, src)
+    streams = _fresh_streams(spark, src, tmp_path)
+
+    rollup = streams.run_hourly_rollup(str(landing / "app_logs"), max_files_per_trigger=1)
+    cols = ["server_id", "hour_bucket", "request_count", "error_count"]
+    assert _rows(rollup, cols) == _rows(traffic.hourly_rollup(d.accepted("app_logs")), cols)
+
+    hits = streams.run_endpoint_hits(str(landing / "app_logs"), max_files_per_trigger=1)
+    cols = ["server_id", "end_point", "hit_count"]
+    assert _rows(hits, cols) == _rows(traffic.endpoint_hits(d.accepted("app_logs")), cols)
+
+    bursts = streams.run_brute_force(str(landing / "security_logs"), max_files_per_trigger=1)
+    batch = security.burst_alerts(security.brute_force_bursts(d.accepted("security_logs")), "2026-04-02 00:00:00")
+    assert _rows(bursts, ["alert_id", "details"]) == _rows(batch, ["alert_id", "details"])
+
+    spikes = streams.run_resource_spikes(str(landing / "metrics"), max_files_per_trigger=1)
+    cols = ["server_id", "log_id", "reading_time", "previous_reading_time", "cpu_spike", "mem_jump"]
+    assert _rows(spikes, cols) == _rows(health.resource_spikes(d.accepted("metrics")), cols)
+
+    crashes = streams.run_crash_messages(str(landing / "production_logs"), max_files_per_trigger=1)
+    cols = ["server_id", "prod_log_id", "prod_timestamp", "message"]
+    assert _rows(crashes, cols) == _rows(errors.crash_rows(d.accepted("production_logs")), cols)
+
+    seen = streams.run_last_seen(str(landing / "sessions"), max_files_per_trigger=1)
+    want = sessions.refresh_last_seen(d.registry, d.accepted("sessions"))
+    assert _rows(seen, ["server_id", "last_seen"]) == _rows(want, ["server_id", "last_seen"])
