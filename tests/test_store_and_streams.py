@@ -214,6 +214,10 @@ def test_streams_over_four_micro_batches_equal_batch_results(spark, split_delive
     cols = ["server_id", "prod_log_id", "prod_timestamp", "message"]
     assert _rows(crashes, cols) == _rows(errors.crash_rows(d.accepted("production_logs")), cols)
 
+    blocks = streams.run_security_alerts(str(landing / "security_logs"), max_files_per_trigger=1)
+    batch = security.security_alerts(d.accepted("security_logs"), "2026-04-02 00:00:00")
+    assert _rows(blocks, ["alert_id", "details"]) == _rows(batch, ["alert_id", "details"])
+
     seen = streams.run_last_seen(str(landing / "sessions"), max_files_per_trigger=1)
     want = sessions.refresh_last_seen(d.registry, d.accepted("sessions"))
     assert _rows(seen, ["server_id", "last_seen"]) == _rows(want, ["server_id", "last_seen"])
