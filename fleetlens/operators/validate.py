@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,6 +62,12 @@ class Split:
 
     accepted: DataFrame
     rejected: DataFrame
+    cached: tuple[DataFrame, ...] = ()
+
+    def release(self) -> None:
+        """Drop the intermediates that ``split_log(..., persist=True)`` kept for reuse."""
+        for df in self.cached:
+            df.unpersist()
 
 
 # --------------------------------------------------------------------------- registry
@@ -226,18 +233,27 @@ def accept_log(raw: DataFrame, table: LogTable, registry: DataFrame,
 
 
 def split_log(raw: DataFrame, table: LogTable, registry: DataFrame,
-              stored_keys: DataFrame | None = None) -> Split:
+              stored_keys: DataFrame | None = None, persist: bool = False) -> Split:
     """Accepted rows and rejected rows (one per rejected input row, with ``reasons``).
 
     Exact repeats are first counted as versions (partial aggregation collapses
     redeliveries map-side), then each key keeps its preferred version; every
     other copy is a ``duplicate_key`` reject, as is a kept row whose key is in
     ``stored_keys``.
+
+    ``persist=True`` keeps the checked rows and the version counts (memory,
+    spilling to disk) so that writing both outputs validates the delivery
+    once; a lost executor's share is recomputed from the plan.  Call
+    ``release()`` after the writes.
     """
     checked = check_log_rows(raw, table, registry)
+    if persist:
+        checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
     invalid = checked.where(F.size("reasons") > 0)
     valid = checked.where(F.size("reasons") == 0).drop("reasons")
     versions = valid.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    if persist:
+        versions = versions.persist(StorageLevel.MEMORY_AND_DISK)
     kept_packed = versions.groupBy(*table.key).agg(F.min(_order_struct(table)).alias("_kept"))
     kept = _unpack(kept_packed, table, "_kept")
     ranked = versions.join(kept_packed, table.key, "inner").withColumn(
@@ -254,7 +270,7 @@ def split_log(raw: DataFrame, table: LogTable, registry: DataFrame,
             "reasons", F.array(F.lit("duplicate_key")))
         kept = kept.join(keys, table.key, "left_anti")
         rejected = rejected.unionByName(stored_dups)
-    return Split(kept, rejected)
+    return Split(kept, rejected, (versions, checked) if persist else ())
 
 
 def rejection_counts(raw: DataFrame, table: LogTable, registry: DataFrame) -> DataFrame:

@@ -95,28 +95,28 @@ class FleetIngest:
     def ingest_log(self, raw: DataFrame, table: LogTable, batch: str, strict: bool = False) -> IngestResult:
         """Validate one delivery of one log table against the stored registry and store it.
 
-        Accepted rows go to ``<table>/server_id=N/batch=<batch>/`` (range
-        partitioned on server and time so each task writes few folders),
-        rejected rows with their reasons to ``quarantine/<table>/batch=<batch>/``.
+        Accepted rows go to ``<table>/server_id=N/batch=<batch>/`` (see
+        ``FleetStore.write_batch``), rejected rows with their reasons to
+        ``quarantine/<table>/batch=<batch>/``.  The delivery is validated once
+        for both writes.
         With ``strict=True`` a delivery holding any rejected row raises
         ``RejectedRowsError`` before anything is written, as a database with
         constraints would refuse the whole insert.
         """
         registry = self.store.read("servers")
-        split = validate.split_log(raw, table, registry, self._other_batches_keys(table, batch))
-        if strict:
-            counts = (split.rejected.select(F.explode("reasons").alias("reason"))
-                      .groupBy("reason").count().collect())
-            if counts:
-                raise RejectedRowsError(table.name, {r["reason"]: r["count"] for r in counts})
-        rejected_cols = [f.name for f in quarantine_schema(table.schema).fields]
-        (split.rejected.select(*rejected_cols).write.mode("overwrite")
-         .parquet(f"{self.store.quarantine_path(table.name)}/{BATCH_COL}={batch}"))
-        (split.accepted.select(*table.columns).withColumn(BATCH_COL, F.lit(batch))
-         .repartitionByRange("server_id", table.time_col)
-         .sortWithinPartitions("server_id", table.time_col)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("server_id", BATCH_COL).parquet(self.store.path(table.name)))
+        split = validate.split_log(raw, table, registry, self._other_batches_keys(table, batch), persist=True)
+        try:
+            if strict:
+                counts = (split.rejected.select(F.explode("reasons").alias("reason"))
+                          .groupBy("reason").count().collect())
+                if counts:
+                    raise RejectedRowsError(table.name, {r["reason"]: r["count"] for r in counts})
+            rejected_cols = [f.name for f in quarantine_schema(table.schema).fields]
+            (split.rejected.select(*rejected_cols).write.mode("overwrite")
+             .parquet(f"{self.store.quarantine_path(table.name)}/{BATCH_COL}={batch}"))
+            self.store.write_batch(split.accepted.select(*table.columns), table, BATCH_COL, batch)
+        finally:
+            split.release()
         return IngestResult(table.name, self.store.read(table.name),
                             self.store.read_quarantine(table.name))
 

@@ -9,10 +9,10 @@ Layout (``root`` is any Hadoop-compatible path)::
     root/alerts/alert_type=T/         alerts, one folder per alert kind
     root/hourly_rollup/server_id=N/   requests and errors per server-hour
 
-Log files are range-partitioned on ``(server_id, time)`` before the write, so a
-task writes into few server folders and each file covers a narrow time span;
-Parquet min/max statistics then let time filters skip row groups, and a server
-filter prunes to that server's folder.
+Log files are rebalanced on ``server_id`` and sorted by time before the write,
+so a task writes into few server folders and row groups cover narrow time
+spans; Parquet min/max statistics then let time filters skip row groups, and a
+server scan opens only that server's folder.
 """
 
 from __future__ import annotations
@@ -107,12 +107,31 @@ class FleetStore:
         return self.read(table.name).select(*table.key)
 
     # ------------------------------------------------------------------ writes
+    @staticmethod
+    def _by_server(df: DataFrame, table: LogTable) -> DataFrame:
+        """Rows grouped so each write task covers few servers, files sorted by time.
+
+        A rebalance on ``server_id`` sends a server's rows to one task unless
+        adaptive execution finds that partition skewed, in which case it is
+        split across tasks; small partitions are coalesced.  Unlike a range
+        partitioning it needs no sampling pass over the input.
+        """
+        return df.hint("rebalance", "server_id").sortWithinPartitions("server_id", table.time_col)
+
     def append_log(self, df: DataFrame, table: LogTable) -> None:
         """Append accepted rows, one folder per server, files sorted by time."""
-        (df.select(*table.columns)
-           .repartitionByRange("server_id", table.time_col)
-           .sortWithinPartitions("server_id", table.time_col)
-           .write.mode("append").partitionBy("server_id").parquet(self.path(table.name)))
+        (self._by_server(df.select(*table.columns), table)
+         .write.mode("append").partitionBy("server_id").parquet(self.path(table.name)))
+
+    def write_batch(self, df: DataFrame, table: LogTable, batch_col: str, batch: str) -> None:
+        """Write one delivery's rows to ``<table>/server_id=N/<batch_col>=<batch>/``.
+
+        Dynamic partition overwrite replaces only this delivery's folders, so
+        rerunning it rewrites exactly what it wrote before.
+        """
+        (self._by_server(df.select(*table.columns).withColumn(batch_col, F.lit(batch)), table)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("server_id", batch_col).parquet(self.path(table.name)))
 
     def append_quarantine(self, rejected: DataFrame, name: str) -> None:
         cols = [f.name for f in quarantine_schema(_schema_of(name)).fields]
