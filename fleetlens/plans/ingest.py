@@ -261,3 +261,31 @@ INGEST_METRICS_SQL = with_accepted("metrics") + "SELECT * FROM accepted_metrics"
 INGEST_APP_LOGS_SQL = with_accepted("app_logs") + "SELECT * FROM accepted_app_logs"
 INGEST_SECURITY_LOGS_SQL = with_accepted("security_logs") + "SELECT * FROM accepted_security_logs"
 INGEST_PRODUCTION_LOGS_SQL = with_accepted("production_logs") + "SELECT * FROM accepted_production_logs"
+
+# What a first run of a whole delivery stores, per table: the accepted rows, the
+# input rows rejected (input minus accepted), the two kinds of alert and the
+# server-hours holding requests.
+INGEST_FLEET_BATCH_SQL = with_accepted("sessions", "metrics", "app_logs", "security_logs", "production_logs") + """
+, counts AS (
+  SELECT 'servers' AS table_name, (SELECT count(*) FROM accepted_servers) AS stored_rows,
+         (SELECT count(*) FROM servers) - (SELECT count(*) FROM accepted_servers) AS rejected_rows
+  UNION ALL SELECT 'sessions', (SELECT count(*) FROM accepted_sessions),
+         (SELECT count(*) FROM sessions) - (SELECT count(*) FROM accepted_sessions)
+  UNION ALL SELECT 'metrics', (SELECT count(*) FROM accepted_metrics),
+         (SELECT count(*) FROM metrics) - (SELECT count(*) FROM accepted_metrics)
+  UNION ALL SELECT 'app_logs', (SELECT count(*) FROM accepted_app_logs),
+         (SELECT count(*) FROM app_logs) - (SELECT count(*) FROM accepted_app_logs)
+  UNION ALL SELECT 'security_logs', (SELECT count(*) FROM accepted_security_logs),
+         (SELECT count(*) FROM security_logs) - (SELECT count(*) FROM accepted_security_logs)
+  UNION ALL SELECT 'production_logs', (SELECT count(*) FROM accepted_production_logs),
+         (SELECT count(*) FROM production_logs) - (SELECT count(*) FROM accepted_production_logs)
+  UNION ALL SELECT 'alerts',
+         (SELECT count(*) FROM accepted_security_logs WHERE security_level IN ('Blocked', 'Suspicious'))
+         + (SELECT count(*) FROM (
+              SELECT 1 FROM accepted_security_logs
+              WHERE security_level IN ('Suspicious', 'Blocked') AND lower(end_point) IN ('/login', '/admin')
+              GROUP BY server_id, client_ip, date_trunc('minute', sec_timestamp) HAVING count(*) >= 3)), 0
+  UNION ALL SELECT 'hourly_rollup',
+         (SELECT count(*) FROM (SELECT DISTINCT server_id, date_trunc('hour', app_timestamp) FROM accepted_app_logs)), 0)
+SELECT * FROM counts
+"""
