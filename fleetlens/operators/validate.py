@@ -428,3 +428,63 @@ def accepted_sql(*names: str) -> str:
 def with_accepted(*names: str) -> str:
     """``WITH`` clause defining ``accepted_servers`` and ``accepted_<name>`` for each name."""
     return ACCEPTED_SQL_PRELUDE + accepted_sql(*names)
+
+
+# Rows each rule rejects, per log table, against an empty store.  A row breaking
+# several rules counts under each; duplicate_key counts the valid rows beyond the
+# one accepted per key.  Per table: (columns that may be null, normalised text
+# columns with their length limit, inclusive ranges, whether it has a level).
+_TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+_NORMALISED_SQL = {"client_ip": "lower(" + _TRIM + ")", "http_method": "upper(" + _TRIM + ")"}
+_REJECTION_RULES = {
+    "sessions": (("shutdown", "cost"), {}, {"cost": (0, None)}, False),
+    "metrics": ((), {}, {"temperature_c": (-50, 150), "cpu_utilization_pct": (0, 100),
+                         "disk_space_usage_mb": (0, None), "memory_space_usage_mb": (0, None)}, False),
+    "app_logs": ((), {"client_ip": 45, "http_method": 10, "end_point": 255}, {"status_code": (100, 599)}, False),
+    "security_logs": ((), {"client_ip": 45, "end_point": 255}, {}, True),
+    "production_logs": ((), {"message": 500}, {"status_code": (100, 599)}, False),
+}
+
+
+def _rejection_sql_for(name: str) -> str:
+    nullable, limits, ranges, has_level = _REJECTION_RULES[name]
+    cols = [f.name for f in schemas.RAW_SCHEMAS[name].fields]
+    nulls = " OR ".join(f"{c} IS NULL" for c in cols if c not in nullable)
+    longs = " OR ".join(
+        f"coalesce(length({_NORMALISED_SQL.get(c, '{c}').format(c=c)}) > {n}, false)" for c, n in limits.items()
+    ) or "false"
+    bounds = []
+    for c, (lo, hi) in ranges.items():
+        if lo is not None:
+            bounds.append(f"coalesce({c} < {lo}, false)")
+        if hi is not None:
+            bounds.append(f"coalesce({c} > {hi}, false)")
+    level = ("security_level IS NOT NULL AND lower(" + _TRIM.format(c="security_level")
+             + ") NOT IN ('low', 'medium', 'high', 'suspicious', 'blocked')") if has_level else "false"
+    return f"""
+, flags_{name} AS (
+  SELECT coalesce(server_id NOT IN (SELECT server_id FROM accepted_servers), false) AS unknown_server,
+         ({nulls}) AS null_value, ({longs}) AS too_long, ({" OR ".join(bounds) or "false"}) AS out_of_range,
+         ({level}) AS bad_level
+  FROM {name})
+, counts_{name} AS (
+  SELECT '{name}' AS table_name, 'unknown_server' AS reason, count(*) FILTER (WHERE unknown_server) AS n
+  FROM flags_{name}
+  UNION ALL SELECT '{name}', 'null_value', count(*) FILTER (WHERE null_value) FROM flags_{name}
+  UNION ALL SELECT '{name}', 'too_long', count(*) FILTER (WHERE too_long) FROM flags_{name}
+  UNION ALL SELECT '{name}', 'out_of_range', count(*) FILTER (WHERE out_of_range) FROM flags_{name}
+  UNION ALL SELECT '{name}', 'bad_level', count(*) FILTER (WHERE bad_level) FROM flags_{name}
+  UNION ALL SELECT '{name}', 'duplicate_key',
+         (SELECT count(*) FROM flags_{name}
+          WHERE NOT (unknown_server OR null_value OR too_long OR out_of_range OR bad_level))
+         - (SELECT count(*) FROM accepted_{name}))
+"""
+
+
+REJECTION_SUMMARY_SQL = (
+    with_accepted(*_ACCEPTED_SQL)
+    + "".join(_rejection_sql_for(n) for n in _ACCEPTED_SQL)
+    + "SELECT table_name, reason, n AS rejected_rows FROM ("
+    + " UNION ALL ".join(f"SELECT * FROM counts_{n}" for n in _ACCEPTED_SQL)
+    + ") WHERE n > 0\n"
+)
