@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions import text, timeops
-from fleetlens.operators import errors, health, security, sessions, traffic, validate
+from fleetlens.operators import health, security, sessions, traffic, validate
 from fleetlens.plans.ingest import FleetIngest
 from fleetlens.schemas import LOG_TABLES, LogTable
 from fleetlens.session import run_root
