@@ -193,6 +193,7 @@ def attacker_clusters(bursts: DataFrame) -> DataFrame:
              .checkpoint())
     labels = edges.select("client_ip").distinct().withColumn("label", F.col("client_ip")).checkpoint()
     rounds = 0
+    previous = None
     while True:
         rounds += 1
         group_min = edges.join(labels, "client_ip").groupBy("group").agg(F.min("label").alias("glabel"))
@@ -202,6 +203,10 @@ def attacker_clusters(bursts: DataFrame) -> DataFrame:
                            (F.coalesce(F.col("new"), F.col("label")) < F.col("label")).alias("_changed")))
         updated = updated.checkpoint() if rounds % 3 == 0 else updated.persist()
         changed = updated.where("_changed").count()
+        if previous is not None:
+            # The new labels are materialised; the round before is no longer read.
+            previous.unpersist()
+        previous = updated
         labels = updated.select("client_ip", "label")
         if changed == 0:
             break
