@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import timeops
@@ -106,6 +106,25 @@ def session_traffic_cost(sessions: DataFrame, app_logs: DataFrame) -> DataFrame:
                          "cost", per_1000.alias("cost_per_1000_requests"))
 
 
+def session_gaps(sessions: DataFrame) -> DataFrame:
+    """Idle time between each closed session and the next startup of the same server.
+
+    Sessions are ordered per server by startup, then ``log_id``; a session
+    with a shutdown and a successor gives one row with ``gap_seconds`` =
+    next startup minus shutdown (negative when the two overlap, which points
+    at a lost shutdown record).  Long gaps are outages, runs of short ones a
+    crash loop.  The ``lead`` window holds one server's sessions per task;
+    sessions grow with the fleet and its history, not with log volume.
+    """
+    w = Window.partitionBy("server_id").orderBy("startup", "log_id")
+    nxt = sessions.select("server_id", "log_id", "startup", "shutdown",
+                          F.lead("log_id").over(w).alias("next_log_id"),
+                          F.lead("startup").over(w).alias("next_startup"))
+    return (nxt.where(F.col("shutdown").isNotNull() & F.col("next_log_id").isNotNull())
+            .select("server_id", "log_id", "shutdown", "next_log_id", "next_startup",
+                    timeops.seconds_between("shutdown", "next_startup").alias("gap_seconds")))
+
+
 # --------------------------------------------------------------------------- reference SQL
 # DuckDB statements of what the reports above return with their standard
 # parameters, over the raw tables registered as views under their own names.
@@ -161,3 +180,14 @@ FROM accepted_servers r
 LEFT JOIN (SELECT server_id, max(startup) AS latest FROM accepted_sessions GROUP BY 1) m
   ON r.server_id = m.server_id
 """
+
+SESSION_GAPS_SQL = _W + """
+, ordered AS (
+  SELECT server_id, log_id, startup, shutdown,
+         lead(log_id) OVER (PARTITION BY server_id ORDER BY startup, log_id) AS next_log_id,
+         lead(startup) OVER (PARTITION BY server_id ORDER BY startup, log_id) AS next_startup
+  FROM accepted_sessions)
+SELECT server_id, log_id, shutdown, next_log_id, next_startup,
+       epoch(next_startup)::BIGINT - epoch(shutdown)::BIGINT AS gap_seconds
+FROM ordered WHERE shutdown IS NOT NULL AND next_log_id IS NOT NULL
+"""

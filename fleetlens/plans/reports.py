@@ -180,6 +180,11 @@ def session_cost_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return sessions.session_cost_rate(Delivery(spark, source_dir).accepted("sessions"))
 
 
+def session_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Idle seconds from each closed session to the server's next startup."""
+    return sessions.session_gaps(Delivery(spark, source_dir).accepted("sessions"))
+
+
 def session_traffic_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     d = Delivery(spark, source_dir)
     return sessions.session_traffic_cost(d.accepted("sessions"), d.accepted("app_logs"))
