@@ -4,13 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.llm.copies import exact_copies
+from fleetlens.llm.language import identify_languages, learn_languages
+from fleetlens.llm.lines import drop_repeated_passages
+from fleetlens.llm.minhash import near_documents
+from fleetlens.llm.mixing import mix_sources
 from fleetlens.llm.packing import pack_documents
+from fleetlens.llm.pages import extract_pages
 from fleetlens.llm.sharding import shard_rows
 from fleetlens.llm.tokens import count_tokens
+from fleetlens.llm.vectors import near_vectors
 
 SHARDS = 16
 #: The id that ends each packed document.
@@ -32,6 +38,43 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
 
 
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Order the corpus as a mixture that reads small sources up to twice."""
+    return mix_sources(documents(spark, folder)).select("row.*", "copy", "weight", "mix_block", "mix_order")
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose five-word shingles are at least 75 % alike."""
+    return near_documents(documents(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove passages that earlier documents already hold."""
+    return drop_repeated_passages(documents(spark, folder))
+
+
+def held_out() -> Column:
+    """A quarter of the documents, by their id, that language models never learn from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict every document's language with models learned from the labelled part."""
+    docs = documents(spark, folder)
+    found = identify_languages(docs, learn_languages(docs.where(~held_out())))
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "shares")
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Link embeddings of one label whose cosine is at least 0.93."""
+    return near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    return extract_pages(spark.read.parquet(f"{folder}/pages.parquet")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Name, for every document, the copy of its text that stays."""
     return exact_copies(documents(spark, folder)).select(
