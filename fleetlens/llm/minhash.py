@@ -16,7 +16,7 @@ WORDS = 5
 #: Bands of a signature and minima in each: texts of similarity 0.75 share a band with probability 0.999995.
 BANDS, ROWS = 32, 4
 #: Shingles that a task compares at once, with as many of another block.
-BLOCK_SHINGLES = 250_000
+BLOCK_SHINGLES = 100_000
 
 
 class WordHashes(dict):
@@ -166,7 +166,8 @@ def near_documents(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", t
         return pa.table({"a": pa.array([ids[i] for i, _ in links], kind), "b": pa.array([ids[j] for _, j in links], kind)})
 
     kind = docs.schema[id_col].dataType.simpleString()
-    links = staged.table(rows.join(dealt, "id").groupBy("clump", "low", "high")
+    # The candidates grow with the corpus, so this is planned as a shuffle at every size.
+    links = staged.table(rows.join(dealt.hint("shuffle_merge"), "id").groupBy("clump", "low", "high")
                          .applyInArrow(confirm, f"a {kind}, b {kind}"), "links")
     found = connected_components(links, staged, "components").select(F.col("node").alias("rep"), "component")
     labels = staged.table(classes.join(found, "rep", "left").select("content", F.coalesce("component", "rep").alias("component_id")), "labels")
