@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm import jobs
 from fleetlens.llm.copies import exact_copies
-from fleetlens.llm.language import UNKNOWN, identify_languages, learn_languages
+from fleetlens.llm.language import known_languages, learn_languages
 from fleetlens.llm.minhash import near_documents
 from fleetlens.llm.mixing import mix_sources
 from fleetlens.llm.packing import pack_documents
@@ -20,15 +20,17 @@ from fleetlens.llm.staging import Staging
 
 
 def without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The documents whose id has no decision with ``kept`` false."""
-    gone = decisions.where(~F.col("kept")).select("doc_id")
+    """The documents whose id has no decision with ``kept`` false.
+
+    What goes grows with the corpus, so this is planned as a shuffle at every size.
+    """
+    gone = decisions.where(~F.col("kept")).select("doc_id").hint("shuffle_merge")
     return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which no language can be recognised: null, empty or without letters."""
-    found = identify_languages(docs, learn_languages(docs))
-    return without(docs, found.withColumn("kept", F.col("lang_pred") != UNKNOWN))
+    return known_languages(docs, learn_languages(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -130,3 +130,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     return (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
             .mapInArrow(predict, f"id {kind}, lang_pred string, score double, shares map<string, double>")
             .withColumnRenamed("id", id_col))
+
+
+def known_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, in whose texts ``model`` recognises a language."""
+    def keep(batches):
+        for batch in batches:
+            found = [model.predict(t.as_py())[0] != UNKNOWN for t in batch.column(batch.schema.get_field_index(text_col))]
+            yield batch.filter(pa.array(found, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -69,7 +69,8 @@ def drop_repeated_passages(docs: DataFrame, spacing: int = 3, long_words: int =
         found.select("id", "digest").join(keepers, "digest").where(F.col("id") > F.col("keeper"))
         .groupBy("id").agg(F.collect_set("digest").alias("gone")), "gone")
     chunks = F.when(F.col("gone").isNotNull(), line_chunks(F.col("text"), spacing, long_words))
-    cut = rows.join(gone, "id", "left").withColumn("chunks", chunks)
+    # What goes grows with the corpus, so this is planned as a shuffle at every size.
+    cut = rows.join(gone.hint("shuffle_merge"), "id", "left").withColumn("chunks", chunks)
     cut = cut.withColumn("stays", F.filter("chunks", lambda c: ~F.array_contains("gone", digest(c))))
     return cut.select(
         F.col("id").alias(id_col),
