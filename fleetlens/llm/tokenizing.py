@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 #: A text may be cut before a space or newline that follows a visible character.
 SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n])")
 ASCII_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
-MAX_PIECES = 400_000
+MAX_PIECES = 1_000_000
 SLICE_BYTES = 4 << 20
 
 
@@ -60,10 +60,10 @@ class PieceEncoder:
         return out
 
     def _learn(self, wanted: set[str]) -> None:
-        new = [p for p in wanted if p not in self.pieces]
+        new = wanted.difference(self.pieces)
         if len(self.pieces) + len(new) > MAX_PIECES:
             self.pieces.clear()
-            new = list(wanted)
+            new = wanted
         plain = []
         for p in new:
             body = p[1:] if p[:1] == "\n" else p
@@ -82,7 +82,7 @@ class PieceEncoder:
 
     def _stem(self, piece: str) -> str:
         stem = piece.rstrip(ASCII_MARKS)
-        if len(stem) < 2 or not stem[-1].isalpha() or any(s in piece for s in self.special):
+        if stem == piece or len(stem) < 2 or not stem[-1].isalpha() or any(s in piece for s in self.special):
             return piece
         return stem
 
@@ -99,8 +99,8 @@ class PieceEncoder:
     def _encode_joined(self, pieces: list[str]) -> list[bytes]:
         """Encode pieces that each begin with one space or newline as one text, and part its ids by their offsets."""
         out = []
-        for i in range(0, len(pieces), 2000):
-            some = pieces[i:i + 2000]
+        for i in range(0, len(pieces), 250):
+            some = pieces[i:i + 250]
             found = self.tokenizer.encode("".join(some), add_special_tokens=False)
             starts = np.cumsum([len(p) for p in some])
             owner = np.searchsorted(starts, [o[0] for o in found.offsets], "right")
