@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from fleetlens.llm.staging import Staging
 
 
-def line_chunks(text: Column, spacing: int, long_words: int) -> Column:
+def line_chunks(text: Column, long_words: int) -> Column:
     """An array of (``lines``, ``long``, ``body``) that covers the text's lines in order.
 
-    A new chunk begins where the rolling hash over the last two line hashes is
-    a multiple of ``spacing``, so the same run of lines is cut alike wherever
-    it stands.  A line of ``long_words`` words or more is a chunk of its own.
+    A new chunk begins where the rolling hash over two line hashes is lower than
+    a line before and a line after, so the same run of lines is cut alike
+    wherever it stands, into chunks of two lines or more, three on average.
+    A line of ``long_words`` words or more is a chunk of its own.
     """
     def mark(line: Column) -> Column:
         words = F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))
@@ -21,9 +22,10 @@ def line_chunks(text: Column, spacing: int, long_words: int) -> Column:
 
     def cut(marks: Column) -> Column:
         def begins(i: Column) -> Column:
-            here, last = F.get(marks, i), F.get(marks, i - 1)
-            rolled = F.xxhash64(last["hash"], here["hash"])
-            return (i == 0) | here["long"] | last["long"] | (F.pmod(rolled, F.lit(spacing)) == 0)
+            def rolled(k: Column) -> Column:
+                return F.xxhash64(F.get(marks, k - 1)["hash"], F.get(marks, k)["hash"])
+            lowest = (rolled(i) < rolled(i - 1)) & ((i == F.size(marks) - 1) | (rolled(i) < rolled(i + 1)))
+            return (i == 0) | F.get(marks, i)["long"] | F.get(marks, i - 1)["long"] | lowest
         return F.struct(F.filter(F.sequence(F.lit(0), F.size(marks) - 1), begins).alias("starts"), marks.alias("marks"))
 
     def assemble(given: Column) -> Column:
@@ -40,7 +42,7 @@ def line_chunks(text: Column, spacing: int, long_words: int) -> Column:
     return F.when(text.isNotNull(), F.get(F.transform(F.transform(marked, cut), assemble), F.lit(0)))
 
 
-def drop_repeated_passages(docs: DataFrame, spacing: int = 3, long_words: int = 50, id_col: str = "doc_id",
+def drop_repeated_passages(docs: DataFrame, long_words: int = 50, id_col: str = "doc_id",
                            text_col: str = "text") -> DataFrame:
     """Remove multi-line and long passages that an earlier document already holds.
 
@@ -59,7 +61,7 @@ def drop_repeated_passages(docs: DataFrame, spacing: int = 3, long_words: int =
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     digest = lambda chunk: F.sha2(chunk["body"], 256)
     found = (rows.where(F.col("id").isNotNull())
-             .select("id", F.explode(line_chunks(F.col("text"), spacing, long_words)).alias("chunk"))
+             .select("id", F.explode(line_chunks(F.col("text"), long_words)).alias("chunk"))
              .where((F.col("chunk.lines") > 1) | F.col("chunk.long"))
              .select("id", F.col("chunk.body").alias("body"), digest(F.col("chunk")).alias("digest")))
     keepers = staged.table(
@@ -68,7 +70,7 @@ def drop_repeated_passages(docs: DataFrame, spacing: int = 3, long_words: int =
     gone = staged.table(
         found.select("id", "digest").join(keepers, "digest").where(F.col("id") > F.col("keeper"))
         .groupBy("id").agg(F.collect_set("digest").alias("gone")), "gone")
-    chunks = F.when(F.col("gone").isNotNull(), line_chunks(F.col("text"), spacing, long_words))
+    chunks = F.when(F.col("gone").isNotNull(), line_chunks(F.col("text"), long_words))
     # What goes grows with the corpus, so this is planned as a shuffle at every size.
     cut = rows.join(gone.hint("shuffle_merge"), "id", "left").withColumn("chunks", chunks)
     cut = cut.withColumn("stays", F.filter("chunks", lambda c: ~F.array_contains("gone", digest(c))))

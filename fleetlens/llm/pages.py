@@ -174,23 +174,23 @@ def extract_texts(pages: list[str], constant: float = 0.6, least: int = 5) -> li
     All trees are aligned with that of the page with most nodes.  A block that
     stands in the same place of at least ``constant`` of the different pages,
     and ``least`` of them, belongs to the template; what varies is content.  Pages
-    that share their longest block count as one, so copies of an article never
-    make it look like template.
+    that share their longest other block count as one, so copies of an article
+    never make it look like template.
     """
     trees = [content_tree(p) for p in pages]
     blocks = [[(n, b) for n in every(t) for b in n.blocks] for t in trees]
-    articles = [max((b[1] for _, b in own), key=len, default="") for own in blocks]
+    longest = [sorted({b[1] for _, b in own}, key=lambda t: (-len(t), t))[:2] + ["", ""] for own in blocks]
     pattern = max(trees, key=lambda t: sum(1 for _ in every(t)), default=None)
     places: dict[int, int] = {}
     seen = defaultdict(set)
-    for tree, article in zip(trees, articles):
+    for tree, (first, second, *_) in zip(trees, longest):
         found: dict = {}
         match_trees(pattern, tree, found)
         for a, b in aligned(pattern, tree, found):
             places[id(b)] = id(a)
             for _, text in b.blocks:
-                seen[id(a), text].add(article)
-    enough = max(least, constant * len(set(articles)))
+                seen[id(a), text].add(second if text == first else first)
+    enough = max(least, constant * len({own[0] for own in longest}))
     texts = []
     for own in blocks:
         content = [b for n, b in own if len(seen.get((places.get(id(n)), b[1]), ())) < enough]
