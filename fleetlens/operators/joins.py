@@ -1,4 +1,4 @@
-"""Join helpers: a size-checked broadcast and the binned interval join."""
+"""The binned interval join."""
 
 from __future__ import annotations
 
@@ -7,22 +7,6 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import timeops
 
-# Rows of a dimension side we are willing to ship to every executor.  The
-# server registry grows with the fleet (hundreds of rows per unit of scale);
-# past this bound the join falls back to a shuffle join chosen by the planner.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it under ``max_rows``.
-
-    The count reads just this side (a dimension table); larger inputs keep a
-    regular sort-merge join, which adaptive execution may still convert at run
-    time from measured sizes.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def interval_join(
     left: DataFrame,
@@ -37,20 +21,21 @@ def interval_join(
 
     Spark would otherwise join on ``keys`` alone and test the range on every
     pair, which is quadratic for a busy key.  Both sides get a bin of width
-    ``within_seconds``; the earlier (left) side is repeated into its bin and the
-    next one, the right side keeps its single bin, so each qualifying pair meets
-    exactly once in an equi-join and the exact range test runs only on
+    ``within_seconds``; the later (right) side, which should be the smaller, is
+    repeated into its bin and the one before, the left side keeps its single
+    bin, so each qualifying pair meets exactly once in an equi-join and the exact range test runs only on
     neighbours.  Hot keys are split by time as a side effect.
     Apart from ``keys``, ``left`` and ``right`` must have disjoint column names;
     the keys appear once in the result, taken from ``left``.
     """
     width = max(int(within_seconds), 1)
     lbin = timeops.time_bin(left_time, width)
-    l2 = left.withColumn("_bin", F.explode(F.array(lbin, lbin + F.lit(1))))
+    l2 = left.withColumn("_bin", lbin)
     r2 = right
     for k in keys:
         r2 = r2.withColumnRenamed(k, "_r_" + k)
-    r2 = r2.withColumn("_rbin", timeops.time_bin(right_time, width))
+    rbin = timeops.time_bin(right_time, width)
+    r2 = r2.withColumn("_rbin", F.explode(F.array(rbin - F.lit(1), rbin)))
     cond: Column = F.lit(True)
     for k in keys:
         cond = cond & (l2[k] == r2["_r_" + k])

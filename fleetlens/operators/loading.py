@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import timeops
-from fleetlens.operators.joins import broadcast_if_small
 
 
 def assign_ids(new_rows: DataFrame, id_col: str, time_col: str, stored: DataFrame | None = None,
@@ -31,7 +30,7 @@ def assign_ids(new_rows: DataFrame, id_col: str, time_col: str, stored: DataFram
         F.coalesce(F.sum("_n").over(Window.partitionBy("server_id").orderBy("_hour")
                                     .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     if stored is not None:
-        base = broadcast_if_small(stored.groupBy("server_id").agg(F.max(id_col).alias("_base")))
+        base = (stored.groupBy("server_id").agg(F.max(id_col).alias("_base")))
         offsets = offsets.join(base, "server_id", "left")
     else:
         offsets = offsets.withColumn("_base", F.lit(None).cast("long"))

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.schemas import EVENT_TABLES, LOG_TABLES
-from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.operators.validate import with_accepted
 
 
@@ -39,7 +38,7 @@ def duplicate_key_report(raw_tables: dict[str, DataFrame]) -> DataFrame:
 
 def orphan_log_rows(sessions: DataFrame, events: dict[str, DataFrame]) -> DataFrame:
     """Accepted event rows per table and server whose ``(server_id, log_id)`` has no session."""
-    keys = broadcast_if_small(sessions.select("server_id", "log_id").distinct())
+    keys = (sessions.select("server_id", "log_id").distinct())
     parts = []
     for name in EVENT_TABLES:
         if name not in events:
@@ -55,7 +54,7 @@ def out_of_session_rows(sessions: DataFrame, events: dict[str, DataFrame]) -> Da
 
     Open sessions have no end; rows without a session are not listed.
     """
-    spans = broadcast_if_small(sessions.select("server_id", "log_id", "startup", "shutdown"))
+    spans = (sessions.select("server_id", "log_id", "startup", "shutdown"))
     parts = []
     for name in EVENT_TABLES:
         if name not in events:
@@ -73,7 +72,7 @@ def out_of_session_rows(sessions: DataFrame, events: dict[str, DataFrame]) -> Da
 
 def unregistered_server_rows(raw_tables: dict[str, DataFrame], servers: DataFrame) -> DataFrame:
     """Raw rows naming a server missing from the registry, per table and server, with time span."""
-    known = broadcast_if_small(servers.select("server_id").distinct())
+    known = (servers.select("server_id").distinct())
     parts = []
     for name, df in raw_tables.items():
         table = LOG_TABLES[name]

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import timeops
-from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.operators.validate import with_accepted
 
 
@@ -23,7 +22,7 @@ def cost_per_server(sessions: DataFrame, servers: DataFrame,
         F.count(F.lit(1)).alias("total_sessions"),
         F.min("startup").alias("first_session"),
         F.max("shutdown").alias("last_session"))
-    reg = broadcast_if_small(servers.select("server_id", "ip_address", "location"))
+    reg = (servers.select("server_id", "ip_address", "location"))
     return (agg.join(reg, "server_id", "inner")
             .select("server_id", "ip_address", "location", "total_cost", "total_sessions",
                     "first_session", "last_session")

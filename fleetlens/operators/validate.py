@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from fleetlens import schemas
 from fleetlens.functions import text, timeops
-from fleetlens.operators.joins import broadcast_if_small
 from fleetlens.schemas import LogTable
 
 # Reasons a row can be rejected for, in reporting order.
@@ -109,8 +108,9 @@ def check_servers(servers: DataFrame) -> DataFrame:
 def split_servers(servers: DataFrame, existing: DataFrame | None = None) -> Split:
     """Accept servers passing every rule whose address and id are not taken.
 
-    Two candidates with the same normalised address keep the smaller
-    ``server_id``; ids or addresses already in ``existing`` are rejected as
+    Of candidates with the same ``server_id``, the smallest address (then the
+    other columns in order) stays; of those with the same normalised address,
+    the smallest ``server_id``.  Ids or addresses already in ``existing`` are rejected as
     ``duplicate_key``.  Accepted plus rejected rows equal the input.
     """
     checked = check_servers(servers)
@@ -124,9 +124,12 @@ def split_servers(servers: DataFrame, existing: DataFrame | None = None) -> Spli
     else:
         clash = F.lit(False)
     valid = valid.withColumn("_clash", clash)
-    ranked = valid.where(~F.col("_clash")).withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("ip_address").orderBy("server_id")))
     cols = [f.name for f in schemas.SERVERS.fields]
+    same_id = Window.partitionBy("server_id").orderBy("ip_address", *[c for c in cols if c not in ("server_id", "ip_address")])
+    ranked = valid.where(~F.col("_clash")).withColumn("_again", F.row_number().over(same_id) > 1)
+    # Repeated ids rank behind all others of their address, so they never displace one.
+    same_address = Window.partitionBy("ip_address").orderBy("_again", "server_id")
+    ranked = ranked.withColumn("_rank", F.row_number().over(same_address) + F.col("_again").cast("int"))
     accepted = ranked.where(F.col("_rank") == 1).select(*cols)
     losers = ranked.where(F.col("_rank") > 1).select(*cols).unionByName(
         valid.where(F.col("_clash")).select(*cols))
@@ -196,11 +199,13 @@ def check_log_rows(raw: DataFrame, table: LogTable, registry: DataFrame) -> Data
     it is ``unknown_server``.
     """
     norm = normalize_log(raw, table)
-    ids = broadcast_if_small(registry_ids(registry))
+    ids = registry_ids(registry)
     joined = norm.join(ids, "server_id", "left")
     checks = [("unknown_server", F.col("server_id").isNotNull() & F.col("_registered").isNull())]
     checks += log_checks(table)
-    return joined.select(*table.columns, _reasons(checks).alias("reasons"))
+    # A level that could not be read stays as delivered, so that the rejected row can be repaired.
+    shown = [F.coalesce(c, "_raw_level").alias(c) if c == "security_level" else F.col(c) for c in table.columns]
+    return joined.select(*shown, _reasons(checks).alias("reasons"))
 
 
 def _order_struct(table: LogTable) -> Column:

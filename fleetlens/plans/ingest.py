@@ -22,14 +22,24 @@ from fleetlens.operators.validate import with_accepted
 from fleetlens.schemas import LOG_TABLES, LogTable
 from fleetlens.session import run_root
 from fleetlens.sources.store import FleetStore, quarantine_schema
-from fleetlens.sources.tables import read_raw
+from fleetlens.sources.tables import read_raw, table_path
 
 BATCH_COL = "batch"
 
 
-def delivery_id(source_dir: str) -> str:
-    """A stable id for a delivery folder, so its rerun lands in the same batch folders."""
-    return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
+def delivery_id(spark: SparkSession, source_dir: str, name: str) -> str:
+    """A stable id of one table's files in a delivery: names, sizes and modification times.
+
+    Rerunning a delivery lands in the same batch folders; new files under a
+    path used before are a new delivery.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+    files = []
+    while found.hasNext():
+        file = found.next()
+        files.append((file.getPath().getName(), file.getLen(), file.getModificationTime()))
+    return hashlib.sha1(repr(sorted(files)).encode()).hexdigest()[:16]
 
 
 class RejectedRowsError(ValueError):
@@ -57,9 +67,13 @@ class FleetIngest:
 
     # ------------------------------------------------------------------ registry
     def load_registry(self, servers: DataFrame, event_types: DataFrame) -> IngestResult:
-        """Validate and store the registry and the event-type names (both replaced whole)."""
+        """Validate and store the registry and the event-type names (both replaced whole).
+
+        A server that was stored before keeps its ``last_seen`` if that is later.
+        """
         split = validate.split_servers(servers)
-        self.store.overwrite_small(split.accepted, "servers")
+        before = self.store.read("servers").select("server_id", F.col("last_seen").alias("_latest"))
+        self.store.overwrite_small(sessions.merge_last_seen(split.accepted, before), "servers")
         self.store.overwrite_small(event_types.select(*[f.name for f in schemas.EVENT_TYPES.fields]),
                                    "event_types")
         q = quarantine_schema(schemas.SERVERS)
@@ -73,7 +87,7 @@ class FleetIngest:
         The rejected rows of this batch replace its own quarantine folder, so
         running the same batch twice leaves registry and quarantine unchanged.
         """
-        existing = self.store.read("servers")
+        existing = self.store.registry()
         split = validate.split_servers(new_servers, existing=existing)
         # The rejected rows are derived from the registry's current files, so
         # they are written before the registry itself is replaced.
@@ -103,7 +117,7 @@ class FleetIngest:
         ``RejectedRowsError`` before anything is written, as a database with
         constraints would refuse the whole insert.
         """
-        registry = self.store.read("servers")
+        registry = self.store.registry()
         split = validate.split_log(raw, table, registry, self._other_batches_keys(table, batch), persist=True)
         try:
             if strict:
@@ -146,14 +160,15 @@ class FleetIngest:
         return self.store.read("alerts")
 
     # ------------------------------------------------------------------ legacy layout
-    def consolidate(self, tables: dict[int, DataFrame]) -> DataFrame:
+    def consolidate(self, tables: dict[int, DataFrame], batch: str = "legacy") -> DataFrame:
         """Merge one-table-per-server request logs into the server-partitioned request store.
 
         Rows are kept exactly as given (no validation, repeats included), so the
-        store equals the union of the inputs as a multiset.
+        store gains the union of the inputs as a multiset.  They form the
+        delivery ``batch``, which a rerun replaces.
         """
         merged = loading.consolidate_server_tables(tables)
-        self.store.append_log(merged, LOG_TABLES["app_logs"])
+        self.store.write_batch(merged, LOG_TABLES["app_logs"], BATCH_COL, batch)
         return self.store.read("app_logs")
 
 
@@ -171,7 +186,7 @@ def ingest_table(spark: SparkSession, source_dir: str, name: str,
     store = store or new_store(spark, f"ingest_{name}")
     job = FleetIngest(store)
     job.load_registry(read_raw(spark, source_dir, "servers"), read_raw(spark, source_dir, "event_types"))
-    return job.ingest_log(read_raw(spark, source_dir, name), LOG_TABLES[name], delivery_id(source_dir))
+    return job.ingest_log(read_raw(spark, source_dir, name), LOG_TABLES[name], delivery_id(spark, source_dir, name))
 
 
 def load_registry(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -219,10 +234,9 @@ def run_fleet_batch(spark: SparkSession, source_dir: str, store: FleetStore,
                     as_of: str = "2026-04-02 00:00:00") -> None:
     """One delivery end to end: registry, five log tables, then the four derived tables."""
     job = FleetIngest(store)
-    batch = delivery_id(source_dir)
     job.load_registry(read_raw(spark, source_dir, "servers"), read_raw(spark, source_dir, "event_types"))
     for name in LOG_TABLES:
-        job.ingest_log(read_raw(spark, source_dir, name), LOG_TABLES[name], batch)
+        job.ingest_log(read_raw(spark, source_dir, name), LOG_TABLES[name], delivery_id(spark, source_dir, name))
     job.refresh_last_seen()
     job.raise_security_alerts(as_of)
     job.refresh_hourly_rollup(as_of)

@@ -212,6 +212,11 @@ def developer_error_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return errors.developer_error_report(Delivery(spark, source_dir).accepted("production_logs"))
 
 
+def developer_crash_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly crash-type messages per thousand messages of each developer, with the change."""
+    return errors.developer_crash_trend(Delivery(spark, source_dir).accepted("production_logs"))
+
+
 def crash_resource_context(spark: SparkSession, source_dir: str) -> DataFrame:
     d = Delivery(spark, source_dir)
     return errors.crash_resource_context(d.accepted("production_logs"), d.accepted("metrics"))

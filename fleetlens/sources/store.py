@@ -2,9 +2,9 @@
 
 Layout (``root`` is any Hadoop-compatible path)::
 
-    root/servers/                     registry (small, unpartitioned)
-    root/event_types/                 event-type names
-    root/<log table>/server_id=N/     accepted rows, sorted by event time
+    root/servers/v<n>/                registry: the newest complete version counts
+    root/event_types/v<n>/            event-type names, versioned alike
+    root/<log table>/server_id=N/batch=B/  accepted rows, sorted by event time
     root/quarantine/<table>/          rejected rows with their reasons
     root/alerts/alert_type=T/         alerts, one folder per alert kind
     root/hourly_rollup/server_id=N/   requests and errors per server-hour
@@ -27,6 +27,10 @@ from fleetlens import schemas
 from fleetlens.schemas import LogTable
 
 
+#: Small tables that are replaced whole, as a new version.
+VERSIONED = ("servers", "event_types")
+
+
 def _hadoop_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -50,12 +54,17 @@ def quarantine_schema(table_schema: StructType) -> StructType:
     return StructType(list(table_schema.fields) + [StructField("reasons", ArrayType(StringType()), True)])
 
 
+class MissingTableError(LookupError):
+    """A table that every job needs was never stored, or its files are gone."""
+
+
 class FleetStore:
     """Read and write the fleet's tables under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: dict[str, list[str]] = {}
 
     # ------------------------------------------------------------------ paths
     def path(self, name: str) -> str:
@@ -79,8 +88,33 @@ class FleetStore:
 
     def read(self, name: str) -> DataFrame:
         """A stored table with its declared schema; empty when never written."""
+        if name in VERSIONED:
+            return self._read(self.newest(name) or self.path(name), _schema_of(name))
+        if name == "alerts" and self.exists("withdrawn_alerts"):
+            gone = self.spark.read.parquet(self.path("withdrawn_alerts")).distinct()
+            return self._read(self.path(name), schemas.ALERTS).join(gone, ["alert_id", "details"], "left_anti") \
+                .select(*[f.name for f in schemas.ALERTS.fields])
         return self._read(self.path(name), _schema_of(name))
 
+    def registry(self) -> DataFrame:
+        """The stored servers; an error without any, since every log row would then be rejected."""
+        if not self.newest("servers"):
+            raise MissingTableError(f"{self.path('servers')} holds no complete server registry")
+        return self.read("servers")
+
+    def newest(self, name: str) -> str | None:
+        """Folder of the newest complete version of a small table; an interrupted write has no success mark."""
+        fs, folder = _hadoop_path(self.spark, self.path(name))
+        if not fs.exists(folder):
+            return None
+        done = [str(f.getPath()) for f in fs.listStatus(folder) if path_exists(self.spark, f"{f.getPath()}/_SUCCESS")]
+        return max(done, default=None)
+
+    def read_small(self, name: str) -> DataFrame | None:
+        """The newest version of a small derived table, or None before its first write."""
+        folder = self.newest(name)
+        return self.spark.read.parquet(folder) if folder else None
+
     def read_quarantine(self, name: str) -> DataFrame:
         return self._read(self.quarantine_path(name), quarantine_schema(_schema_of(name)))
 
@@ -103,9 +137,6 @@ class FleetStore:
               .select(*[f.name for f in schema.fields]))
         return df.where(F.col("server_id") == F.lit(server_id))
 
-    def keys(self, table: LogTable) -> DataFrame:
-        return self.read(table.name).select(*table.key)
-
     # ------------------------------------------------------------------ writes
     @staticmethod
     def _by_server(df: DataFrame, table: LogTable) -> DataFrame:
@@ -118,11 +149,6 @@ class FleetStore:
         """
         return df.hint("rebalance", "server_id").sortWithinPartitions("server_id", table.time_col)
 
-    def append_log(self, df: DataFrame, table: LogTable) -> None:
-        """Append accepted rows, one folder per server, files sorted by time."""
-        (self._by_server(df.select(*table.columns), table)
-         .write.mode("append").partitionBy("server_id").parquet(self.path(table.name)))
-
     def write_batch(self, df: DataFrame, table: LogTable, batch_col: str, batch: str) -> None:
         """Write one delivery's rows to ``<table>/server_id=N/<batch_col>=<batch>/``.
 
@@ -133,21 +159,21 @@ class FleetStore:
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("server_id", batch_col).parquet(self.path(table.name)))
 
-    def append_quarantine(self, rejected: DataFrame, name: str) -> None:
-        cols = [f.name for f in quarantine_schema(_schema_of(name)).fields]
-        rejected.select(*cols).write.mode("append").parquet(self.quarantine_path(name))
-
     def overwrite_small(self, df: DataFrame, name: str) -> None:
-        """Replace a small unpartitioned table (registry, event types) through a staging copy.
+        """Replace a small table by writing its next version.
 
-        The new content is written aside first, so the old table can be an
-        input of ``df``; then it replaces the table.
+        Readers take the newest version whose write completed, so an
+        interrupted write changes nothing and the old version can be an input
+        of ``df``.  Of the versions that this object wrote, the last three stay.
         """
-        stage = self.staging_path(name)
-        df.write.mode("overwrite").parquet(stage)
-        staged = self.spark.read.schema(_schema_of(name)).parquet(stage)
-        staged.coalesce(1).write.mode("overwrite").parquet(self.path(name))
-        remove_own_path(self.spark, stage)
+        fs, folder = _hadoop_path(self.spark, self.path(name))
+        numbers = [int(f.getPath().getName()[1:]) for f in fs.listStatus(folder)] if fs.exists(folder) else []
+        path = f"{self.path(name)}/v{max(numbers, default=0) + 1:012d}"
+        df.write.parquet(path)
+        made = self._made.setdefault(name, [])
+        made.append(path)
+        while len(made) > 3:
+            remove_own_path(self.spark, made.pop(0))
 
     def upsert_rollup(self, fresh: DataFrame, as_of: str | None = None,
                       replace: DataFrame | None = None) -> None:
@@ -194,6 +220,10 @@ class FleetStore:
         fresh = new.select(*cols).join(stored_ids, "alert_id", "left_anti")
         fresh.write.mode("append").partitionBy("alert_type").parquet(self.path("alerts"))
 
+    def withdraw_alerts(self, gone: DataFrame) -> None:
+        """Hide stored alerts whose event a preferred version has replaced; their files stay as written."""
+        gone.select("alert_id", "details").write.mode("append").parquet(self.path("withdrawn_alerts"))
+
 
 def _schema_of(name: str) -> StructType:
     if name in schemas.RAW_SCHEMAS:

@@ -12,6 +12,14 @@ def table_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_source(spark: SparkSession, source_dir: str, name: str) -> dict[str, str]:
+    """Where a file stream finds one table: its own folder of part files, or its one file among others."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(source_dir, name))
+    if path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory():
+        return {"source": table_path(source_dir, name)}
+    return {"source": source_dir, "file_glob": f"{name}.parquet"}
+
+
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     """Read one raw table with its declared schema (no inference, no sampling)."""
     schema = RAW_SCHEMAS[name]

@@ -27,34 +27,36 @@ from fleetlens.operators import health, security, sessions, traffic, validate
 from fleetlens.plans.ingest import FleetIngest
 from fleetlens.schemas import LOG_TABLES, LogTable
 from fleetlens.session import run_root
-from fleetlens.sources.store import FleetStore, quarantine_schema, remove_own_path
-from fleetlens.sources.tables import read_raw
+from fleetlens.sources.store import FleetStore, quarantine_schema
+from fleetlens.sources.tables import read_raw, stream_source
 
 BATCH_COL = "batch"
 
 
 class VersionLog:
-    """Every valid (normalised) row version a stream has seen for one log table.
+    """Every valid (normalised) row version that one stream has seen of a log table.
 
-    Stored as ``<root>/versions/<table>/server_id=N/batch=E/``.  ``accepted()``
+    Stored as ``<root>/versions/<stream>/server_id=N/batch=E/``: micro-batches are
+    numbered per stream, so each has a log of its own.  ``accepted()``
     keeps the earliest version per key, exactly as batch ingestion would over
     the same rows.
     """
 
-    def __init__(self, store: FleetStore, table: LogTable):
+    def __init__(self, store: FleetStore, table: LogTable, stream: str):
         self.store = store
         self.table = table
-        self.path = store.path(f"versions/{table.name}")
+        self.stream = stream
+        self.path = store.path(f"versions/{stream}")
 
     def write(self, valid: DataFrame, epoch: int) -> None:
         (valid.select(*self.table.columns).withColumn(BATCH_COL, F.lit(int(epoch)))
-         .repartition("server_id").sortWithinPartitions(self.table.time_col)
+         .hint("rebalance", "server_id").sortWithinPartitions("server_id", self.table.time_col)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("server_id", BATCH_COL).parquet(self.path))
 
     def all_versions(self) -> DataFrame:
         spark = self.store.spark
-        if not self.store.exists(f"versions/{self.table.name}"):
+        if not self.store.exists(f"versions/{self.stream}"):
             return spark.createDataFrame([], self.table.schema)
         return spark.read.schema(self.table.schema).parquet(self.path).select(*self.table.columns)
 
@@ -104,11 +106,11 @@ def _validate_batch(batch: DataFrame, log: VersionLog, epoch: int) -> DataFrame:
     rule breaks here; repeated keys are resolved by the accepted view.
     """
     store, table = log.store, log.table
-    registry = store.read("servers")
+    registry = store.registry()
     checked = validate.check_log_rows(batch, table, registry).persist()
     q = [f.name for f in quarantine_schema(table.schema).fields]
     (checked.where(F.size("reasons") > 0).select(*q).write.mode("overwrite")
-     .parquet(f"{store.quarantine_path(table.name)}/{BATCH_COL}={int(epoch)}"))
+     .parquet(f"{store.quarantine_path(log.stream)}/{BATCH_COL}={int(epoch)}"))
     valid = checked.where(F.size("reasons") == 0).drop("reasons")
     log.write(valid, epoch)
     keys = valid.select(*table.key).distinct().persist()
@@ -160,14 +162,31 @@ class FleetStreams:
 
     # ---------------------------------------------------------------- ingest
     def run_ingest(self, source: str, table_name: str, **kw) -> DataFrame:
-        """Validate and store files of one log table as they land; returns the accepted table."""
-        log = VersionLog(self.store, LOG_TABLES[table_name])
+        """Validate and store files of one log table as they land; returns the stored table.
+
+        Accepted rows and rejected ones, repeated keys included, are those that
+        ingesting the whole input at once would give.  They form the delivery
+        ``stream`` of the store, brought up to date when a run has drained the
+        landed files, or after each micro-batch of a run that never ends.
+        """
+        name = f"ingest_{table_name}"
+        log = VersionLog(self.store, LOG_TABLES[table_name], name)
+        endless = "processingTime" in (kw.get("trigger") or {})
+
+        def settle() -> None:
+            broken = self.spark.read.schema(quarantine_schema(log.table.schema)).parquet(self.store.quarantine_path(name))
+            seen = log.all_versions().unionByName(broken.select(*log.table.columns))
+            FleetIngest(self.store).ingest_log(seen, log.table, "stream")
 
         def handle(batch: DataFrame, epoch: int) -> None:
             _validate_batch(batch, log, epoch).unpersist()
+            if endless:
+                settle()
 
-        self._run(f"ingest_{table_name}", source, log.table, handle, **kw)
-        return log.accepted()
+        self._run(name, source, log.table, handle, **kw)
+        if self.store.exists(f"quarantine/{name}"):
+            settle()
+        return self.store.read(table_name)
 
     # ---------------------------------------------------------------- last seen
     def run_last_seen(self, source: str, **kw) -> DataFrame:
@@ -180,14 +199,14 @@ class FleetStreams:
         when a later, earlier-dated version of a key replaces a session, so
         arrival order and replays do not change the result.
         """
-        log = VersionLog(self.store, LOG_TABLES["sessions"])
-        original = self.store.path("servers_as_loaded")
-        self.store.read("servers").write.mode("ignore").parquet(original)
+        log = VersionLog(self.store, LOG_TABLES["sessions"], "last_seen")
+        if self.store.read_small("servers_as_loaded") is None:
+            self.store.overwrite_small(self.store.registry(), "servers_as_loaded")
 
         def handle(batch: DataFrame, epoch: int) -> None:
             keys = _validate_batch(batch, log, epoch)
             latest = sessions.latest_startups(log.accepted_in(keys.select("server_id")))
-            loaded = self.spark.read.parquet(original).select("server_id", F.col("last_seen").alias("_loaded"))
+            loaded = self.store.read_small("servers_as_loaded").select("server_id", F.col("last_seen").alias("_loaded"))
             current = self.store.read("servers")
             raised = F.when(F.col("_latest").isNotNull(), F.greatest(F.col("_loaded"), F.col("_latest"))) \
                 .otherwise(F.col("last_seen"))
@@ -201,45 +220,53 @@ class FleetStreams:
 
     # ---------------------------------------------------------------- alerts
     def run_security_alerts(self, source: str, **kw) -> DataFrame:
-        """SECURITY_BLOCK alerts for streamed events; ids already stored are skipped."""
-        log = VersionLog(self.store, LOG_TABLES["security_logs"])
+        """SECURITY_BLOCK alerts for streamed events, one per accepted event.
+
+        Ids already stored are skipped.  If a version that arrives later
+        replaces an event, the alert of the old version is withdrawn.
+        """
+        log = VersionLog(self.store, LOG_TABLES["security_logs"], "security_alerts")
 
         def handle(batch: DataFrame, epoch: int) -> None:
             keys = _validate_batch(batch, log, epoch)
             rows = log.accepted_for(keys)
-            self.store.append_alerts(security.security_alerts(rows, _now()))
+            due = security.security_alerts(rows, _now())
+            ids = keys.select(F.concat_ws("/", F.lit("SECURITY_BLOCK"), "server_id", "sec_log_id").alias("alert_id"))
+            gone = (self.store.read("alerts").join(ids, "alert_id", "left_semi")
+                    .join(due.select("alert_id", "details"), ["alert_id", "details"], "left_anti"))
+            if not gone.isEmpty():
+                self.store.withdraw_alerts(gone)
+            self.store.append_alerts(due)
             keys.unpersist()
 
         self._run("security_alerts", source, log.table, handle, **kw)
         return self.store.read("alerts").where(F.col("alert_type") == "SECURITY_BLOCK")
 
-    def run_brute_force(self, source: str, settle_seconds: int | None = None, **kw) -> DataFrame:
+    def run_brute_force(self, source: str, settle_seconds: int = 600, closed: bool = False, **kw) -> DataFrame:
         """BRUTE_FORCE alerts for bursts, each written once with its final count.
 
         Every micro-batch recounts the bursts of the (server, address, minute)
         groups it touches over all accepted rows seen so far, so a burst that
         spans micro-batches is counted whole, and stores them in a small burst
         table (replaced group by group).  Alerts never change once written, so
-        a burst is alerted only once it is settled.  By default that is when a
-        run that drains the landed files (the ``availableNow`` trigger, run on
-        a schedule) ends: every landed row has then been counted, whatever the
-        arrival order.  For a run that never ends (``processingTime``),
-        ``settle_seconds`` alerts a burst once its minute ended that long
-        before the latest event time seen; a hit later than that horizon can
-        then leave the alert's count short, and an earlier late hit yields a
-        second alert with the earlier first attempt.
+        a burst is alerted only once it is settled: when its minute ended
+        ``settle_seconds`` before the latest event time seen, whatever the
+        trigger.  A hit that arrives later still can leave the alert's count
+        short, and an earlier late hit yields a second alert with the earlier
+        first attempt.  ``closed`` tells that the landed files complete the
+        history: no burst is then alerted before all are counted.
         """
-        log = VersionLog(self.store, LOG_TABLES["security_logs"])
+        log = VersionLog(self.store, LOG_TABLES["security_logs"], "brute_force")
         state = "brute_force_bursts"
         group = ["server_id", "client_ip", "_minute"]
         minute = timeops.minute_start("sec_timestamp")
 
         def settled_alerts(latest_seen: Column | None) -> None:
-            if not self.store.exists(state):
+            bursts = self.store.read_small(state)
+            if bursts is None:
                 return
-            bursts = self.spark.read.parquet(self.store.path(state))
             if latest_seen is not None:
-                horizon = 60 + int(settle_seconds or 0)
+                horizon = 60 + int(settle_seconds)
                 bursts = bursts.where(timeops.plus_seconds("_minute", horizon) <= latest_seen)
             self.store.append_alerts(security.burst_alerts(bursts.drop("_minute"), _now()))
 
@@ -251,36 +278,34 @@ class FleetStreams:
             fresh = (security.brute_force_bursts(rows)
                      .withColumn("_minute", timeops.minute_start("first_attempt")))
             self._replace_groups(state, fresh, touched.distinct(), group)
-            if settle_seconds is not None:
+            if not closed:
                 latest = self._raise_latest_seen("brute_force", versions, "sec_timestamp")
                 if latest is not None:
                     settled_alerts(timeops.ntz(latest))
             keys.unpersist()
 
         self._run("brute_force", source, log.table, handle, **kw)
-        if "processingTime" not in (kw.get("trigger") or {}):
+        if closed:
             settled_alerts(None)
         return self.store.read("alerts").where(F.col("alert_type") == "BRUTE_FORCE")
 
     def _raise_latest_seen(self, name: str, rows: DataFrame, time_col: str) -> str | None:
         """The latest event time a stream has seen, raised by ``rows``; kept in a one-row table."""
-        path = self.store.path(f"_latest_seen/{name}")
         batch_max = rows.agg(F.max(time_col).alias("t")).first()["t"]
-        stored = None
-        if self.store.exists(f"_latest_seen/{name}"):
-            stored = self.spark.read.parquet(path).first()["t"]
+        kept = self.store.read_small(f"_latest_seen/{name}")
+        stored = kept.first()["t"] if kept is not None else None
         candidates = [t for t in (stored, batch_max) if t is not None]
         if not candidates:
             return None
         latest = max(candidates)
         if latest != stored:
-            self.spark.createDataFrame([(latest,)], "t timestamp_ntz").write.mode("overwrite").parquet(path)
+            self.store.overwrite_small(self.spark.createDataFrame([(latest,)], "t timestamp_ntz"), f"_latest_seen/{name}")
         return latest.strftime("%Y-%m-%d %H:%M:%S")
 
     # ---------------------------------------------------------------- rollups
     def run_hourly_rollup(self, source: str, **kw) -> DataFrame:
         """Upsert the hours streamed requests touch, recounted from all accepted requests."""
-        log = VersionLog(self.store, LOG_TABLES["app_logs"])
+        log = VersionLog(self.store, LOG_TABLES["app_logs"], "hourly_rollup")
 
         def handle(batch: DataFrame, epoch: int) -> None:
             keys = _validate_batch(batch, log, epoch)
@@ -296,7 +321,7 @@ class FleetStreams:
 
     def run_endpoint_hits(self, source: str, **kw) -> DataFrame:
         """Keep per-server endpoint hit counts current; touched endpoint groups are recounted."""
-        log = VersionLog(self.store, LOG_TABLES["app_logs"])
+        log = VersionLog(self.store, LOG_TABLES["app_logs"], "endpoint_hits")
         counts_name = "endpoint_hits"
 
         def handle(batch: DataFrame, epoch: int) -> None:
@@ -310,20 +335,16 @@ class FleetStreams:
             keys.unpersist()
 
         self._run("endpoint_hits", source, log.table, handle, **kw)
-        return self.spark.read.parquet(self.store.path(counts_name)).select("server_id", "end_point", "hit_count")
+        counts = self.store.read_small(counts_name)
+        if counts is None:
+            return self.spark.createDataFrame([], "server_id bigint, end_point string, hit_count bigint")
+        return counts.select("server_id", "end_point", "hit_count")
 
     def _replace_groups(self, name: str, fresh: DataFrame, touched: DataFrame, key: list[str]) -> None:
         """Replace the rows of ``touched`` groups of a small keyed table with ``fresh``."""
-        path = self.store.path(name)
-        if self.store.exists(name):
-            kept = self.spark.read.parquet(path).join(touched, key, "left_anti")
-            merged = kept.unionByName(fresh)
-        else:
-            merged = fresh
-        stage = self.store.staging_path(name)
-        merged.write.mode("overwrite").parquet(stage)
-        self.spark.read.parquet(stage).write.mode("overwrite").parquet(path)
-        remove_own_path(self.spark, stage)
+        stored = self.store.read_small(name)
+        merged = fresh if stored is None else stored.join(touched, key, "left_anti").unionByName(fresh)
+        self.store.overwrite_small(merged, name)
 
     # ---------------------------------------------------------------- detectors
     def run_crash_messages(self, source: str, **kw) -> DataFrame:
@@ -337,7 +358,7 @@ class FleetStreams:
         withdrawn.  The live rows are each key's latest entry that is a crash.
         A replayed micro-batch overwrites its own folder only.
         """
-        log = VersionLog(self.store, LOG_TABLES["production_logs"])
+        log = VersionLog(self.store, LOG_TABLES["production_logs"], "crash_messages")
         out = self.store.path("crash_feed")
         key = ["server_id", "prod_log_id"]
         cols = ["server_id", "prod_log_id", "prod_timestamp", "message"]
@@ -379,7 +400,7 @@ class FleetStreams:
         recomputes and overwrites its own folder, so nothing is emitted twice.
         The live pairs are the feed summed per pair.
         """
-        log = VersionLog(self.store, LOG_TABLES["metrics"])
+        log = VersionLog(self.store, LOG_TABLES["metrics"], "resource_spikes")
         out = self.store.path("spike_feed")
         cols = ["server_id", "log_id", "reading_time", "previous_reading_time", "cpu_spike", "mem_jump"]
         session = ["server_id", "log_id"]
@@ -432,39 +453,55 @@ def _streams_for(spark: SparkSession, source_dir: str, purpose: str) -> FleetStr
 
 def stream_ingest_app_logs(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _streams_for(spark, source_dir, "stream_ingest_app_logs")
-    return s.run_ingest(source_dir, "app_logs", file_glob="app_logs.parquet")
+    return s.run_ingest(**stream_source(spark, source_dir, "app_logs"), table_name="app_logs")
+
+
+def stream_ingest_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep the stored resource readings current as files land."""
+    s = _streams_for(spark, source_dir, "stream_ingest_metrics")
+    return s.run_ingest(**stream_source(spark, source_dir, "metrics"), table_name="metrics")
+
+
+def stream_ingest_security_logs(spark: SparkSession, source_dir: str, as_of: str = "2026-04-02 00:00:00") -> DataFrame:
+    """Keep the stored security events current as files land, and raise both kinds of alert from them."""
+    s = _streams_for(spark, source_dir, "stream_ingest_security_logs")
+    stored = s.run_ingest(**stream_source(spark, source_dir, "security_logs"), table_name="security_logs")
+    job = FleetIngest(s.store)
+    job.raise_security_alerts(as_of)
+    job.detect_brute_force(as_of)
+    return stored
 
 
 def stream_last_seen(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _streams_for(spark, source_dir, "stream_last_seen")
-    return s.run_last_seen(source_dir, file_glob="sessions.parquet")
+    return s.run_last_seen(**stream_source(spark, source_dir, "sessions"))
 
 
 def stream_security_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _streams_for(spark, source_dir, "stream_security_alerts")
-    return s.run_security_alerts(source_dir, file_glob="security_logs.parquet")
+    return s.run_security_alerts(**stream_source(spark, source_dir, "security_logs"))
 
 
 def stream_brute_force(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _streams_for(spark, source_dir, "stream_brute_force")
-    return s.run_brute_force(source_dir, file_glob="security_logs.parquet")
+    return s.run_brute_force(**stream_source(spark, source_dir, "security_logs"), closed=True)
 
 
 def stream_hourly_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _streams_for(spark, source_dir, "stream_hourly_rollup")
-    return s.run_hourly_rollup(source_dir, file_glob="app_logs.parquet")
+    return s.run_hourly_rollup(**stream_source(spark, source_dir, "app_logs"))
 
 
 def stream_endpoint_hits(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _streams_for(spark, source_dir, "stream_endpoint_hits")
-    return s.run_endpoint_hits(source_dir, file_glob="app_logs.parquet")
+    return s.run_endpoint_hits(**stream_source(spark, source_dir, "app_logs"))
 
 
 def stream_crash_messages(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _streams_for(spark, source_dir, "stream_crash_messages")
-    return s.run_crash_messages(source_dir, file_glob="production_logs.parquet")
+    return s.run_crash_messages(**stream_source(spark, source_dir, "production_logs"))
 
 
 def stream_resource_spikes(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _streams_for(spark, source_dir, "stream_resource_spikes")
-    return s.run_resource_spikes(source_dir, file_glob="metrics.parquet")
+    return s.run_resource_spikes(**stream_source(spark, source_dir, "metrics"))

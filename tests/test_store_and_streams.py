@@ -116,13 +116,15 @@ def test_stream_burst_split_across_micro_batches_alerts_once(spark, tmp_path):
     _land(src, "a.parquet", burst[:2])
     _land(src, "b.parquet", burst[2:4])
     streams = FleetStreams(store)
-    alerts = streams.run_brute_force(src, max_files_per_trigger=1)
-    got = [(r.alert_id, r.details) for r in alerts.collect()]
-    assert len(got) == 1 and "Detected 4 suspicious attempts" in got[0][1]
+    # the minute is not settled yet, so its count may still grow
+    assert streams.run_brute_force(src, max_files_per_trigger=1).count() == 0
     # restart on the same checkpoint with the fifth hit and a replayed copy of an old file
     _land(src, "c.parquet", burst[4:] + burst[:1])
+    assert streams.run_brute_force(src, max_files_per_trigger=1).count() == 0
+    # a much later event settles it, with the hits of all runs counted
+    _land(src, "d.parquet", [burst[0] | {"sec_log_id": 99, "sec_timestamp": burst[0]["sec_timestamp"] + dt.timedelta(hours=1)}])
     alerts = streams.run_brute_force(src, max_files_per_trigger=1)
-    assert alerts.count() == 1
+    assert ["Detected 5 suspicious attempts" in r.details for r in alerts.collect()] == [True]
     # the stream's view of the events equals batch detection over all rows
     batch = security.brute_force_bursts(table(spark, "security_logs", burst)).collect()
     assert [(b.attempt_count, b.first_attempt) for b in batch] == [(5, ts("2026-03-02 14:30:10"))]
@@ -202,7 +204,7 @@ def test_streams_over_four_micro_batches_equal_batch_results(spark, split_delive
     cols = ["server_id", "end_point", "hit_count"]
     assert _rows(hits, cols) == _rows(traffic.endpoint_hits(d.accepted("app_logs")), cols)
 
-    bursts = streams.run_brute_force(str(landing / "security_logs"), max_files_per_trigger=1)
+    bursts = streams.run_brute_force(str(landing / "security_logs"), closed=True, max_files_per_trigger=1)
     batch = security.burst_alerts(security.brute_force_bursts(d.accepted("security_logs")), "2026-04-02 00:00:00")
     assert _rows(bursts, ["alert_id", "details"]) == _rows(batch, ["alert_id", "details"])
 
@@ -221,3 +223,84 @@ def test_streams_over_four_micro_batches_equal_batch_results(spark, split_delive
     seen = streams.run_last_seen(str(landing / "sessions"), max_files_per_trigger=1)
     want = sessions.refresh_last_seen(d.registry, d.accepted("sessions"))
     assert _rows(seen, ["server_id", "last_seen"]) == _rows(want, ["server_id", "last_seen"])
+
+
+def test_streams_of_a_delivery_of_part_files_equal_batch_jobs(spark, split_delivery, tmp_path):
+    from fleetlens.plans import reports
+    from fleetlens.streaming import jobs
+
+    src, landing = split_delivery
+    parts = tmp_path / "parts"
+    parts.mkdir()
+    for name in ("servers", "event_types"):
+        os.symlink(os.path.join(src, f"{name}.parquet"), parts / f"{name}.parquet")
+    for folder in landing.iterdir():
+        os.symlink(folder, parts / f"{folder.name}.parquet")
+    cols = ["server_id", "prod_timestamp", "message"]
+    assert _rows(jobs.stream_crash_messages(spark, str(parts)), cols) == _rows(reports.crash_messages(spark, src), cols)
+
+
+def test_ingest_stream_stores_what_batch_ingest_stores(spark, split_delivery, tmp_path):
+    from fleetlens.plans import ingest
+
+    src, landing = split_delivery
+    streams = _fresh_streams(spark, src, tmp_path)
+    # another stream over the same table, with other micro-batches, shares the store
+    streams.run_hourly_rollup(str(landing / "security_logs").replace("security_logs", "app_logs"))
+    stored = streams.run_ingest(str(landing / "security_logs"), "security_logs", max_files_per_trigger=1)
+    batch = ingest.ingest_table(spark, src, "security_logs")
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, batch.accepted.collect()))
+    ours = streams.store.read_quarantine("security_logs")
+    assert sorted(map(repr, ours.collect())) == sorted(map(repr, batch.rejected.collect()))
+    assert streams.store.scan_server("security_logs", 1).count() == batch.accepted.where("server_id = 1").count()
+
+
+def test_new_files_under_a_used_path_are_a_new_delivery(spark, tmp_path):
+    from fleetlens.plans import ingest
+
+    store = FleetStore(spark, str(tmp_path / "store"))
+    folder = tmp_path / "delivery"
+    registry(spark).write.parquet(str(folder / "servers.parquet"))
+    spark.createDataFrame([(1, "x")], "event_type_id bigint, event_name string").write.parquet(str(folder / "event_types.parquet"))
+    for start, total in ((0, 6), (6, 12), (6, 12)):
+        if start + 6 == total and store.read("app_logs").count() < total:
+            table(spark, "app_logs", _requests(6, start_id=start)).write.mode("overwrite").parquet(str(folder / "app_logs.parquet"))
+        assert ingest.ingest_table(spark, str(folder), "app_logs", store).accepted.count() == total
+
+
+def test_legacy_tables_merge_into_a_filled_store_once(spark, tmp_path):
+    store = _store(spark, tmp_path)
+    job = FleetIngest(store)
+    job.ingest_log(table(spark, "app_logs", _requests(6)), LOG_TABLES["app_logs"], "d1")
+    for _ in range(2):
+        legacy = {1: table(spark, "app_logs", _requests(4, (1,), start_id=100)).drop("server_id")}
+        assert job.consolidate(legacy).count() == 10
+
+
+def test_last_seen_survives_a_reload_and_an_interrupted_write(spark, tmp_path):
+    store = _store(spark, tmp_path)
+    rows = [dict(server_id=1, log_id=1, startup=T0)]
+    FleetIngest(store).ingest_log(table(spark, "sessions", rows), LOG_TABLES["sessions"], "d1")
+    FleetIngest(store).refresh_last_seen()
+    FleetIngest(store).load_registry(registry(spark), spark.createDataFrame([(1, "x")], "event_type_id bigint, event_name string"))
+    os.makedirs(tmp_path / "store" / "servers" / "v999999999999")  # a write that never completed
+    assert {r.server_id: r.last_seen for r in store.registry().collect()} == {1: T0, 2: None, 3: None}
+
+
+def test_log_rows_need_a_registry(spark, tmp_path):
+    from fleetlens.sources.store import MissingTableError
+
+    with pytest.raises(MissingTableError):
+        FleetIngest(FleetStore(spark, str(tmp_path))).ingest_log(table(spark, "app_logs", _requests(2)), LOG_TABLES["app_logs"], "d1")
+
+
+def test_rejects_keep_the_level_and_repeated_servers_are_rejected(spark, tmp_path):
+    from fleetlens.operators import validate
+
+    event = dict(server_id=1, sec_log_id=1, log_id=1, sec_timestamp=T0, client_ip="192.0.2.1", security_level="Critical", event_type_id=1, end_point="/")
+    split = validate.split_log(table(spark, "security_logs", [event]), LOG_TABLES["security_logs"], registry(spark))
+    assert [(r.security_level, r.reasons) for r in split.rejected.collect()] == [("Critical", ["bad_level"])]
+    new = [dict(server_id=i, ip_address=ip, log_format="JSON", location="x") for i, ip in ((7, "10.1.1.2"), (7, "10.1.1.1"), (8, "10.1.1.2"))]
+    split = validate.split_servers(table(spark, "servers", new))
+    assert _rows(split.accepted, ["server_id", "ip_address"]) == [(7, "10.1.1.1"), (8, "10.1.1.2")]
+    assert _rows(split.rejected, ["server_id", "ip_address"]) == [(7, "10.1.1.2")]
