@@ -101,7 +101,8 @@ def learn_languages(labelled: DataFrame, per_language: int = 400, id_col: str =
                 sums[lang] = sums.get(lang, 0) + gram_counts(text)
         yield pd.DataFrame({"lang": list(sums), "counts": [c.astype(np.int64).tobytes() for c in sums.values()]})
 
-    texts = known.join(chosen, ["id", "lang"], "left_semi").repartition(8)
+    # At most per_language rows of each language, so always small enough to broadcast.
+    texts = known.join(F.broadcast(chosen), ["id", "lang"], "left_semi").repartition(8)
     totals: dict[str, np.ndarray] = {}
     for row in texts.mapInPandas(count, "lang string, counts binary").toLocalIterator():
         totals[row["lang"]] = totals.get(row["lang"], 0) + np.frombuffer(row["counts"], np.int64)
