@@ -44,6 +44,13 @@ def seconds(ts: Column | str) -> Column:
     return F.unix_timestamp(_col(ts))
 
 
+def microseconds(ts: Column | str) -> Column:
+    """Whole microseconds since the origin."""
+    c = _col(ts)
+    fraction = F.extract(F.lit("SECOND"), c) - F.second(c)
+    return seconds(c) * F.lit(1_000_000) + (fraction * 1_000_000).cast("long")
+
+
 def from_seconds(secs: Column) -> Column:
     """``timestamp_ntz`` that lies ``secs`` whole seconds after the origin."""
     return F.timestamp_add("SECOND", secs, epoch())

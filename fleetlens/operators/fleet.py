@@ -74,6 +74,28 @@ def server_last_activity(servers: DataFrame, sessions: DataFrame, metrics: DataF
                     F.col("_b._source").alias("last_source")))
 
 
+def server_lifecycle(servers: DataFrame, retirements: DataFrame, as_of: str, sessions: DataFrame,
+                     metrics: DataFrame, app_logs: DataFrame, security_logs: DataFrame,
+                     production_logs: DataFrame, silent_hours: float = 1) -> DataFrame:
+    """State, retirement, last activity and open sessions of each registered server at ``as_of``.
+
+    A server past its retirement is ``retired``, or ``running_after_retirement``
+    when any table shows it later than that.  All others are ``silent`` after
+    more than ``silent_hours`` without a sign of life, else ``active``.
+    """
+    now = timeops.ntz(as_of)
+    last = server_last_activity(servers, sessions, metrics, app_logs, security_logs, production_logs)
+    still_open = sessions.where(F.col("shutdown").isNull()).groupBy("server_id").agg(F.count(F.lit(1)).alias("open_sessions"))
+    known = (last.join(retirements.select("server_id", "retired_at"), "server_id", "left")
+             .join(still_open, "server_id", "left")
+             .withColumn("hours_silent", timeops.seconds_between("last_activity", now) / timeops.SECONDS_PER_HOUR))
+    state = (F.when((F.col("retired_at") <= now) & (F.col("last_activity") > F.col("retired_at")), "running_after_retirement")
+             .when(F.col("retired_at") <= now, "retired")
+             .when(F.col("hours_silent") <= silent_hours, "active").otherwise("silent"))
+    return known.select("server_id", state.alias("state"), "retired_at", "last_activity", "hours_silent",
+                        F.coalesce("open_sessions", F.lit(0)).alias("open_sessions"))
+
+
 # --------------------------------------------------------------------------- reference SQL
 # DuckDB statements of what the dashboards above return, over the raw tables
 # registered as views under their own names.
@@ -109,3 +131,15 @@ SERVER_LAST_ACTIVITY_SQL = _ALL + """
 SELECT r.server_id, b.ts AS last_activity, b.src AS last_source
 FROM accepted_servers r LEFT JOIN (SELECT * FROM best WHERE rn = 1) b ON r.server_id = b.server_id
 """
+
+SERVER_LIFECYCLE_SQL = SERVER_LAST_ACTIVITY_SQL.replace("SELECT r.server_id, b.ts", ", seen AS (SELECT r.server_id, b.ts") + """)
+, o AS (SELECT server_id, count(*) AS n FROM accepted_sessions WHERE shutdown IS NULL GROUP BY 1)
+, h AS (SELECT s.server_id, x.retired_at, s.last_activity, coalesce(o.n, 0) AS open_sessions,
+               (epoch_us(TIMESTAMP '2026-04-02 00:00:00') - epoch_us(s.last_activity)) / 3.6e9 AS hours_silent
+        FROM seen s LEFT JOIN server_retirements x ON x.server_id = s.server_id LEFT JOIN o ON o.server_id = s.server_id)
+SELECT server_id, CASE WHEN retired_at <= TIMESTAMP '2026-04-02 00:00:00'
+                       THEN CASE WHEN last_activity > retired_at THEN 'running_after_retirement' ELSE 'retired' END
+                       WHEN last_activity IS NULL OR hours_silent > 1 THEN 'silent' ELSE 'active' END AS state,
+       retired_at, last_activity, hours_silent, open_sessions
+FROM h
+"""

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.functions import text, timeops
 from fleetlens.operators.joins import interval_join
+from fleetlens.operators.percentiles import nearest_rank_percentiles
 from fleetlens.operators.validate import with_accepted
 from fleetlens.session import checkpoint_dir
 
@@ -140,6 +141,58 @@ def alert_summary(alerts: DataFrame) -> DataFrame:
                  F.min("_t").alias("first_event"), F.max("_t").alias("last_event")))
 
 
+def alert_latency(alerts: DataFrame) -> DataFrame:
+    """Seconds from the event that an alert's text names to its detection, per alert type.
+
+    A burst counts from its first attempt.  Alerts without a detection time or
+    a readable event time count in ``alerts`` only; an event time may lie just
+    after the detection, which gives a negative delay.
+    """
+    named = (F.when(F.col("alert_type") == "SECURITY_BLOCK", F.substring("details", -19, 19))
+             .when(F.col("alert_type") == "BRUTE_FORCE", F.regexp_extract("details", r"(?s) between (.{19})", 1)))
+    event = F.when(named.rlike(r"^\d{4}-\d\d-\d\d \d\d:\d\d:\d\d$"), named.try_cast("timestamp_ntz"))
+    delays = alerts.select("alert_type", (timeops.microseconds("detected_at") - timeops.microseconds(event)).alias("delay"))
+    totals = delays.groupBy("alert_type").agg(
+        F.count(F.lit(1)).alias("alerts"), F.count("delay").alias("timed_alerts"),
+        F.avg("delay").alias("mean"), F.max("delay").alias("most"))
+    ranks = nearest_rank_percentiles(delays, "alert_type", "delay", (50, 95), width=1_000_000)
+    return totals.join(ranks, "alert_type", "left").select(
+        "alert_type", "alerts", "timed_alerts",
+        *[(F.col(c) / 1e6).alias(name) for c, name in (
+            ("mean", "mean_delay_s"), ("p50", "p50_delay_s"), ("p95", "p95_delay_s"), ("most", "max_delay_s"))])
+
+
+def served_after_alert(app_logs: DataFrame, security_logs: DataFrame, within_seconds: int = 600,
+                       levels=BLOCK_LEVELS) -> DataFrame:
+    """What a server still served to an address soon after an event that raises an alert about it.
+
+    One row per server and address with such an event.  A request follows when
+    it comes from the event's second to ``within_seconds`` later, and counts
+    once however many events it follows.  Each request looks up the latest
+    event before it among those of its own and the previous time bin, so no
+    pairs are made and a busy address is spread over its bins.
+    """
+    who = ["server_id", "client_ip"]
+    own = timeops.time_bin("sec_timestamp", within_seconds)
+    events = security_logs.where(F.col("security_level").isin(*levels)).select(
+        *who, timeops.seconds("sec_timestamp").alias("_at"), F.posexplode(F.array(own, own + 1)).alias("_copy", "_bin"))
+    requests = app_logs.select(
+        *who, timeops.seconds("app_timestamp").alias("_at"), timeops.time_bin("app_timestamp", within_seconds).alias("_bin"),
+        "app_timestamp", "status_code", "end_point")
+    both = events.withColumn("_event", F.col("_at")).unionByName(requests, allowMissingColumns=True)
+    before = (Window.partitionBy(*who, "_bin").orderBy("_at")
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    follows = F.col("_event").isNull() & (F.col("_at") - F.col("_latest") <= within_seconds)
+    kept = both.withColumn("_latest", F.max("_event").over(before)).where(F.col("_event").isNotNull() | follows)
+    served = F.col("status_code") < 400
+    return kept.groupBy(*who).agg(
+        F.count_if(F.col("_copy") == 0).alias("alerts"),
+        F.count_if(F.col("_event").isNull()).alias("requests_after"),
+        F.count_if(served).alias("served_after"),
+        F.count_distinct(F.when(served, text.endpoint_group(F.col("end_point")))).alias("endpoints_served"),
+        F.min(F.when(served, F.col("app_timestamp"))).alias("first_served"))
+
+
 def security_level_daily(security_logs: DataFrame) -> DataFrame:
     """Events, distinct servers and distinct addresses per calendar day and level."""
     return (security_logs.groupBy(timeops.calendar_date("sec_timestamp").alias("event_date"), "security_level")
@@ -245,6 +298,35 @@ FROM accepted_app_logs a JOIN accepted_security_logs s
  AND s.sec_timestamp BETWEEN a.app_timestamp AND a.app_timestamp + INTERVAL 600 SECOND
 """
 
+ALERT_LATENCY_SQL = """
+WITH named AS (
+  SELECT alert_type, detected_at, try_cast(CASE alert_type
+           WHEN 'SECURITY_BLOCK' THEN right(details, 19)
+           WHEN 'BRUTE_FORCE' THEN substr(details, position(' between ' IN details) + 9, 19) END AS TIMESTAMP) AS event_at
+  FROM alert_history)
+, delays AS (SELECT alert_type, epoch_us(detected_at) - epoch_us(event_at) AS us FROM named)
+SELECT alert_type, count(*) AS alerts, count(us) AS timed_alerts, avg(us) / 1e6 AS mean_delay_s,
+       quantile_disc(us, 0.5) / 1e6 AS p50_delay_s, quantile_disc(us, 0.95) / 1e6 AS p95_delay_s,
+       max(us) / 1e6 AS max_delay_s
+FROM delays GROUP BY alert_type
+"""
+
+SERVED_AFTER_ALERT_SQL = with_accepted("app_logs", "security_logs") + """
+, raised AS (SELECT server_id, client_ip, sec_timestamp FROM accepted_security_logs
+             WHERE security_level IN ('Blocked', 'Suspicious'))
+, after AS (SELECT * FROM accepted_app_logs a WHERE EXISTS (
+              SELECT 1 FROM raised r WHERE r.server_id = a.server_id AND r.client_ip = a.client_ip
+                AND a.app_timestamp BETWEEN r.sec_timestamp AND r.sec_timestamp + INTERVAL 600 SECOND))
+, served AS (SELECT server_id, client_ip, count(*) AS n, count(*) FILTER (WHERE status_code < 400) AS ok,
+                    count(DISTINCT lower(end_point)) FILTER (WHERE status_code < 400) AS endpoints,
+                    min(app_timestamp) FILTER (WHERE status_code < 400) AS first_served
+             FROM after GROUP BY 1, 2)
+SELECT r.server_id, r.client_ip, r.alerts, coalesce(n, 0) AS requests_after, coalesce(ok, 0) AS served_after,
+       coalesce(endpoints, 0) AS endpoints_served, first_served
+FROM (SELECT server_id, client_ip, count(*) AS alerts FROM raised GROUP BY 1, 2) r
+LEFT JOIN served s ON s.server_id = r.server_id AND s.client_ip = r.client_ip
+"""
+
 SECURITY_LEVEL_DAILY_SQL = _W + """
 SELECT sec_timestamp::DATE AS event_date, security_level, count(*) AS events,
        count(DISTINCT server_id) AS servers, count(DISTINCT client_ip) AS addresses

@@ -91,6 +91,27 @@ def approx_top_endpoints(app_logs: DataFrame, k: int = 20) -> DataFrame:
             .select("server_id", "end_point", "approx_hits"))
 
 
+def endpoint_performance(app_logs: DataFrame, timings: DataFrame) -> DataFrame:
+    """Response-time percentiles and bytes sent per server and endpoint group with timing records.
+
+    Repeated records of a request count once, differing ones (attempts) each.
+    Records are gathered per request before the join, so requests are read and
+    counted in the same pass.
+    """
+    key = ["server_id", "app_log_id"]
+    records = timings.groupBy(*key).agg(F.collect_set(F.struct("response_ms", "response_bytes")).alias("_records"))
+    timed = (app_logs.select(*key, "end_point").join(records, key, "left")
+             .select("server_id", "end_point", F.posexplode_outer("_records").alias("_attempt", "_record")))
+    ranks = [F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY _record.response_ms)").cast("long").alias(name)
+             for q, name in ((0.5, "p50_ms"), (0.95, "p95_ms"), (0.99, "p99_ms"))]
+    return (timed.groupBy("server_id", text.endpoint_group(F.col("end_point")).alias("_group"))
+            .agg(F.min("end_point").alias("end_point"),
+                 F.count_if(F.coalesce("_attempt", F.lit(0)) == 0).alias("requests"),
+                 F.count("_attempt").alias("_matched"), F.count("_record.response_ms").alias("timings"), *ranks,
+                 F.sum(F.col("_record.response_bytes").cast("decimal(28,0)")).alias("total_bytes"))
+            .where(F.col("_matched") > 0).drop("_group", "_matched"))
+
+
 def requests_by_method(app_logs: DataFrame, server_id: int = 2, method: str = "GET") -> DataFrame:
     """One server's requests of one (normalised) HTTP method, all columns."""
     return app_logs.where((F.col("server_id") == F.lit(server_id)) & (F.col("http_method") == F.lit(method)))
@@ -217,6 +238,18 @@ SELECT server_id, min(end_point) AS end_point, count(*) AS hits,
 FROM accepted_app_logs GROUP BY server_id, lower(end_point)
 """
 
+ENDPOINT_PERFORMANCE_SQL = _W + """
+, t AS (SELECT DISTINCT server_id, app_log_id, response_ms, response_bytes FROM request_timings)
+, g AS (SELECT server_id, lower(end_point) AS k, min(end_point) AS end_point, count(*) AS requests
+        FROM accepted_app_logs GROUP BY 1, 2)
+, m AS (SELECT a.server_id, lower(a.end_point) AS k, count(response_ms) AS timings,
+               quantile_disc(response_ms, 0.5) AS p50_ms, quantile_disc(response_ms, 0.95) AS p95_ms,
+               quantile_disc(response_ms, 0.99) AS p99_ms, sum(response_bytes)::DECIMAL(38, 0) AS total_bytes
+        FROM accepted_app_logs a JOIN t ON t.server_id = a.server_id AND t.app_log_id = a.app_log_id GROUP BY 1, 2)
+SELECT g.server_id, end_point, requests, timings, p50_ms, p95_ms, p99_ms, total_bytes
+FROM g JOIN m ON g.server_id = m.server_id AND g.k = m.k
+"""
+
 REQUESTS_BY_METHOD_SQL = _W + """
 SELECT * FROM accepted_app_logs WHERE server_id = 2 AND http_method = 'GET'
 """

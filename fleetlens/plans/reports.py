@@ -131,6 +131,12 @@ def approx_distinct_clients_hourly(spark: SparkSession, source_dir: str) -> Data
     return traffic.approx_distinct_clients_hourly(Delivery(spark, source_dir).accepted("app_logs"))
 
 
+def endpoint_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Response times and bytes sent per server and endpoint."""
+    d = Delivery(spark, source_dir)
+    return traffic.endpoint_performance(d.accepted("app_logs"), d.raw("request_timings"))
+
+
 def top_client_ips(spark: SparkSession, source_dir: str) -> DataFrame:
     return traffic.top_client_ips(Delivery(spark, source_dir).accepted("app_logs"))
 
@@ -242,6 +248,17 @@ def security_level_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     return security.security_level_daily(Delivery(spark, source_dir).accepted("security_logs"))
 
 
+def served_after_alert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What servers still served to an address within ten minutes of an alert about it."""
+    d = Delivery(spark, source_dir)
+    return security.served_after_alert(d.accepted("app_logs"), d.accepted("security_logs"))
+
+
+def alert_latency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far alerts trail the events they report, over the stored alerts of earlier periods."""
+    return security.alert_latency(read_raw(spark, source_dir, "alert_history"))
+
+
 def ip_activity_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     d = Delivery(spark, source_dir)
     return security.ip_activity_profile(d.accepted("app_logs"), d.accepted("security_logs"))
@@ -275,6 +292,12 @@ def server_last_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return fleet.server_last_activity(d.registry, *[d.accepted(n) for n in LOG_TABLES])
 
 
+def server_lifecycle(spark: SparkSession, source_dir: str, as_of: str = AS_OF) -> DataFrame:
+    """Which registered servers are active, silent, retired, or running after their retirement."""
+    d = Delivery(spark, source_dir)
+    return fleet.server_lifecycle(d.registry, d.raw("server_retirements"), as_of, *[d.accepted(n) for n in LOG_TABLES])
+
+
 def duplicate_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.duplicate_key_report(Delivery(spark, source_dir).raw_logs())
 

@@ -99,6 +99,28 @@ INCIDENT_LABELS = _schema(
     ("occurred_at", TimestampNTZType()),
 )
 
+ALERT_HISTORY = _schema(
+    ("alert_id", LongType()),
+    ("server_id", LongType()),
+    ("alert_type", StringType()),
+    ("client_ip", StringType()),
+    ("detected_at", TimestampNTZType()),
+    ("details", StringType()),
+)
+
+REQUEST_TIMINGS = _schema(
+    ("server_id", LongType()),
+    ("app_log_id", LongType()),
+    ("response_ms", LongType()),
+    ("response_bytes", LongType()),
+)
+
+SERVER_RETIREMENTS = _schema(
+    ("server_id", LongType()),
+    ("retired_at", TimestampNTZType()),
+    ("reason", StringType()),
+)
+
 ALERTS = _schema(
     ("alert_id", StringType()),
     ("server_id", LongType()),
@@ -166,4 +188,7 @@ RAW_SCHEMAS: dict[str, StructType] = {
     "security_logs": SECURITY_LOGS,
     "production_logs": PRODUCTION_LOGS,
     "incident_labels": INCIDENT_LABELS,
+    "alert_history": ALERT_HISTORY,
+    "request_timings": REQUEST_TIMINGS,
+    "server_retirements": SERVER_RETIREMENTS,
 }

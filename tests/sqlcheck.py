@@ -10,7 +10,7 @@ import os
 import duckdb
 
 RAW_TABLES = ("servers", "event_types", "sessions", "metrics", "app_logs", "security_logs",
-              "production_logs", "incident_labels")
+              "production_logs", "incident_labels", "alert_history", "request_timings", "server_retirements")
 
 
 def connect(source_dir: str) -> duckdb.DuckDBPyConnection:
