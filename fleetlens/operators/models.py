@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions import timeops
 from fleetlens.operators.joins import interval_join
+from fleetlens.session import checkpoint_dir
 
 # ----------------------------------------------------------------------------- spikes
 
@@ -94,36 +95,42 @@ def _best_threshold(scored: DataFrame, thresholds: list[float]) -> float:
 
 
 def spike_detector_model(metrics: DataFrame, labels: DataFrame, split_at: str | None = None) -> DataFrame:
-    """Train a logistic spike scorer on labelled readings and compare it with the fixed rule.
+    """Score every reading by a logistic model of recorded spikes.
 
     Readings before ``split_at`` (default: the midpoint of the history) train
-    the model; the later ones are held out.  Positives are re-weighted by the
-    class ratio; the decision threshold is the one with the best F1 on the
-    training part.  Returns precision, recall and F1 on the held-out part for
-    the learned scorer and for the fixed thresholds.
+    the model; the later ones are ``held_out``.  Positives are re-weighted by the
+    class ratio.  ``score`` lies in 0 to 1, and ``is_spike`` tells whether it
+    reaches the threshold with the best F1 on the training part.  ``label``
+    is 1 where a recorded spike names the reading.  The features are written to
+    the checkpoint folder once, as training reads them many times.
     """
-    feats = label_spike_readings(spike_features(metrics), labels)
+    checkpoint_dir(metrics.sparkSession)
+    feats = label_spike_readings(spike_features(metrics), labels).checkpoint()
     if split_at is None:
         bounds = feats.agg(F.min(timeops.seconds("metric_timestamp")).alias("lo"),
                            F.max(timeops.seconds("metric_timestamp")).alias("hi")).first()
         cut = timeops.from_seconds(F.lit((bounds["lo"] + bounds["hi"]) // 2))
     else:
         cut = timeops.ntz(split_at)
-    assembled = VectorAssembler(inputCols=list(SPIKE_FEATURES), outputCol="features").transform(feats)
-    train = assembled.where(F.col("metric_timestamp") < cut)
-    test = assembled.where(F.col("metric_timestamp") >= cut)
+    assembled = (VectorAssembler(inputCols=list(SPIKE_FEATURES), outputCol="features").transform(feats)
+                 .withColumn("held_out", F.col("metric_timestamp") >= cut))
+    train = assembled.where(~F.col("held_out"))
     stats = train.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("pos")).first()
     pos = max(float(stats["pos"] or 0.0), 1.0)
     weight = (float(stats["n"]) - pos) / pos
     train = train.withColumn("w", F.when(F.col("label") == 1.0, F.lit(weight)).otherwise(F.lit(1.0)))
     model = LogisticRegression(featuresCol="features", labelCol="label", weightCol="w",
                                maxIter=100, regParam=0.001, standardization=True).fit(train)
-    scored_train = model.transform(train).withColumn("score", vector_to_array("probability")[1])
-    best = _best_threshold(scored_train, [i / 20 for i in range(1, 20)])
-    scored_test = model.transform(test).withColumn("score", vector_to_array("probability")[1])
-    learned = _prf(scored_test, F.col("score") >= F.lit(best), "learned").withColumn("threshold", F.lit(best))
-    rule = _prf(test, fixed_rule(), "fixed_thresholds").withColumn("threshold", F.lit(None).cast("double"))
-    return learned.unionByName(rule)
+    scored = model.transform(assembled).withColumn("score", vector_to_array("probability")[1])
+    best = _best_threshold(scored.where(~F.col("held_out")), [i / 20 for i in range(1, 20)])
+    return scored.select("server_id", "log_id", "metric_id", "metric_timestamp", "cpu_rise", "mem_rise", "score",
+                         (F.col("score") >= F.lit(best)).alias("is_spike"), "label", "held_out")
+
+
+def compare_with_fixed_rule(scored: DataFrame) -> DataFrame:
+    """Precision, recall and F1 of the learned score and of the fixed thresholds on held-out readings."""
+    test = scored.where("held_out")
+    return _prf(test, F.col("is_spike"), "learned").unionByName(_prf(test, fixed_rule(), "fixed_thresholds"))
 
 
 # ----------------------------------------------------------------------------- traffic

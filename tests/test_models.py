@@ -15,7 +15,11 @@ from fleetlens.plans.delivery import Delivery
 
 
 def test_spike_scorer_beats_fixed_thresholds_on_held_out_readings(spark, data_dir):
-    out = {r.detector: r for r in model_jobs.spike_detector_model(spark, os.path.join(data_dir, "sf0.01")).collect()}
+    folder = os.path.join(data_dir, "sf0.01")
+    scored = model_jobs.spike_detector_model(spark, folder)
+    assert scored.count() == Delivery(spark, folder).accepted("metrics").count()
+    assert scored.where(~F.col("score").between(0, 1)).count() == 0
+    out = {r.detector: r for r in models.compare_with_fixed_rule(scored).collect()}
     assert set(out) == {"learned", "fixed_thresholds"}
     assert out["learned"].tp + out["learned"].fn == out["fixed_thresholds"].tp + out["fixed_thresholds"].fn > 0
     assert out["learned"].f1 > out["fixed_thresholds"].f1
@@ -43,6 +47,12 @@ def test_forecast_beats_same_hour_yesterday_on_a_held_out_day(spark, data_dir):
     assert err.model < err.naive
 
 
+def test_forecast_is_for_the_day_of_the_run(spark, data_dir):
+    found = model_jobs.traffic_forecast(spark, os.path.join(data_dir, "sf0.001"))
+    days = found.select(timeops.calendar_date("forecast_hour").alias("day")).distinct().collect()
+    assert [r.day for r in days] == [dt.date(2026, 4, 2)]
+
+
 def test_forecast_of_steady_traffic_is_that_traffic(spark):
     start = dt.datetime(2026, 3, 1)
     rows = [dict(server_id=1, app_log_id=i, log_id=1, client_ip="192.0.2.1", http_method="GET",
