@@ -10,6 +10,8 @@ from fleetlens.operators.validate import with_accepted
 
 # Status codes from this value up are errors.
 ERROR_FROM = 400
+# Endpoints per server that the frequent-items sketch follows.
+TRACKED_ENDPOINTS = 10_000
 
 
 def time_period(hour: Column) -> Column:
@@ -80,15 +82,15 @@ def endpoint_error_rates(app_logs: DataFrame) -> DataFrame:
 def approx_top_endpoints(app_logs: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` most-hit endpoint groups per server, reported in lower case.
 
-    Counting per (server, endpoint) is cheap after partial aggregation, so the
-    counts are exact; the top-``k`` cut uses a window group limit, which Spark
-    applies per task before the shuffle.
+    A frequent-items sketch follows at most ``TRACKED_ENDPOINTS`` endpoints per
+    server, so memory stays bounded however many differ; counts are off by far
+    less than 1 % of the server's requests.
     """
-    counts = (app_logs.groupBy("server_id", text.endpoint_group(F.col("end_point")).alias("end_point"))
-              .agg(F.count(F.lit(1)).alias("approx_hits")))
-    w = Window.partitionBy("server_id").orderBy(F.col("approx_hits").desc(), "end_point")
-    return (counts.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= k)
-            .select("server_id", "end_point", "approx_hits"))
+    top = F.expr(f"approx_top_k(_group, {int(k)}, {TRACKED_ENDPOINTS})")
+    return (app_logs.select("server_id", text.endpoint_group(F.col("end_point")).alias("_group"))
+            .groupBy("server_id").agg(top.alias("_top"))
+            .select("server_id", F.explode("_top").alias("_hit"))
+            .select("server_id", F.col("_hit.item").alias("end_point"), F.col("_hit.count").alias("approx_hits")))
 
 
 def endpoint_performance(app_logs: DataFrame, timings: DataFrame) -> DataFrame:
@@ -157,14 +159,14 @@ def distinct_clients_hourly(app_logs: DataFrame) -> DataFrame:
             .agg(F.count_distinct("client_ip").alias("clients"), F.count(F.lit(1)).alias("requests")))
 
 
-def approx_distinct_clients_hourly(app_logs: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct client addresses per server and hour from a HyperLogLog++ sketch.
+def approx_distinct_clients_hourly(app_logs: DataFrame, lg_registers: int = 13) -> DataFrame:
+    """Distinct client addresses per server and hour from a HyperLogLog sketch.
 
-    Memory per group is fixed by ``rsd`` whatever the traffic, which is what a
-    dashboard over years of fleet history needs; requests stay exact.
+    A sketch lists its few addresses while they are few and never outgrows
+    2 ** ``lg_registers`` registers, about 1 % standard error; requests stay exact.
     """
     return (app_logs.groupBy("server_id", timeops.hour_start("app_timestamp").alias("hour_bucket"))
-            .agg(F.approx_count_distinct("client_ip", rsd).alias("approx_clients"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("client_ip", lg_registers)).alias("approx_clients"),
                  F.count(F.lit(1)).alias("requests")))
 
 

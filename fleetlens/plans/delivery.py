@@ -1,4 +1,4 @@
-"""A delivery folder seen as accepted tables, validated on the fly."""
+"""Where reports find accepted tables: a raw delivery, validated on the fly, or a filled store."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.operators import validate
 from fleetlens.schemas import LOG_TABLES
+from fleetlens.sources.store import FleetStore
 from fleetlens.sources.tables import read_raw
 
 
@@ -42,3 +43,26 @@ class Delivery:
 
     def raw_logs(self) -> dict[str, DataFrame]:
         return {name: self.raw(name) for name in LOG_TABLES}
+
+
+class StoredTables:
+    """The tables of a fleet store, which were checked on their way in and are scanned as they are."""
+
+    def __init__(self, store: FleetStore):
+        self.store = store
+
+    @property
+    def registry(self) -> DataFrame:
+        return self.store.registry()
+
+    @property
+    def event_types(self) -> DataFrame:
+        return self.store.read("event_types")
+
+    def accepted(self, name: str) -> DataFrame:
+        return self.store.read(name)
+
+
+def accepted_tables(spark: SparkSession, source: str | FleetStore) -> Delivery | StoredTables:
+    """Accepted tables of a delivery folder, given by its path, or of a store."""
+    return StoredTables(source) if isinstance(source, FleetStore) else Delivery(spark, source)
