@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from conftest import prose
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -140,6 +142,20 @@ def test_repeated_passages_go_and_unique_text_stays(make_docs):
     assert len(found[4].text.split("\n")) < 12
 
 
+def test_short_shared_runs_of_lines_go_whole(make_docs):
+    rng = random.Random(9)
+    rows, expected = [], {}
+    for n in range(40):  # runs of 50 words or more, whose last line can be short, between lines of their own
+        run = [prose(rng, 20) for _ in range(2 + n % 4)] + ["", prose(rng, 10 + n % 9)]
+        for i in (2 * n, 2 * n + 1):
+            own = [prose(rng, 8), prose(rng, 12)]
+            rows.append((i, "\n".join([own[0], *run, own[1]]), "en", "a"))
+            expected[i] = (rows[-1][1], 0) if i % 2 == 0 else ("\n".join(own), 1)
+    rows.append((1, "another text of document 1", "en", "a"))
+    found = [(r.doc_id, r.text, r.n_removed) for r in drop_repeated_passages(make_docs(rows)).collect()]
+    assert sorted(found) == sorted([(i, *e) for i, e in expected.items()] + [(1, rows[-1][1], 0)])
+
+
 def test_languages_are_told_apart(make_docs):
     rng = __import__("random").Random(2)
     from conftest import prose
