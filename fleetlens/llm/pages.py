@@ -21,13 +21,21 @@ FURNITURE = frozenset("nav footer aside form script style noscript template titl
                       "iframe svg canvas object dialog menu".split())
 #: The article itself; what holds it is never dropped for its name.
 MAIN = frozenset(("article", "main"))
-#: Words in class, id or role that name menus, adverts, notices, comments and the like.
+#: Names in class, id or role that tell menus, adverts, notices, comments and the like.
 ROLES = frozenset("ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion menu nav navbar "
                   "navigation breadcrumb breadcrumbs footer contentinfo sidebar complementary widget cookie cookies "
                   "consent gdpr notice alert popup modal overlay newsletter subscribe subscription signup login comment "
                   "comments disqus replies related recommended share sharing social search toolbar pagination pager".split())
 #: These name page furniture only outside the article, whose own header holds its headline.
 HEADERS = frozenset("header masthead banner topbar".split())
+#: Of the above, what can hold more text than the article it belongs to.
+LONG_ROLES = frozenset("comment comments disqus replies related recommended".split())
+#: Words that can stand beside a role in one name, as in 'left-sidebar'; any other, as in 'no-sidebar', changes its meaning.
+LAYOUT = frozenset("area article articles banner bar block body bottom box button buttons col column container content desktop "
+                   "div entry footer form global google gpt group icons inline inner item items left level link links list main "
+                   "mobile outer page panel post posts primary right row secondary section site slot stories sub thread top "
+                   "unit user widgets wrap wrapper x".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Starting one of these ends an open element of the second set.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
           "th": {"td", "th"}, "option": {"option"}}
@@ -36,16 +44,30 @@ MAX_DEPTH = 200
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
+def roles_in(names: str) -> frozenset[str]:
+    """The roles that the names of an attribute state as a whole: 'sidebar' and 'left-sidebar', but not 'no-sidebar'."""
+    found: set[str] = set()
+    for name in names.split():
+        words = {w.lower() for w in WORDS.findall(name)}
+        if words <= ROLES | HEADERS | LAYOUT:
+            found |= words & (ROLES | HEADERS)
+    return frozenset(found)
+
+
 class Node:
-    """An element: its label, its child elements and the blocks of text that it holds itself."""
+    """An element: its label, its child elements and the blocks of text that it holds itself.
+
+    ``measure`` tells whether it is or holds the article or the page's headline, and how much text it holds.
+    """
 
-    __slots__ = ("tag", "names", "kids", "blocks", "has_main")
+    __slots__ = ("tag", "names", "roles", "kids", "blocks", "has_main", "has_title", "size")
 
-    def __init__(self, tag: str, names: frozenset[str] = frozenset()):
-        self.tag, self.names = tag, names
+    def __init__(self, tag: str, names: frozenset[str] = frozenset(), roles: frozenset[str] = frozenset()):
+        self.tag, self.names, self.roles = tag, names, roles
         self.kids: list[Node] = []
         self.blocks: list[tuple[int, str]] = []
-        self.has_main = tag in MAIN
+        self.has_main = self.has_title = False
+        self.size = 0
 
 
 class TreeBuilder(HTMLParser):
@@ -70,7 +92,10 @@ class TreeBuilder(HTMLParser):
         if tag in ("html", "body"):
             return
         named = frozenset(w.lower() for k, v in attrs if k in ("class", "id", "role") and v for w in WORDS.findall(v))
-        if tag in INLINE and not named & ROLES and self.open[-1].tag not in INLINE:
+        # A heading's id is a link target made of its words.
+        roles = frozenset().union(*(roles_in(v) for k, v in attrs if v and (
+            k in ("class", "role") or k == "id" and tag not in HEADINGS)))
+        if tag in INLINE and not roles & ROLES and self.open[-1].tag not in INLINE:
             return
         self.end_block()
         if tag in VOID:
@@ -78,12 +103,9 @@ class TreeBuilder(HTMLParser):
         ends = CLOSES.get(tag, {"p"} if tag not in INLINE else ())
         if self.open[-1].tag in ends or len(self.open) > MAX_DEPTH:
             self.open.pop()
-        node = Node(tag, named)
+        node = Node(tag, named, roles)
         self.open[-1].kids.append(node)
         self.open.append(node)
-        if tag in MAIN:
-            for above in self.open:
-                above.has_main = True
 
     def handle_endtag(self, tag):
         at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i].tag == tag), 0)
@@ -97,22 +119,51 @@ class TreeBuilder(HTMLParser):
         self.run.append(data)
 
 
+def measure(node: Node, named: bool) -> int:
+    """Fill in what ``node`` holds apart from furniture, and return how much of its text stands in articles.
+
+    Comments and teasers can be articles too, so an article with such a name counts only if ``named``.
+    """
+    node.has_main = node.tag == "main" or node.tag in MAIN and (named or not node.roles & ROLES)
+    node.has_title, node.size = node.tag == "h1", sum(len(text) for _, text in node.blocks)
+    whole, in_main = node.has_main, 0
+    for kid in node.kids:
+        if kid.tag not in FURNITURE:
+            in_main += measure(kid, named)
+            node.has_main |= kid.has_main
+            node.has_title |= kid.has_title
+            node.size += kid.size
+    return node.size if whole else in_main
+
+
 def content_tree(html: str) -> Node:
-    """The page's tree without furniture, with runs of like siblings merged into one repeated slot."""
+    """The page's tree without furniture, with runs of like siblings merged into one repeated slot.
+
+    An element goes for its name only if it neither is nor holds the article
+    and does not hold most of the text; comments and links to other
+    articles may hold most of it, unless the headline or all text is theirs.
+    """
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
     builder.end_block()
 
+    total = measure(builder.root, False)
+    if not builder.root.has_main:
+        total = measure(builder.root, True)
+    if not builder.root.has_main:
+        total = builder.root.size
+
     def keep(node: Node, inside: bool) -> bool:
         if node.tag in FURNITURE or (node.tag == "header" and not inside and not node.has_main):
             return False
-        if node.names & ROLES and not (node.has_main and node.tag not in MAIN):
-            return False
-        return inside or node.has_main or not node.names & HEADERS
+        roles = node.roles - HEADERS if inside else node.roles
+        if not roles or node.has_main:
+            return True
+        return 2 * node.size > total and (not roles & LONG_ROLES or node.has_title or node.size >= total)
 
     def prune(node: Node, inside: bool) -> None:
-        inside = inside or node.tag in MAIN
+        inside = inside or node.tag in MAIN and node.has_main
         kids: list[Node] = []
         for kid in node.kids:
             if not keep(kid, inside):

@@ -56,3 +56,18 @@ def test_copies_of_an_article_stay_content(spark):
     got = {r.page_id: r.text for r in extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert {got[i] for i in range(60)} == {"Head One story."}
     assert (got[60], got[61], got[62]) == ("", "", "a b c d")
+
+
+def test_names_that_only_mention_a_role_lose_no_text():
+    story = "<h1>Head</h1><p>A story of several words.</p>"
+    whole = "Head A story of several words."
+    for html, text in [
+            (f"<main class='site-main no-sidebar'>{story}</main>", whole),
+            (f"<article class='post comments-open'>{story}</article><div class='widget'>Other</div>", whole),
+            (f"<article class='widget'>{story}</article>", whole),
+            (f"<div class='content has-sidebar'>{story}</div><div class='left-sidebar'>Other</div>", whole),
+            (f"<div class='widget'>{story}</div><div class='sidebar'>Other</div>", whole),
+            (f"<article>{story}<section id='related-work'><h2 id='search'>Before</h2><p>Others.</p></section></article>", f"{whole} Before Others."),
+            (f"<main>{story}<div id='comments'><article class='comment'>{'I like it. ' * 9}</article></div></main>", whole),
+            (f"<article>{story}<div class='related-posts'>{'Another story. ' * 9}</div></article>", whole)]:
+        assert extract_texts([html]) == [text], html
