@@ -7,6 +7,8 @@ result to the shared folder before the next one reads it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +21,21 @@ from fleetlens.llm.packing import pack_documents
 from fleetlens.llm.staging import Staging
 
 
-def without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The documents whose id has no decision with ``kept`` false.
+def one_of_each(spark: SparkSession, docs: DataFrame, group: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Of each group of rows, the one with the smallest id; a null id comes last.
 
-    What goes grows with the corpus, so this is planned as a shuffle at every size.
+    ``group`` gets ``row`` and ``text`` and returns ``row`` and ``found``, the
+    group's name.  ``row`` is unique and stored, because ids can be null, delivered
+    twice or shared by different texts.
     """
-    gone = decisions.where(~F.col("kept")).select("doc_id").hint("shuffle_merge")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    staged = Staging(spark, "one-of-each")
+    rows = staged.table(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")
+    groups = group(rows.select("row", F.col("doc.text").alias("text")))
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    first = (groups.join(rows.select("row", F.col("doc.doc_id").alias("doc_id")), "row")
+             .groupBy("found").agg(F.min(order).alias("first")).select("first.row"))
+    # What stays grows with the corpus, so this is planned as a shuffle at every size.
+    return rows.join(first.hint("shuffle_merge"), "row", "left_semi").select("doc.*")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,12 +45,12 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of those with equal texts."""
-    return without(docs, exact_copies(docs))
+    return one_of_each(spark, docs, lambda rows: exact_copies(rows, "row").select("row", F.col("keep_id").alias("found")))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    return without(docs, near_documents(docs))
+    return one_of_each(spark, docs, lambda rows: near_documents(rows, id_col="row").select("row", F.col("component_id").alias("found")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
