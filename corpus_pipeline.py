@@ -39,7 +39,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, group: Callable[[DataFrame
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised: null, empty or without letters."""
+    """Drop documents that are no text in a language: null, empty, without letters, or letters in no likely order."""
     return known_languages(docs, learn_languages(docs))
 
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +18,13 @@ GRAM = 3
 BUCKETS = 1 << 15
 LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
+#: A text is no language if its n-grams fit worse than evenly spread ones by so many nats each.  Prose, also in
+#: languages near the learned ones, stays above; random letters and encoded data mostly lie below.
+WORSE_THAN_CHANCE = 3.0
+#: Fewer n-grams than this tell nothing about the fit.
+ENOUGH_GRAMS = 50
+#: Letters rarer than one in so many are no part of a language's alphabet.
+RARE = 10_000
 
 
 def gram_counts(text: str) -> np.ndarray:
@@ -30,10 +39,11 @@ def gram_counts(text: str) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The probability of each n-gram bucket in each language."""
+    """The probability of each n-gram bucket in each language, and the letters that the languages use."""
 
     languages: list[str]
     grams: np.ndarray
+    letters: frozenset[str] = frozenset()
 
     def proportions(self, text: str, steps: int = 12) -> np.ndarray:
         """Each language's share of the text, 0 outside the set that its penalised likelihood selects.
@@ -78,6 +88,27 @@ class LanguageModel:
         return self.languages[top], float(min(1.0, found[top])), {
             self.languages[i]: float(found[i]) for i in np.flatnonzero(found)}
 
+    def recognises(self, text: str | None) -> bool:
+        """Whether the text can be prose: it has letters, and no learned language or mixture is far too unlikely.
+
+        Without learned languages, or where most letters are foreign to them, the letters alone decide.
+        """
+        if not text or not LETTER.search(text):
+            return False
+        counts = gram_counts(text)
+        seen = np.flatnonzero(counts)
+        weights, likely = counts[seen], self.grams[seen]
+        total = weights.sum()
+        if not self.languages or total < ENOUGH_GRAMS:
+            return True
+        least = -total * (np.log(BUCKETS) + WORSE_THAN_CHANCE)
+        if (weights @ np.log(likely)).max() >= least:  # a mixture fits no worse than its best language
+            return True
+        letters = LETTER.findall(text.lower())
+        if 2 * sum(c in self.letters for c in letters) < len(letters):
+            return True
+        return bool(weights @ np.log(likely @ self.proportions(text)) >= least)
+
 
 def learn_languages(labelled: DataFrame, per_language: int = 400, id_col: str = "doc_id", text_col: str = "text",
                     lang_col: str = "lang") -> LanguageModel:
@@ -96,19 +127,25 @@ def learn_languages(labelled: DataFrame, per_language: int = 400, id_col: str =
 
     def count(frames):
         sums: dict[str, np.ndarray] = {}
+        letters: dict[str, Counter] = {}
         for frame in frames:
             for text, lang in zip(frame["text"], frame["lang"]):
                 sums[lang] = sums.get(lang, 0) + gram_counts(text)
-        yield pd.DataFrame({"lang": list(sums), "counts": [c.astype(np.int64).tobytes() for c in sums.values()]})
+                letters.setdefault(lang, Counter()).update(text.lower())
+        yield pd.DataFrame({"lang": list(sums), "counts": [c.astype(np.int64).tobytes() for c in sums.values()],
+                            "letters": [json.dumps(letters[k]) for k in sums]})
 
     # At most per_language rows of each language, so always small enough to broadcast.
     texts = known.join(F.broadcast(chosen), ["id", "lang"], "left_semi").repartition(8)
     totals: dict[str, np.ndarray] = {}
-    for row in texts.mapInPandas(count, "lang string, counts binary").toLocalIterator():
+    used: dict[str, Counter] = {}
+    for row in texts.mapInPandas(count, "lang string, counts binary, letters string").toLocalIterator():
         totals[row["lang"]] = totals.get(row["lang"], 0) + np.frombuffer(row["counts"], np.int64)
+        used.setdefault(row["lang"], Counter()).update(json.loads(row["letters"]))
     languages = sorted(totals)
     grams = np.array([totals[k] + 0.1 for k in languages]).reshape(len(languages), BUCKETS)
-    return LanguageModel(languages, np.ascontiguousarray((grams / grams.sum(1, keepdims=True)).T))
+    alphabet = frozenset(c for found in used.values() for c, n in found.items() if n * RARE >= found.total())
+    return LanguageModel(languages, np.ascontiguousarray((grams / grams.sum(1, keepdims=True)).T), alphabet)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -134,10 +171,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
 
 
 def known_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """The rows, with all their columns, in whose texts ``model`` recognises a language."""
+    """The rows, with all their columns, whose texts ``model`` takes for prose (see ``LanguageModel.recognises``)."""
     def keep(batches):
         for batch in batches:
-            found = [model.predict(t.as_py())[0] != UNKNOWN for t in batch.column(batch.schema.get_field_index(text_col))]
+            found = [model.recognises(t.as_py()) for t in batch.column(batch.schema.get_field_index(text_col))]
             yield batch.filter(pa.array(found, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

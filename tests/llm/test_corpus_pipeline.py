@@ -19,3 +19,17 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark, make_docs, stage):
     kept = stage(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted([(1, twice), (0, unnamed), (2, shared), (3, own)])
+
+
+def test_language_stage_drops_only_what_is_no_language(spark, make_docs):
+    rng = random.Random(6)
+    words = ["the", "river", "was", "high", "and", "nobody", "crossed", "before", "morning", "came"]
+    texts = {i: " ".join(rng.choices(words, k=2000)) for i in range(30)}
+    odd = {30: "", 31: "12 !", 32: "short", 33: "すべての人間は生まれながらにして自由である" * 4}
+    noise = {34: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=400))}  # made up, like encoded data
+
+    def kept(lang):
+        docs = make_docs([(i, t, lang, "a") for i, t in texts.items()] + [(i, t, None, "a") for i, t in (odd | noise).items()])
+        return {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert kept(None) == {*texts, 32, 33, 34}
+    assert kept("en") == {*texts, 32, 33}
