@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from invented_text import prose
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, shard int, rank long"
 
@@ -18,11 +19,6 @@ def make_docs(spark):
     return make
 
 
-def prose(rng: random.Random, words: int, alphabet: str = "abcdefghij") -> str:
-    """Invented words."""
-    return " ".join("".join(rng.choices(alphabet, k=rng.randint(3, 7))) for _ in range(words))
-
-
 @pytest.fixture(scope="session")
 def corpus(make_docs):
     """Texts, copies, near copies, empties and a very long text, invented for the tests."""

@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from conftest import prose
+from invented_text import prose
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -158,7 +158,6 @@ def test_short_shared_runs_of_lines_go_whole(make_docs):
 
 def test_languages_are_told_apart(make_docs):
     rng = __import__("random").Random(2)
-    from conftest import prose
     kinds = {"aa": "abcdefgh", "bb": "mnopqrst"}
     rows = [(i, prose(rng, 40, kinds[k]), k, "s") for i, k in enumerate(["aa", "bb"] * 40)]
     model = learn_languages(make_docs(rows))

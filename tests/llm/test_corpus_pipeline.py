@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
-from conftest import prose
+from invented_text import prose
 
 import corpus_pipeline
 
