@@ -1,4 +1,4 @@
-"""Shared fixtures: one local Spark session and helpers to build small typed tables.
+"""Shared fixtures: one local Spark session and the folder of test tables.
 
 The session runs in a daylight-saving time zone on purpose: every report must
 give the same wall-clock results whatever ``spark.sql.session.timeZone`` is.
@@ -6,15 +6,12 @@ give the same wall-clock results whatever ``spark.sql.session.timeZone`` is.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import tempfile
 
 import pytest
 from pyspark.sql import SparkSession
 
-from fleetlens import schemas
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -35,22 +32,3 @@ def spark():
 def data_dir():
     """Folder holding sf0.001, sf0.01 and sf0.1 (required, no default)."""
     return os.environ["TEST_DATA_DIR"]
-
-
-def ts(text: str) -> dt.datetime:
-    """A wall-clock time from ``YYYY-MM-DD HH:MM:SS[.ffffff]``."""
-    fmt = "%Y-%m-%d %H:%M:%S.%f" if "." in text else "%Y-%m-%d %H:%M:%S"
-    return dt.datetime.strptime(text, fmt)
-
-
-def table(spark, name: str, rows: list[dict]):
-    """A DataFrame of ``name``'s declared schema; missing columns are null."""
-    schema = schemas.RAW_SCHEMAS.get(name) or {"alerts": schemas.ALERTS, "hourly_rollup": schemas.HOURLY_ROLLUP}[name]
-    cols = [f.name for f in schema.fields]
-    return spark.createDataFrame([tuple(r.get(c) for c in cols) for r in rows], schema)
-
-
-def registry(spark, ids=(1, 2, 3)):
-    return table(spark, "servers", [
-        {"server_id": i, "ip_address": f"10.0.0.{i}", "log_format": "JSON", "location": f"rack {i}"}
-        for i in ids])

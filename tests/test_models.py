@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import table
+from fleet_rows import table
 from fleetlens.functions import timeops
 from fleetlens.operators import models
 from fleetlens.plans import models as model_jobs

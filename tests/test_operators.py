@@ -12,7 +12,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from conftest import registry, table, ts
+from fleet_rows import registry, table, ts
 from fleetlens.operators import health, security, traffic, validate
 from fleetlens.schemas import LOG_TABLES
 

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import registry, table, ts
+from fleet_rows import registry, table, ts
 from fleetlens.operators import security
 from fleetlens.plans.ingest import FleetIngest, RejectedRowsError
 from fleetlens.schemas import LOG_TABLES

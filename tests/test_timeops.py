@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from conftest import ts
+from fleet_rows import ts
 from fleetlens.functions import text, timeops
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from conftest import table, ts
+from fleet_rows import table, ts
 from fleetlens.operators import errors, health, security, sessions
 from fleetlens.operators.percentiles import nearest_rank_percentiles
 
