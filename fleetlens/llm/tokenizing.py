@@ -1,122 +1,124 @@
-"""Token ids of long corpora: each distinct piece of text is encoded once per worker."""
+"""Token ids of long corpora, with constant memory however long the texts are."""
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import struct
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
+
+#: How byte-level BPE parts a text before it merges: contractions, words, numbers, marks and white space.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: The same for texts in which white-space characters stand alone; it needs no look ahead.
+PLAIN_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"""
+SPACES = re.compile(r"\s\s")
+#: What word-level BPE parts from the words around it: contractions, digits and runs of marks.
+APART = re.compile(r"'(?:[stmd]|re|ve|ll)|[\d¹²³¼½¾]|(?:[^\w\s]|_)+")
+#: Characters that all Unicode versions class and lower-case alike and that are already composed: Latin letters,
+#: usual marks, kana, common Han characters, Hangul syllables and pictographs.
+COMMON = re.compile("[\0-\n\r\x0e-\x1b\x20-\x84\x86-\x9f\xa1-\u012f\u0131-\u024f\u2010-\u2027\u20ac\u2122\u3001-\u3006\u3008-\u3020"
+                    "\u3041-\u3096\u30a0-\u30ff\u4e00-\u9fa5\uac00-\ud7a3\U0001f300-\U0001f64f]*")
+#: A text may be cut before a space or newline that follows a visible character, or between a letter and a mark.
+SPACE_CUT = re.compile(r"(?<=\S)(?=[ \n])")
+MARK_CUT = re.compile(r"""(?<=[^\W\d_])(?=[!"#$%&()*+,\-./:;<=>?@\[\\\]^`{|}~、。，！？：；])""")
+#: Longer texts are cut into stretches of about so many characters.
+STRETCH = 100_000
+SLICE_BYTES = 1 << 20
+
+
+def byte_symbols() -> dict[str, int]:
+    """The characters that stand for bytes in byte-level vocabularies: visible Latin-1 ones as they are, others from U+0100 on."""
+    shown = [b for b in range(256) if chr(b).isprintable() and chr(b) != " "]
+    hidden = [b for b in range(256) if b not in shown]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+def cut_text(text: str, cut: re.Pattern[str], size: int = STRETCH) -> Iterator[str]:
+    """The text in stretches of about ``size`` characters, cut where ``cut`` allows it."""
+    start = 0
+    while len(text) - start > size and (place := cut.search(text, start + size)):
+        yield text[start:place.start()]
+        start = place.start()
+    yield text[start:]
 
-#: A text may be cut before a space or newline that follows a visible character.
-SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n])")
-ASCII_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
-MAX_PIECES = 1_000_000
-SLICE_BYTES = 4 << 20
 
+class TextEncoder:
+    """Encodes whole texts with the ids that the library ``tokenizers`` gives for the vocabulary file.
 
-class PieceEncoder:
-    """Encodes whole texts piece by piece, with the ids that the library gives for the whole.
+    The ids of a BPE vocabulary follow the order of its merges, so they serve as
+    ranks for a faster encoder.  It takes all texts of common characters; the
+    library takes the others, and those that hold special strings, unless
+    ``plain`` makes these ordinary text.  Neither merges across white space that
+    follows a visible character, nor between a letter and the mark after it, so
+    long texts are encoded stretch by stretch.
 
-    Byte-level and word-level BPE never merge across the boundary before white
-    space that follows a visible character, nor between a letter and the ASCII
-    marks after it.  So texts are cut there, however long they are, and every
-    distinct piece is encoded once and kept.  The store of pieces is emptied
-    when it holds ``MAX_PIECES``, which bounds its memory.  Special strings in
-    a text are encoded as the library does by default.
+    A vocabulary with word ends lower-cases texts and drops white space.  It is
+    spelled with a space behind each word, which no other token holds.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        for t in self.tokenizer.get_added_tokens_decoder().values():
-            if t.lstrip or t.rstrip or re.search(r"\s", t.content):
-                raise ValueError(f"{path}: the added token {t.content!r} takes white space, so texts can't be cut there")
-        self.pieces: dict[str, bytes | None] = {}
+        self.library = Tokenizer.from_file(path)
+        self.library.encode_special_tokens = plain
+        with open(path, encoding="utf-8") as file:
+            found = json.load(file)
+        added = found["added_tokens"]
+        self.special = [] if plain else [t["content"] for t in added]
+        if any(t["lstrip"] or t["rstrip"] or re.search(r"\s", t["content"]) for t in added):
+            raise ValueError(f"{path}: an added token takes white space, so texts can't be cut there")
+        model, symbols = found["model"], byte_symbols()
+        merged = [model["vocab"]["".join(m) if isinstance(m, list) else m.replace(" ", "")] for m in model["merges"]]
+        if merged != list(range(merged[0], merged[0] + len(merged))):
+            raise ValueError(f"{path}: ids do not follow the order of merges")
+        end = model.get("end_of_word_suffix") or ""
+        names = {t["content"] for t in added}
+        self.tokens = {i: bytes(symbols[c] for c in t.removesuffix(end)) + b" " * t.endswith(end) * bool(end)
+                       for t, i in model["vocab"].items() if t not in names}
+        ranks = {token: i for i, token in sorted(self.tokens.items(), reverse=True)}
+        self.words = bool(end)
+        kinds = [r"[^ ]+ "] if end else [PLAIN_SPLIT, SPLIT]
+        self.quick = [tiktoken.Encoding("ranks", pat_str=k, mergeable_ranks=ranks, special_tokens={}).encode_ordinary for k in kinds]
 
     def ids(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
-        return self.batch([text])[0]
-
-    def batch(self, texts: list[str]) -> list[bytes]:
-        # After this, a piece stands for itself if it begins with a newline, else for itself after a space.
-        parts = [text.replace("\n", " \n").split(" ") for text in texts]
-        first = ["" if p[0][:1] == "\n" or not p[0] else p[0] for p in parts]
-        self._learn(set().union(*(p[1:] for p in parts)))
-        known = self.pieces.__getitem__
-        out = []
-        for text, head, part in zip(texts, first, parts):
+        if any(s in text for s in self.special):
+            return b"".join(self._library(part) for part in cut_text(text, SPACE_CUT))
+        return b"".join(self._stretch(part) for half in cut_text(text, SPACE_CUT)
+                        for part in cut_text(half, MARK_CUT, 2 * STRETCH))
+
+    def _stretch(self, text: str) -> bytes:
+        if not COMMON.fullmatch(text):
+            return self._library(text)
+        if self.words:
+            apart = APART.sub(r" \g<0> ", text.lower())
+            found = self.quick[0](apart.replace("\n", " ").replace("\t", " ").replace("\r", " ") + " ")
+        else:
             try:
-                if text and not head:
-                    raise TypeError
-                out.append(self._whole(head) + b"".join(map(known, part[1:])))
-            except TypeError:  # white space in a row, or at an end
-                out.append(b"".join(self._encode([p for p in SAFE_CUT.split(text) if p])))
-        return out
-
-    def _learn(self, wanted: set[str]) -> None:
-        new = wanted.difference(self.pieces)
-        if len(self.pieces) + len(new) > MAX_PIECES:
-            self.pieces.clear()
-            new = wanted
-        plain = []
-        for p in new:
-            body = p[1:] if p[:1] == "\n" else p
-            if not body or body[0].isspace() or body[-1].isspace():
-                self.pieces[p] = None
-            else:
-                plain.append(p)
-        spelled = [p if p[0] == "\n" else " " + p for p in plain]
-        stems = [self._stem(p) for p in spelled]
-        ends = list({p[len(s):] for p, s in zip(spelled, stems)} - {""})
-        tails = dict(zip(ends, self._encode(ends))) | {"": b""}
-        heads = list(set(stems))
-        coded = dict(zip(heads, self._encode_joined(heads)))
-        for p, whole, stem in zip(plain, spelled, stems):
-            self.pieces[p] = coded[stem] + tails[whole[len(stem):]]
-
-    def _stem(self, piece: str) -> str:
-        stem = piece.rstrip(ASCII_MARKS)
-        if stem == piece or len(stem) < 2 or not stem[-1].isalpha() or any(s in piece for s in self.special):
-            return piece
-        return stem
-
-    def _whole(self, text: str) -> bytes:
-        return self._encode([text])[0] if text else b""
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        out = []
-        for i in range(0, len(texts), 5000):
-            found = self.tokenizer.encode_batch_fast(texts[i:i + 5000], add_special_tokens=False)
-            out += [np.array(e.ids, "<u4").tobytes() for e in found]
-        return out
-
-    def _encode_joined(self, pieces: list[str]) -> list[bytes]:
-        """Encode pieces that each begin with one space or newline as one text, and part its ids by their offsets."""
-        out = []
-        for i in range(0, len(pieces), 250):
-            some = pieces[i:i + 250]
-            found = self.tokenizer.encode("".join(some), add_special_tokens=False)
-            starts = np.cumsum([len(p) for p in some])
-            owner = np.searchsorted(starts, [o[0] for o in found.offsets], "right")
-            cuts = np.searchsorted(owner, np.arange(len(some) + 1)) * 4
-            ids = np.array(found.ids, "<u4").tobytes()
-            out += [ids[a:b] for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
-        return out
-
-
-_encoders: dict[str, PieceEncoder] = {}
-
-
-def encoder(path: str) -> PieceEncoder:
-    """The worker's encoder of this file; its pieces serve all tasks that the worker runs."""
+                found = self.quick[bool(SPACES.search(text))](text)
+            except ValueError:  # too much white space in a row for the pattern
+                return self._library(text)
+        return struct.pack(f"<{len(found)}I", *found)
+
+    def _library(self, text: str) -> bytes:
+        found = self.library.encode(text, add_special_tokens=False).ids
+        return struct.pack(f"<{len(found)}I", *found)
+
+
+_encoders: dict[str, TextEncoder] = {}
+
+
+def encoder(path: str) -> TextEncoder:
+    """The worker's encoder of this file."""
     if path not in _encoders:
-        _encoders[path] = PieceEncoder(path)
+        _encoders[path] = TextEncoder(path)
     return _encoders[path]
 
 
@@ -139,4 +141,4 @@ def encode_column(batches: Iterator[pa.RecordBatch], path: str, column: str,
     for batch in batches:
         for piece in by_bytes(batch, column):
             texts = [t or "" for t in piece.column(column).to_pylist()]
-            yield emit(piece, own.batch(texts))
+            yield emit(piece, [own.ids(t) for t in texts])

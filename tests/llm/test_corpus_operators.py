@@ -22,7 +22,7 @@ from fleetlens.llm.minhash import near_documents, similar_links
 from fleetlens.llm.mixing import mix_sources
 from fleetlens.llm.packing import nonnegative_least_squares, pack_documents, plan_sequences
 from fleetlens.llm.sharding import jump_hash, shard_rows
-from fleetlens.llm.tokenizing import PieceEncoder
+from fleetlens.llm.tokenizing import TextEncoder
 from fleetlens.llm.tokens import count_tokens
 
 
@@ -177,11 +177,16 @@ ODD = ["", " ", "\n", "a", "\na", "a\n", " a ", "a  b", "a   b\t\tc", "a \nb", "
        "x  y", "x　　 y"]
 
 
+@pytest.mark.parametrize("plain", [False, True])
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_pieces_give_the_ids_of_whole_texts(name):
-    own, library = PieceEncoder(vocabulary(name)), Tokenizer.from_file(vocabulary(name))
-    for text, ids in zip(ODD, own.batch(ODD)):
-        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
+def test_encoder_gives_the_ids_of_the_library(name, plain):
+    own, library = TextEncoder(vocabulary(name), plain), Tokenizer.from_file(vocabulary(name))
+    library.encode_special_tokens = plain
+    rng = random.Random(8)
+    pieces = [t for t in ODD if len(t) < 30]
+    long = [prose(rng, 30_000), "," .join(prose(rng, 40_000).split()), "語、" * 150_000, " " * 250_000 + "x"]  # made up
+    for text in [*ODD, *("".join(rng.choices(pieces, k=4)) for _ in range(3000)), *long]:
+        assert np.frombuffer(own.ids(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text[:99])
 
 
 def test_token_counts(corpus):
