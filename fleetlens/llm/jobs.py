@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlens.llm.alignment import align_texts, score_alignment
 from fleetlens.llm.copies import exact_copies
 from fleetlens.llm.language import identify_languages, learn_languages
 from fleetlens.llm.lines import drop_repeated_passages
@@ -89,3 +90,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count each document's tokens and flag those over 512."""
     return count_tokens(documents(spark, folder), tokenizer("byte_bpe_50k.json"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the tokens of a byte-level and a piece vocabulary in every document, to carry token-wise data across."""
+    files = tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")
+    spelled = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    aligned = align_texts(documents(spark, folder), *files).select("*", spelled).drop("groups")
+    return score_alignment(aligned, *files).select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
