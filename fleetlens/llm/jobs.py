@@ -15,6 +15,7 @@ from fleetlens.llm.minhash import near_documents
 from fleetlens.llm.mixing import mix_sources
 from fleetlens.llm.packing import pack_documents
 from fleetlens.llm.pages import extract_pages
+from fleetlens.llm.quality import learn_quality, score_quality
 from fleetlens.llm.sharding import shard_rows
 from fleetlens.llm.tokens import count_tokens
 from fleetlens.llm.vectors import near_vectors
@@ -55,7 +56,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def held_out() -> Column:
-    """A quarter of the documents, by their id, that language models never learn from."""
+    """A quarter of the documents, by their id, that no model learns from."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
 
 
@@ -99,3 +100,10 @@ def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
     aligned = align_texts(documents(spark, folder), *files).select("*", spelled).drop("groups")
     return score_alignment(aligned, *files).select(
         F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality with a model learned from labels of the other three quarters."""
+    docs = documents(spark, folder)
+    model = learn_quality(docs, spark.read.parquet(f"{folder}/labels.parquet").where(~held_out()))
+    return score_quality(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
