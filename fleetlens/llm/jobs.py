@@ -19,6 +19,7 @@ from fleetlens.llm.quality import learn_quality, score_quality
 from fleetlens.llm.sharding import shard_rows
 from fleetlens.llm.tokens import count_tokens
 from fleetlens.llm.vectors import near_vectors
+from fleetlens.llm.whitening import whiten
 
 SHARDS = 16
 #: The id that ends each packed document.
@@ -107,3 +108,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder)
     model = learn_quality(docs, spark.read.parquet(f"{folder}/labels.parquet").where(~held_out()))
     return score_quality(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Project every embedding on the four main components, each scaled to variance one."""
+    return whiten(spark.read.parquet(f"{folder}/embeddings.parquet")).withColumn("deviation", F.col("deviation").try_cast("long"))
