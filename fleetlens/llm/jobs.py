@@ -43,7 +43,7 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Order the corpus as a mixture that reads small sources up to twice."""
-    return mix_sources(documents(spark, folder)).select("row.*", "copy", "weight", "mix_block", "mix_order")
+    return mix_sources(documents(spark, folder), tokenizer("word_bpe_49k.json")).select("row.*", "copy", "weight", "mix_block", "mix_order")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 #: Characters hashed together, and the number of hash buckets for each model.
 GRAM = 3
 BUCKETS = 1 << 15
-LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 #: A text is no language if its n-grams fit worse than evenly spread ones by so many nats each.  Prose, also in
 #: languages near the learned ones, stays above; random letters and encoded data mostly lie below.
@@ -27,6 +26,10 @@ ENOUGH_GRAMS = 50
 RARE = 10_000
 
 
+def has_letter(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 def gram_counts(text: str) -> np.ndarray:
     """How often each bucket of letter n-grams occurs in the lower-cased text; other characters count as one gap."""
     codes = np.frombuffer(re.sub(r"[\W\d_]+", " ", f" {text.lower()} ").encode("utf-32-le"), "<u4").astype(np.uint32)
@@ -81,7 +84,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, dict[str, float]]:
         """The main language, its share, and the shares of all languages found."""
-        if not text or not LETTER.search(text) or not self.languages:
+        if not has_letter(text) or not self.languages:
             return UNKNOWN, 0.0, {}
         found = self.proportions(text)
         top = int(np.argmax(found))
@@ -93,7 +96,7 @@ class LanguageModel:
 
         Without learned languages, or where most letters are foreign to them, the letters alone decide.
         """
-        if not text or not LETTER.search(text):
+        if not has_letter(text):
             return False
         counts = gram_counts(text)
         seen = np.flatnonzero(counts)
@@ -104,7 +107,7 @@ class LanguageModel:
         least = -total * (np.log(BUCKETS) + WORSE_THAN_CHANCE)
         if (weights @ np.log(likely)).max() >= least:  # a mixture fits no worse than its best language
             return True
-        letters = LETTER.findall(text.lower())
+        letters = [c for c in text.lower() if c.isalpha()]
         if 2 * sum(c in self.letters for c in letters) < len(letters):
             return True
         return bool(weights @ np.log(likely @ self.proportions(text)) >= least)

@@ -23,9 +23,11 @@ class WordHashes(dict):
     """Remembers the 64-bit hash of each word."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) > 100_000:
             self.clear()
-        self[word] = found = xxhash.xxh64_intdigest(word)
+        found = xxhash.xxh64_intdigest(word)
+        if len(word) <= 40:  # longer ones are rarely met again
+            self[word] = found
         return found
 
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlens.llm.staging import Staging
+from fleetlens.llm.tokenizing import encode_column
 
 #: Exponents tried at once in each narrowing of the search.
 CUTS = 16
@@ -54,15 +56,21 @@ def fit_exponent(totals: DataFrame, target_entropy: float | None, max_repeats: f
     return low
 
 
-def word_count(text: Column) -> Column:
-    """Words between ASCII white space; a null or empty text counts one, as its end mark."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)) + 1
+def document_sizes(docs: DataFrame, key: Column, content: Column, text_col: str, tokenizer_file: str) -> DataFrame:
+    """Each document's ``tokens``, its end mark included, beside its ``key`` and ``content``."""
+    def measure(batches):
+        def emit(batch, ids):
+            sizes = pa.array([len(found) // 4 + 1 for found in ids], pa.int64())
+            return pa.RecordBatch.from_arrays([batch.column("key"), batch.column("content"), sizes], ["key", "content", "tokens"])
+        return encode_column(batches, tokenizer_file, "text", emit)
 
+    rows = docs.select(key.alias("key"), content.alias("content"), F.col(text_col).alias("text"))
+    return rows.mapInArrow(measure, f"key {rows.schema['key'].dataType.simpleString()}, content long, tokens long")
 
-def mix_sources(docs: DataFrame, target_entropy: float | None = None, max_repeats: float | None = 2.0,
+
+def mix_sources(docs: DataFrame, tokenizer_file: str, target_entropy: float | None = None, max_repeats: float | None = 2.0,
                 blocks: int = 64, seed: int = 0, id_col: str = "doc_id", text_col: str = "text",
-                source_col: str = "source", tokens: Column | None = None,
-                carry: list[str] | None = None) -> DataFrame:
+                source_col: str = "source", carry: list[str] | None = None) -> DataFrame:
     """Repeat and order documents so that each source gets its temperature-scaled share.
 
     The largest source is read once; every other source is read as often as
@@ -77,15 +85,14 @@ def mix_sources(docs: DataFrame, target_entropy: float | None = None, max_repeat
     that ``carry`` names (id and source unless given), ``copy`` (0, 1, ...),
     ``weight`` of the source, ``mix_block`` (0 to ``blocks`` - 1) and
     ``mix_order``; reading by the last two gives the mixture.  A null source
-    is a source of its own.  Repeated rows each count.
+    is a source of its own.  Repeated rows each count.  Null and empty texts
+    weigh one token, their end mark.
     """
     if max_repeats is not None and max_repeats < 1:
         raise ValueError("max_repeats must be at least 1")
     staged = Staging(docs.sparkSession, "mixing")
-    key, content = F.struct(F.col(source_col)), F.xxhash64(id_col, text_col)
-    sizes = staged.table(docs.select(
-        key.alias("key"), content.alias("content"),
-        (word_count(F.col(text_col)) if tokens is None else tokens).cast("long").alias("tokens")), "sizes")
+    key, content = F.struct(F.col(source_col).alias("source")), F.xxhash64(id_col, text_col)
+    sizes = staged.table(document_sizes(docs, key, content, text_col, tokenizer_file), "sizes")
     totals = staged.table(sizes.groupBy("key").agg(F.sum("tokens").alias("tokens")), "totals")
     exponent = fit_exponent(totals, target_entropy, max_repeats)
     size = F.col("tokens").cast("double")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections import Counter
 
@@ -14,6 +15,9 @@ from fleetlens.llm.ranks import gapless_ranks
 from fleetlens.llm.staging import Staging
 from fleetlens.llm.tokenizing import encode_column
 
+#: Spans of one length are bundled up to so many tokens.
+BUNDLE = 256
+
 SPANS = "id {kind}, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -113,14 +117,42 @@ def token_spans(docs: DataFrame, tokenizer_file: str, end_id: int, window: int,
     return texts.mapInArrow(cut, SPANS.format(kind=docs.schema[id_col].dataType.simpleString()))
 
 
+def bundle_spans(counts: dict[int, int], window: int, unit: int) -> tuple[np.ndarray, list[tuple[int, ...]]]:
+    """Bundle short spans of one length, so that rounding up to units wastes little of them.
+
+    ``counts`` says how many spans have each length.  Returns how many bundles are each number of units long, and for each
+    length its ranges of ranks: length, from, to, spans in a bundle, units and the number of its first bundle among those.
+    """
+    sizes, ranges = np.zeros(window // unit + 1, np.int64), []
+    for length, count in sorted(counts.items()):
+        each = max(1, min(BUNDLE, window) // length)
+        whole = count - count % each
+        for start, stop, held in ((0, whole, each), (whole, count, count - whole)):
+            if stop > start:
+                units = -(-held * length // unit)
+                ranges.append((length, start, stop, held, units, int(sizes[units])))
+                sizes[units] += (stop - start) // held
+    return sizes, ranges
+
+
+def spreading_step(count: int) -> int:
+    """A step that visits all of ``count`` places, far apart from one to the next."""
+    step = max(1, min(int(count * 0.618), 1 << 30))
+    while math.gcd(step, count) > 1:
+        step += 1
+    return step
+
+
 def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: int = 4096, unit: int = 16,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Pack every document's tokens into sequences of at most ``window`` tokens with little padding.
 
-    Whole windows of a long document are sequences of their own.  The rests are
-    counted by length, in units of ``unit`` tokens rounded up, and dealt to the
-    planned combinations by their rank among rests of that length.  Only
-    the histogram, at most ``window / unit`` numbers, reaches Spark's driver.
+    Whole windows of a long document are sequences of their own.  The rests, short ones bundled by
+    length, are counted in units of ``unit`` tokens rounded up, and dealt to the
+    planned combinations by their rank among those of that size.  Only
+    histograms, at most ``window`` numbers, reach Spark's driver.  Ranks follow hashes and sequences
+    that were planned together are numbered far apart, so every stretch of sequences holds sources and lengths
+    in the shares of the whole table.
 
     Returns one row per span: the id, ``start``, ``length``, ``ids_crc32`` of
     its ids as little-endian unsigned 32-bit numbers, ``doc_tokens``,
@@ -130,10 +162,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: in
     spark = docs.sparkSession
     spans = Staging(spark, "packing").table(
         token_spans(docs, tokenizer_file, end_id, window, id_col, text_col), "spans")
-    spans = spans.withColumn("units", F.ceil(F.col("length") / unit).cast("int"))
-    counts = np.zeros(window // unit + 1, np.int64)
-    for row in spans.groupBy("units").count().collect():
-        counts[row["units"]] = row["count"]
+    counts, ranges = bundle_spans({r["length"]: r["count"] for r in spans.groupBy("length").count().collect()}, window, unit)
     places, used, sequence = [], np.zeros_like(counts), 0
     for way, times in plan_sequences(counts):
         for n, m in way.items():
@@ -141,10 +170,14 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, window: in
             used[n] += m * times
         sequence += times
     slots = spark.createDataFrame(places, "units int, low long, high long, each long, first long")
-    ranked = gapless_ranks(spans, "units", ["id", "start", "length", "ids_crc32"], "rank")
-    placed = (ranked.join(F.broadcast(slots), (ranked["units"] == slots["units"]) & (F.col("rank") >= F.col("low"))
-                          & (F.col("rank") < F.col("high")))
-              .withColumn("sequence_id", F.col("first") + F.floor((F.col("rank") - F.col("low")) / F.col("each"))))
+    bundles = spark.createDataFrame(ranges, "length long, start_rank long, stop_rank long, held long, units int, before long")
+    ranked = gapless_ranks(spans, "length", ["id", "start", "length", "ids_crc32"], "rank")
+    # Both tables have at most a few rows for each length.
+    bundled = (ranked.join(F.broadcast(bundles), "length").where("rank >= start_rank and rank < stop_rank")
+               .withColumn("place", F.col("before") + F.floor((F.col("rank") - F.col("start_rank")) / F.col("held"))))
+    planned = F.col("first") + F.floor((F.col("place") - F.col("low")) / F.col("each"))
+    placed = (bundled.join(F.broadcast(slots), "units").where("place >= low and place < high")
+              .withColumn("sequence_id", planned * spreading_step(max(sequence, 1)) % max(sequence, 1)))
     before = (Window.partitionBy("sequence_id").orderBy(F.desc("length"), "id", "start", "rank")
               .rowsBetween(Window.unboundedPreceding, -1))
     return placed.select(F.col("id").alias(id_col), "start", "length", "ids_crc32", "doc_tokens", "sequence_id",

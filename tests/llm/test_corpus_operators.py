@@ -20,7 +20,7 @@ from fleetlens.llm.language import UNKNOWN, identify_languages, known_languages,
 from fleetlens.llm.lines import drop_repeated_passages
 from fleetlens.llm.minhash import near_documents, similar_links
 from fleetlens.llm.mixing import mix_sources
-from fleetlens.llm.packing import nonnegative_least_squares, pack_documents, plan_sequences
+from fleetlens.llm.packing import nonnegative_least_squares, pack_documents, plan_sequences, spreading_step
 from fleetlens.llm.sharding import jump_hash, shard_rows
 from fleetlens.llm.tokenizing import TextEncoder
 from fleetlens.llm.tokens import count_tokens
@@ -111,7 +111,7 @@ def test_similar_links_connect_what_all_pairs_connect():
 
 def test_mixture_keeps_every_document_and_limits_repeats(make_docs):
     rows = [(i, "some words in a text", "en", "big" if i < 900 else "small" if i < 990 else None) for i in range(1000)]
-    found = mix_sources(make_docs(rows), max_repeats=3.0).select("row.*", "copy", "mix_block").collect()
+    found = mix_sources(make_docs(rows), WORD_FILE, max_repeats=3.0).select("row.*", "copy", "mix_block").collect()
     times = Counter(r.doc_id for r in found)
     assert set(times) == set(range(1000)) and max(times.values()) <= 3
     tokens = Counter(r.source for r in found)
@@ -122,12 +122,23 @@ def test_mixture_keeps_every_document_and_limits_repeats(make_docs):
 
 def test_mixture_meets_an_entropy(make_docs):
     rows = [(i, "word", "en", "abcd"[min(3, int(math.log2(1000 / (i + 1))))]) for i in range(1000)]
-    found = mix_sources(make_docs(rows), target_entropy=0.95, max_repeats=None).select("row.source", "weight").distinct().collect()
+    found = mix_sources(make_docs(rows), WORD_FILE, target_entropy=0.95, max_repeats=None).select("row.source", "weight").distinct().collect()
     weights = [r.weight for r in found]
     assert abs(sum(weights) - 1) < 1e-9
     assert abs(-sum(w * math.log(w) for w in weights) / math.log(4) - 0.95) < 0.01
 
 
+def test_sources_weigh_by_their_tokens(make_docs):
+    """Made up: one source has texts without spaces, one is empty but for end marks."""
+    rows = [(i, "日本語の文章" * 20 if i % 2 else "one two three", None, "ab"[i % 2]) for i in range(100)] + [(100 + i, None, None, "c") for i in range(50)]
+    library = Tokenizer.from_file(WORD_FILE)
+    sizes = Counter()
+    for _, text, _, source in rows:
+        sizes[source] += len(library.encode(text or "", add_special_tokens=False).ids) + 1
+    found = mix_sources(make_docs(rows), WORD_FILE, max_repeats=1.0).select("row.source", "weight").distinct().collect()
+    assert {r.source: round(r.weight, 9) for r in found} == {k: round(n / sizes.total(), 9) for k, n in sizes.items()}
+
+
 def test_repeated_passages_go_and_unique_text_stays(make_docs):
     long_line = " ".join(f"w{i}" for i in range(60))
     run = "\n".join(f"line {i} of a shared run" for i in range(30))
@@ -163,7 +174,7 @@ def test_languages_are_told_apart(make_docs):
     model = learn_languages(make_docs(rows))
     test = make_docs([(0, prose(rng, 30, kinds["aa"]), None, None), (1, prose(rng, 30, kinds["bb"]), None, None),
                       (2, prose(rng, 40, kinds["aa"]) + " " + prose(rng, 40, kinds["bb"]), None, None),
-                      (3, None, None, None), (4, "12 34 !?", None, None)])
+                      (3, None, None, None), (4, "12 34 !? 5² = 25, ½ ①", None, None)])
     found = {r.doc_id: r for r in identify_languages(test, model).collect()}
     assert (found[0].lang_pred, found[1].lang_pred) == ("aa", "bb")
     assert set(found[2].shares) == {"aa", "bb"} and abs(found[2].score - 0.5) < 0.1
@@ -172,6 +183,7 @@ def test_languages_are_told_apart(make_docs):
     assert kept.columns == test.columns and {r.doc_id for r in kept.collect()} == {0, 1, 2}
 
 
+WORD_FILE = vocabulary("word_bpe_49k.json")
 ODD = ["", " ", "\n", "a", "\na", "a\n", " a ", "a  b", "a   b\t\tc", "a \nb", "a\n\nb", "a\n b", "a\x1cb \x1c c", "<|endoftext|>",
        "a <|endoftext|> b<|endoftext|>.", "e ́x", "Don't!!! we'll.", "ΑΣ. ΣΑ", "a!̸ b", "日本 語。", "x" * 5000, "12345 1.5%",
        "x  y", "x　　 y"]
@@ -217,6 +229,20 @@ def test_packed_sequences_hold_every_token_once(corpus):
         assert end <= 256
 
 
+def test_short_texts_fill_sequences_of_mixed_sources(make_docs):
+    docs = make_docs([(i, "a b" if i < 900 else None, None, None) for i in range(1000)])
+    found = pack_documents(docs, WORD_FILE, 2, window=256, unit=16).toPandas()
+    assert found.length.sum() == 2800 and found.sequence_id.nunique() <= 12
+    early = found[found.sequence_id < found.sequence_id.max() / 2]
+    assert 0.3 < (early.doc_id < 450).sum() / (found.doc_id < 450).sum() < 0.7
+
+
+def test_sequence_numbers_are_spread_and_used_once():
+    for count in (1, 2, 3, 10, 97, 1000, 12_345):
+        step = spreading_step(count)
+        assert {i * step % count for i in range(count)} == set(range(count))
+
+
 def test_plans_use_up_the_histogram():
     counts = np.random.default_rng(4).integers(0, 3000, 65)
     counts[0] = 0
@@ -235,6 +261,6 @@ def test_plans_use_up_the_histogram():
 def test_empty_tables_give_empty_results(make_docs):
     none = make_docs([])
     path = vocabulary("byte_bpe_50k.json")
-    for result in (shard_rows(none, 4), exact_copies(none), near_documents(none), mix_sources(none), drop_repeated_passages(none),
+    for result in (shard_rows(none, 4), exact_copies(none), near_documents(none), mix_sources(none, WORD_FILE), drop_repeated_passages(none),
                    identify_languages(none, learn_languages(none)), count_tokens(none, path), pack_documents(none, path, 2)):
         assert result.count() == 0
