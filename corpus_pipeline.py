@@ -55,11 +55,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents of small sources so that each source gets its target weight."""
-    return mix_sources(docs, carry=docs.columns).select("row.*")
+    return mix_sources(docs, jobs.tokenizer("word_bpe_49k.json"), carry=docs.columns).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the tokens of all documents in training sequences."""
+    """Place the tokens of all documents in training sequences, each stretch of which holds the sources by weight."""
     return pack_documents(docs, jobs.tokenizer("word_bpe_49k.json"), jobs.END_ID)
 
 
