@@ -8,12 +8,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions import text, timeops
+from fleetlens.operators.security import alert_event_time
 from fleetlens.operators.validate import with_accepted
 
 _DAILY_COUNTS = ("startups", "readings", "requests", "request_errors", "security_events",
                  "high_risk_events", "production_errors")
 
 
+def fleet_status(servers: DataFrame, sessions: DataFrame, metrics: DataFrame, app_logs: DataFrame,
+                 security_logs: DataFrame, production_logs: DataFrame, hourly_rollup: DataFrame,
+                 alerts: DataFrame) -> DataFrame:
+    """One line per registered server: when it was last seen and how much is stored about it.
+
+    ``bursts`` counts different addresses and minutes of the first attempt among its brute-force alerts, so
+    two alerts of one burst count once.  Every table is counted by server before the counts meet.
+    """
+    minute = timeops.minute_start(alert_event_time(F.col("alert_type"), F.col("alert_id"), F.col("details")))
+    parts = {"sessions": (sessions, F.count("*")), "readings": (metrics, F.count("*")), "requests": (app_logs, F.count("*")),
+             "request_errors": (hourly_rollup, F.sum("error_count")), "security_events": (security_logs, F.count("*")),
+             "messages": (production_logs, F.count("*")),
+             "security_alerts": (alerts.where("alert_type = 'SECURITY_BLOCK'"), F.count("*")),
+             "bursts": (alerts.where("alert_type = 'BRUTE_FORCE'").select("server_id", "client_ip", minute.alias("minute")),
+                        F.count_distinct(F.struct("client_ip", "minute")))}
+    status = servers.select("server_id", "last_seen")
+    for name, (rows, measure) in parts.items():
+        status = status.join(rows.groupBy("server_id").agg(measure.alias(name)), "server_id", "left")
+    return status.fillna(0, list(parts))
+
+
 def server_daily_summary(sessions: DataFrame, metrics: DataFrame, app_logs: DataFrame,
                          security_logs: DataFrame, production_logs: DataFrame) -> DataFrame:
     """One line per server and day with activity counts from every table.
@@ -143,3 +165,21 @@ SELECT server_id, CASE WHEN retired_at <= TIMESTAMP '2026-04-02 00:00:00'
        retired_at, last_activity, hours_silent, open_sessions
 FROM h
 """
+
+FLEET_STATUS_SQL = with_accepted("sessions", "metrics", "app_logs", "security_logs", "production_logs") + """
+, bursts AS (
+  SELECT server_id, client_ip, date_trunc('minute', sec_timestamp) AS m FROM accepted_security_logs
+  WHERE security_level IN ('Suspicious', 'Blocked') AND lower(end_point) IN ('/login', '/admin')
+  GROUP BY ALL HAVING count(*) >= 3)
+SELECT r.server_id, greatest(r.last_seen, (SELECT max(startup) FROM accepted_sessions x WHERE x.server_id = r.server_id)) AS last_seen,
+       (SELECT count(*) FROM accepted_sessions x WHERE x.server_id = r.server_id) AS sessions,
+       (SELECT count(*) FROM accepted_metrics x WHERE x.server_id = r.server_id) AS readings,
+       (SELECT count(*) FROM accepted_app_logs x WHERE x.server_id = r.server_id) AS requests,
+       (SELECT count(*) FROM accepted_app_logs x WHERE x.server_id = r.server_id AND status_code >= 400) AS request_errors,
+       (SELECT count(*) FROM accepted_security_logs x WHERE x.server_id = r.server_id) AS security_events,
+       (SELECT count(*) FROM accepted_production_logs x WHERE x.server_id = r.server_id) AS messages,
+       (SELECT count(*) FROM accepted_security_logs x
+        WHERE x.server_id = r.server_id AND security_level IN ('Suspicious', 'Blocked')) AS security_alerts,
+       (SELECT count(*) FROM bursts x WHERE x.server_id = r.server_id) AS bursts
+FROM accepted_servers r
+"""

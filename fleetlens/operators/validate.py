@@ -146,7 +146,7 @@ def accept_servers(servers: DataFrame) -> DataFrame:
 
 
 def normalize_log(df: DataFrame, table: LogTable) -> DataFrame:
-    """Round the table's times and normalise its text columns, keeping the raw level aside."""
+    """Round the table's times and normalise its text columns, keeping the row as delivered aside."""
     out = []
     for name in table.columns:
         c = F.col(name)
@@ -159,9 +159,7 @@ def normalize_log(df: DataFrame, table: LogTable) -> DataFrame:
         elif name == "security_level":
             c = text.normalize_level(c)
         out.append(c.alias(name))
-    if "security_level" in table.columns:
-        out.append(F.col("security_level").alias("_raw_level"))
-    return df.select(*out)
+    return df.select(*out, F.struct(*table.columns).alias("_delivered"))
 
 
 def log_checks(table: LogTable) -> list[tuple[str, Column]]:
@@ -170,7 +168,7 @@ def log_checks(table: LogTable) -> list[tuple[str, Column]]:
     for name in table.columns:
         if name in table.nullable:
             continue
-        source = "_raw_level" if name == "security_level" else name
+        source = "_delivered.security_level" if name == "security_level" else name
         checks.append(("null_value", F.col(source).isNull()))
     for name, limit in TEXT_LIMITS.get(table.name, {}).items():
         checks.append(("too_long", F.length(name) > F.lit(limit)))
@@ -183,7 +181,7 @@ def log_checks(table: LogTable) -> list[tuple[str, Column]]:
             broken = broken | (c > F.lit(hi))
         checks.append(("out_of_range", broken))
     if "security_level" in table.columns:
-        checks.append(("bad_level", F.col("_raw_level").isNotNull() & F.col("security_level").isNull()))
+        checks.append(("bad_level", F.col("_delivered.security_level").isNotNull() & F.col("security_level").isNull()))
     return checks
 
 
@@ -193,7 +191,7 @@ def registry_ids(registry: DataFrame) -> DataFrame:
 
 
 def check_log_rows(raw: DataFrame, table: LogTable, registry: DataFrame) -> DataFrame:
-    """Normalised rows of ``raw`` with ``reasons``: every rule each row breaks.
+    """Normalised rows of ``raw`` with ``reasons``, every rule each row breaks, and ``_delivered``, the row as it came.
 
     ``registry`` is the accepted server registry; a row naming a server outside
     it is ``unknown_server``.
@@ -203,9 +201,12 @@ def check_log_rows(raw: DataFrame, table: LogTable, registry: DataFrame) -> Data
     joined = norm.join(ids, "server_id", "left")
     checks = [("unknown_server", F.col("server_id").isNotNull() & F.col("_registered").isNull())]
     checks += log_checks(table)
-    # A level that could not be read stays as delivered, so that the rejected row can be repaired.
-    shown = [F.coalesce(c, "_raw_level").alias(c) if c == "security_level" else F.col(c) for c in table.columns]
-    return joined.select(*shown, _reasons(checks).alias("reasons"))
+    return joined.select(*table.columns, _reasons(checks).alias("reasons"), "_delivered")
+
+
+def as_delivered(checked: DataFrame, table: LogTable) -> DataFrame:
+    """The rows' values as they came, with their reasons, so that they can be repaired and checked again."""
+    return checked.select(*[F.col(f"_delivered.{c}").alias(c) for c in table.columns], "reasons")
 
 
 def _order_struct(table: LogTable) -> Column:
@@ -214,10 +215,10 @@ def _order_struct(table: LogTable) -> Column:
     return F.struct(*[F.col(c) for c in [table.time_col, *rest]])
 
 
-def _unpack(df: DataFrame, table: LogTable, packed: str) -> DataFrame:
+def _unpack(df: DataFrame, table: LogTable, packed: str, *others: str) -> DataFrame:
     return df.select(*[
         (F.col(c) if c in table.key else F.col(f"{packed}.{c}")).alias(c) for c in table.columns
-    ])
+    ], *others)
 
 
 def keep_first(valid: DataFrame, table: LogTable) -> DataFrame:
@@ -230,7 +231,7 @@ def accept_log(raw: DataFrame, table: LogTable, registry: DataFrame,
                stored_keys: DataFrame | None = None) -> DataFrame:
     """Accepted rows only: valid, one per key, and not already stored."""
     checked = check_log_rows(raw, table, registry)
-    valid = checked.where(F.size("reasons") == 0).drop("reasons")
+    valid = checked.where(F.size("reasons") == 0).select(*table.columns)
     kept = keep_first(valid, table)
     if stored_keys is not None:
         kept = kept.join(stored_keys.select(*table.key), table.key, "left_anti")
@@ -239,14 +240,14 @@ def accept_log(raw: DataFrame, table: LogTable, registry: DataFrame,
 
 def split_log(raw: DataFrame, table: LogTable, registry: DataFrame,
               stored_keys: DataFrame | None = None, persist: bool = False) -> Split:
-    """Accepted rows and rejected rows (one per rejected input row, with ``reasons``).
+    """Accepted rows and rejected rows (one per rejected input row, as delivered, with ``reasons``).
 
-    Exact repeats are first counted as versions (partial aggregation collapses
-    redeliveries map-side), then each key keeps its preferred version; every
-    other copy is a ``duplicate_key`` reject, as is a kept row whose key is in
-    ``stored_keys``.
+    Keys are counted first, and only the few that repeat go on: their exact
+    repeats are counted as versions, then each key keeps its preferred version;
+    every other copy is a ``duplicate_key`` reject, as is a kept row whose key is
+    in ``stored_keys``.
 
-    ``persist=True`` keeps the checked rows and the version counts (memory,
+    ``persist=True`` keeps the checked rows and the repeated keys (memory,
     spilling to disk) so that writing both outputs validates the delivery
     once; a lost executor's share is recomputed from the plan.  Call
     ``release()`` after the writes.
@@ -254,28 +255,28 @@ def split_log(raw: DataFrame, table: LogTable, registry: DataFrame,
     checked = check_log_rows(raw, table, registry)
     if persist:
         checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
-    invalid = checked.where(F.size("reasons") > 0)
-    valid = checked.where(F.size("reasons") == 0).drop("reasons")
-    versions = valid.groupBy(*table.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    valid = checked.where(F.size("reasons") == 0)
+    repeated = valid.groupBy(*table.key).count().where("count > 1").select(*table.key)
     if persist:
-        versions = versions.persist(StorageLevel.MEMORY_AND_DISK)
-    kept_packed = versions.groupBy(*table.key).agg(F.min(_order_struct(table)).alias("_kept"))
-    kept = _unpack(kept_packed, table, "_kept")
-    ranked = versions.join(kept_packed, table.key, "inner").withColumn(
-        "_extra",
-        F.col("_copies") - F.when(_order_struct(table) == F.col("_kept"), F.lit(1)).otherwise(F.lit(0)),
-    )
-    dup_rows = (ranked.where(F.col("_extra") > 0)
-                .withColumn("_n", F.explode(F.sequence(F.lit(1), F.col("_extra").cast("int"))))
-                .select(*table.columns, F.array(F.lit("duplicate_key")).alias("reasons")))
-    rejected = invalid.unionByName(dup_rows)
+        # Once counted, their size is known, and few enough keys are broadcast.
+        repeated = repeated.persist(StorageLevel.MEMORY_AND_DISK)
+        repeated.count()
+    versions = (valid.join(repeated, table.key, "left_semi").groupBy(*table.columns, "_delivered")
+                .agg(F.count(F.lit(1)).alias("_copies")))
+    preferred = F.struct(_order_struct(table).alias("values"), "_delivered")
+    first = versions.groupBy(*table.key).agg(F.min(preferred).alias("_kept"))
+    extra = F.col("_copies") - (preferred == F.col("_kept")).cast("long")
+    again = F.array(F.lit("duplicate_key")).alias("reasons")
+    copies = (versions.join(first, table.key).where(extra > 0)
+              .select("*", F.explode(F.sequence(F.lit(1), extra.cast("int")))).select("_delivered", again))
+    kept = valid.join(repeated, table.key, "left_anti").select(*table.columns, "_delivered").unionByName(
+        _unpack(first.select(*table.key, F.col("_kept.values").alias("values"), "_kept._delivered"), table, "values", "_delivered"))
+    rejected = checked.where(F.size("reasons") > 0).select("_delivered", "reasons").unionByName(copies)
     if stored_keys is not None:
         keys = stored_keys.select(*table.key)
-        stored_dups = kept.join(keys, table.key, "left_semi").withColumn(
-            "reasons", F.array(F.lit("duplicate_key")))
+        rejected = rejected.unionByName(kept.join(keys, table.key, "left_semi").select("_delivered", again))
         kept = kept.join(keys, table.key, "left_anti")
-        rejected = rejected.unionByName(stored_dups)
-    return Split(kept, rejected, (versions, checked) if persist else ())
+    return Split(kept.select(*table.columns), as_delivered(rejected, table), (repeated, checked) if persist else ())
 
 
 def rejection_counts(raw: DataFrame, table: LogTable, registry: DataFrame) -> DataFrame:

@@ -10,8 +10,10 @@ the same folders: the store ends in the same state and never holds a key twice.
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +23,14 @@ from fleetlens.operators import loading, security, sessions, traffic, validate
 from fleetlens.operators.validate import with_accepted
 from fleetlens.schemas import LOG_TABLES, LogTable
 from fleetlens.session import run_root
-from fleetlens.sources.store import FleetStore, quarantine_schema
+from fleetlens.sources.store import FleetStore, path_exists, quarantine_schema
 from fleetlens.sources.tables import read_raw, table_path
 
 BATCH_COL = "batch"
+#: Log tables whose rows expire.
+EXPIRING = ("metrics", "app_logs", "security_logs", "production_logs")
+READMISSIONS = "server_id long, quarantined_rows long, readmitted_rows long, remaining_rows long"
+PURGES = "table_name string, server_id long, removed_rows long, kept_rows long, oldest_kept timestamp_ntz"
 
 
 def delivery_id(spark: SparkSession, source_dir: str, name: str) -> str:
@@ -103,7 +109,7 @@ class FleetIngest:
     def _other_batches_keys(self, table: LogTable, batch: str) -> DataFrame | None:
         if not self.store.exists(table.name):
             return None
-        stored = self.spark.read.parquet(self.store.path(table.name))
+        stored = self.store.read_batches(table, BATCH_COL)
         return stored.where(F.col(BATCH_COL) != F.lit(batch)).select(*table.key)
 
     def ingest_log(self, raw: DataFrame, table: LogTable, batch: str, strict: bool = False) -> IngestResult:
@@ -134,6 +140,55 @@ class FleetIngest:
         return IngestResult(table.name, self.store.read(table.name),
                             self.store.read_quarantine(table.name))
 
+    def readmit(self, table: LogTable) -> DataFrame:
+        """Check the quarantined rows of servers that are registered by now again, and store those that pass.
+
+        Rows of a server that was unknown are all in the quarantine, so it is checked as if its deliveries came anew:
+        what passes goes to the folders of its delivery, the rest stays in the quarantine with its current reasons.
+        The quarantine is replaced last, so an interrupted run is repeated in full, and a second run finds nothing to do.
+
+        Returns for each server with such rows ``quarantined_rows``, ``readmitted_rows`` and ``remaining_rows``.
+        """
+        place, columns = self.store.quarantine_path(table.name), [*table.columns, "reasons"]
+        if not path_exists(self.spark, place):
+            return self.spark.createDataFrame([], READMISSIONS)
+        aside = run_root(self.spark, f"readmit_{table.name}")
+        quarantined = self.spark.read.schema(quarantine_schema(table.schema).add(BATCH_COL, "string")).parquet(place)
+        unknown = quarantined.where(F.array_contains("reasons", "unknown_server"))
+        unknown.groupBy("server_id").agg(F.count("*").alias("quarantined_rows")).write.parquet(f"{aside}/before")
+        registry = self.store.registry()
+        unknown.join(registry, "server_id", "left_semi").select("server_id", BATCH_COL).distinct().write.parquet(f"{aside}/known")
+        known = self.spark.read.schema(f"server_id long, {BATCH_COL} string").parquet(f"{aside}/known")
+        readmitted = self.spark.createDataFrame([], "server_id long")
+        # One turn for each delivery that has such rows, since each is replaced as a whole.
+        for batch in sorted(r[BATCH_COL] for r in known.select(BATCH_COL).distinct().collect()):
+            mine, servers = quarantined.where(F.col(BATCH_COL) == batch), known.where(F.col(BATCH_COL) == batch)
+            again = mine.join(servers, "server_id", "left_semi").select(*table.columns)
+            split = validate.split_log(again, table, registry, self._other_batches_keys(table, batch), persist=True)
+            split.accepted.write.parquet(f"{aside}/{batch}/accepted")
+            others = mine.join(servers, "server_id", "left_anti").select(*columns)
+            others.unionByName(split.rejected.select(*columns)).write.parquet(f"{aside}/{batch}/rejected")
+            split.release()
+            accepted = self.spark.read.schema(table.schema).parquet(f"{aside}/{batch}/accepted")
+            self.store.write_batch(accepted, table, BATCH_COL, batch, whole=False)
+            self.spark.read.parquet(f"{aside}/{batch}/rejected").write.mode("overwrite").parquet(f"{place}/{BATCH_COL}={batch}")
+            readmitted = readmitted.union(accepted.select("server_id"))
+        stored = readmitted.groupBy("server_id").agg(F.count("*").alias("readmitted_rows"))
+        found = self.spark.read.parquet(f"{aside}/before").join(stored, "server_id", "left").fillna(0)
+        return found.select("*", (F.col("quarantined_rows") - F.col("readmitted_rows")).alias("remaining_rows"))
+
+    def purge_expired(self, as_of: str, keep_days: int) -> DataFrame:
+        """Remove log rows older than the retention period; sessions, alerts, rollup and registry keep the full history.
+
+        Returns per table and server ``removed_rows``, ``kept_rows`` and ``oldest_kept``.
+        """
+        cutoff = str(datetime.datetime.fromisoformat(as_of) - datetime.timedelta(days=keep_days))
+        parts = [self.store.purge(LOG_TABLES[name], BATCH_COL, cutoff).select(F.lit(name).alias("table_name"), "*")
+                 for name in EXPIRING if self.store.exists(name)]
+        if not parts:
+            return self.spark.createDataFrame([], PURGES)
+        return reduce(DataFrame.unionByName, parts)
+
     # ------------------------------------------------------------------ derived tables
     def refresh_last_seen(self) -> DataFrame:
         """Raise ``last_seen`` in the stored registry to each server's latest stored startup."""
@@ -147,6 +202,16 @@ class FleetIngest:
         self.store.append_alerts(security.security_alerts(rows, as_of))
         return self.store.read("alerts")
 
+    def correct_security_alerts(self, events: DataFrame, as_of: str) -> None:
+        """Append alerts of these accepted events, and withdraw alerts of other versions of them."""
+        due = security.security_alerts(events, as_of)
+        ids = events.select(F.concat_ws("/", F.lit("SECURITY_BLOCK"), "server_id", "sec_log_id").alias("alert_id"))
+        gone = (self.store.read("alerts").join(ids, "alert_id", "left_semi")
+                .join(due.select("alert_id", "details"), ["alert_id", "details"], "left_anti"))
+        if not gone.isEmpty():
+            self.store.withdraw_alerts(gone)
+        self.store.append_alerts(due)
+
     def refresh_hourly_rollup(self, as_of: str, app_logs: DataFrame | None = None) -> DataFrame:
         """Recompute the rollup from the stored (or given) requests and upsert it."""
         rows = self.store.read("app_logs") if app_logs is None else app_logs
@@ -265,6 +330,13 @@ def ingest_fleet_batch(spark: SparkSession, source_dir: str,
     return fleet_batch_summary(store)
 
 
+def purge_expired_logs(spark: SparkSession, source_dir: str, as_of: str = "2026-04-02 00:00:00", keep_days: int = 30) -> DataFrame:
+    """Run one delivery into an empty store and remove log rows older than the retention period."""
+    store = new_store(spark, "purge_expired_logs")
+    run_fleet_batch(spark, source_dir, store, as_of)
+    return FleetIngest(store).purge_expired(as_of, keep_days)
+
+
 # ---------------------------------------------------------------------------- reference SQL
 # DuckDB statements of what each ingest job stores for an empty store, over the
 # raw tables registered as views under their own names.
@@ -303,3 +375,15 @@ INGEST_FLEET_BATCH_SQL = with_accepted("sessions", "metrics", "app_logs", "secur
          (SELECT count(*) FROM (SELECT DISTINCT server_id, date_trunc('hour', app_timestamp) FROM accepted_app_logs)), 0)
 SELECT * FROM counts
 """
+
+PURGE_EXPIRED_LOGS_SQL = with_accepted("metrics", "app_logs", "security_logs", "production_logs") + """
+, stored AS (
+  SELECT 'metrics' AS table_name, server_id, metric_timestamp AS t FROM accepted_metrics
+  UNION ALL SELECT 'app_logs', server_id, app_timestamp FROM accepted_app_logs
+  UNION ALL SELECT 'security_logs', server_id, sec_timestamp FROM accepted_security_logs
+  UNION ALL SELECT 'production_logs', server_id, prod_timestamp FROM accepted_production_logs)
+SELECT table_name, server_id, count(*) FILTER (t < TIMESTAMP '2026-03-03 00:00:00') AS removed_rows,
+       count(*) FILTER (t >= TIMESTAMP '2026-03-03 00:00:00') AS kept_rows,
+       min(t) FILTER (t >= TIMESTAMP '2026-03-03 00:00:00') AS oldest_kept
+FROM stored GROUP BY table_name, server_id
+"""

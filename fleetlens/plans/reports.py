@@ -355,3 +355,22 @@ def ingest_fleet_batch_store(spark: SparkSession, source_dir: str):
     s = new_store(spark, "fleet")
     run_fleet_batch(spark, source_dir, s, AS_OF)
     return s
+
+
+#: The standard reports, which are published after every delivery.
+PUBLISHED = (server_health, peak_hours, crash_messages, cost_per_server, brute_force_bursts, multi_server_ips, average_uptime,
+             correlate_security, session_resource_usage, resource_spikes, production_errors, frequent_restarts, endpoint_hits)
+
+
+def publish_reports(store: FleetStore) -> DataFrame:
+    """Store the standard reports as tables, computed from the checked rows of the store.
+
+    Each report replaces its published table as a whole, so readers (``store.read_small("reports/<name>")``) see the old or the
+    new one.  Returns ``report_name`` and ``report_rows``.
+    """
+    rows = []
+    for report in PUBLISHED:
+        name = f"reports/{report.__name__}"
+        store.overwrite_small(report(store.spark, store), name)
+        rows.append((report.__name__, store.read_small(name).count()))
+    return store.spark.createDataFrame(rows, "report_name string, report_rows long")

@@ -137,6 +137,11 @@ class FleetStore:
               .select(*[f.name for f in schema.fields]))
         return df.where(F.col("server_id") == F.lit(server_id))
 
+    def read_batches(self, table: LogTable, batch_col: str) -> DataFrame:
+        """All stored rows of a log table with the delivery that each came in."""
+        schema = StructType([*table.schema.fields, StructField(batch_col, StringType())])
+        return self.spark.read.schema(schema).parquet(self.path(table.name))
+
     # ------------------------------------------------------------------ writes
     @staticmethod
     def _by_server(df: DataFrame, table: LogTable) -> DataFrame:
@@ -149,15 +154,33 @@ class FleetStore:
         """
         return df.hint("rebalance", "server_id").sortWithinPartitions("server_id", table.time_col)
 
-    def write_batch(self, df: DataFrame, table: LogTable, batch_col: str, batch: str) -> None:
+    def write_batch(self, df: DataFrame, table: LogTable, batch_col: str, batch: str, whole: bool = True) -> None:
         """Write one delivery's rows to ``<table>/server_id=N/<batch_col>=<batch>/``.
 
-        Dynamic partition overwrite replaces only this delivery's folders, so
-        rerunning it rewrites exactly what it wrote before.
+        Dynamic partition overwrite replaces only this delivery's folders.
+        Those that an earlier run of it filled and that get no rows now are
+        overwritten with none, so a rerun leaves nothing of the run before,
+        unless ``df`` holds only some servers of the delivery (``whole=False``).
         """
+        before = self._batch_files(table.name, batch_col, batch)
         (self._by_server(df.select(*table.columns).withColumn(batch_col, F.lit(batch)), table)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("server_id", batch_col).parquet(self.path(table.name)))
+        if not whole:
+            return
+        after = self._batch_files(table.name, batch_col, batch)
+        none = self.spark.createDataFrame([], StructType([f for f in table.schema.fields if f.name != "server_id"]))
+        for folder, files in before.items():
+            if after.get(folder) == files:
+                none.write.mode("overwrite").parquet(folder)
+
+    def _batch_files(self, name: str, batch_col: str, batch: str) -> dict[str, set[str]]:
+        """The data files of one delivery in each server's folder, at most one folder a server."""
+        fs, pattern = _hadoop_path(self.spark, f"{self.path(name)}/server_id=*/{batch_col}={batch}/*.parquet")
+        found: dict[str, set[str]] = {}
+        for file in fs.globStatus(pattern) or ():
+            found.setdefault(str(file.getPath().getParent()), set()).add(file.getPath().getName())
+        return found
 
     def overwrite_small(self, df: DataFrame, name: str) -> None:
         """Replace a small table by writing its next version.
@@ -175,6 +198,38 @@ class FleetStore:
         while len(made) > 3:
             remove_own_path(self.spark, made.pop(0))
 
+    def purge(self, table: LogTable, batch_col: str, cutoff: str) -> DataFrame:
+        """Remove a log table's rows from before ``cutoff``; returns removed and kept rows per server.
+
+        Only deliveries of a server that hold such rows are rewritten.  Their other rows are first
+        copied aside; a run that was interrupted while it rewrote them is finished from that copy by the next one,
+        so no row to keep is lost.
+        """
+        time, part = F.col(table.time_col), ["server_id", batch_col]
+        expired = time < F.lit(cutoff).cast("timestamp_ntz")
+        counts, aside = self.staging_path(f"purge_counts/{table.name}"), f"_purges/{table.name}"
+        (self.read_batches(table, batch_col).groupBy(*part)
+         .agg(F.count_if(expired).alias("removed_rows"), F.count_if(~expired).alias("kept_rows"),
+              F.min(F.when(~expired, time)).alias("oldest_kept")).write.parquet(counts))
+        begun = self.read_small(aside)
+        if begun is not None:
+            self._overwrite_parts(begun, table, batch_col)
+        found = self.spark.read.parquet(counts)
+        stored = self.read_batches(table, batch_col)
+        kept = stored.join(found.where("removed_rows > 0").select(*part), part, "left_semi").where(~expired).select(*stored.columns)
+        self.overwrite_small(kept, aside)
+        self._overwrite_parts(self.read_small(aside), table, batch_col)
+        none = self.spark.createDataFrame([], StructType([f for f in table.schema.fields if f.name != "server_id"]))
+        for r in found.where("removed_rows > 0 and kept_rows = 0").select(*part).toLocalIterator():
+            none.write.mode("overwrite").parquet(f"{self.path(table.name)}/server_id={r['server_id']}/{batch_col}={r[batch_col]}")
+        self.overwrite_small(self.spark.createDataFrame([], stored.schema), aside)
+        return found.groupBy("server_id").agg(*[F.sum(c).alias(c) for c in ("removed_rows", "kept_rows")], F.min("oldest_kept").alias("oldest_kept"))
+
+    def _overwrite_parts(self, rows: DataFrame, table: LogTable, batch_col: str) -> None:
+        (rows.hint("rebalance", "server_id", batch_col).sortWithinPartitions("server_id", batch_col, table.time_col)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("server_id", batch_col).parquet(self.path(table.name)))
+
     def upsert_rollup(self, fresh: DataFrame, as_of: str | None = None,
                       replace: DataFrame | None = None) -> None:
         """Replace rollup rows by ``(server_id, hour_bucket)``; stored keys absent from ``fresh`` stay.

@@ -17,24 +17,26 @@ tables are recomputed, per micro-batch, only for the groups the batch touches
 from __future__ import annotations
 
 import datetime
+import threading
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetlens.functions import text, timeops
-from fleetlens.operators import health, security, sessions, traffic, validate
+from fleetlens.operators import fleet, health, security, sessions, traffic, validate
 from fleetlens.plans.ingest import FleetIngest
 from fleetlens.schemas import LOG_TABLES, LogTable
 from fleetlens.session import run_root
-from fleetlens.sources.store import FleetStore, quarantine_schema
+from fleetlens.sources.store import FleetStore
 from fleetlens.sources.tables import read_raw, stream_source
 
 BATCH_COL = "batch"
 
 
 class VersionLog:
-    """Every valid (normalised) row version that one stream has seen of a log table.
+    """Every row version that one stream has seen of a log table: valid and normalised, or, for ingest, as delivered.
 
     Stored as ``<root>/versions/<stream>/server_id=N/batch=E/``: micro-batches are
     numbered per stream, so each has a log of its own.  ``accepted()``
@@ -108,10 +110,9 @@ def _validate_batch(batch: DataFrame, log: VersionLog, epoch: int) -> DataFrame:
     store, table = log.store, log.table
     registry = store.registry()
     checked = validate.check_log_rows(batch, table, registry).persist()
-    q = [f.name for f in quarantine_schema(table.schema).fields]
-    (checked.where(F.size("reasons") > 0).select(*q).write.mode("overwrite")
+    (validate.as_delivered(checked.where(F.size("reasons") > 0), table).write.mode("overwrite")
      .parquet(f"{store.quarantine_path(log.stream)}/{BATCH_COL}={int(epoch)}"))
-    valid = checked.where(F.size("reasons") == 0).drop("reasons")
+    valid = checked.where(F.size("reasons") == 0).select(*table.columns)
     log.write(valid, epoch)
     keys = valid.select(*table.key).distinct().persist()
     keys.count()
@@ -119,13 +120,15 @@ def _validate_batch(batch: DataFrame, log: VersionLog, epoch: int) -> DataFrame:
     return keys
 
 
-def _start(spark: SparkSession, source: str, table: LogTable, handler: Callable[[DataFrame, int], None],
-           checkpoint: str, max_files_per_trigger: int | None, trigger: dict | None,
-           file_glob: str | None = None) -> None:
-    """Run ``handler`` on every micro-batch of the files landing in folder ``source``.
+def _launch(spark: SparkSession, source: str, table: LogTable, handler: Callable[[DataFrame, int], None],
+            checkpoint: str, max_files_per_trigger: int | None = None, trigger: dict | None = None,
+            file_glob: str | None = None, prepare: Callable[[DataFrame], DataFrame] | None = None,
+            mode: str = "append") -> StreamingQuery:
+    """Start to run ``handler`` on every micro-batch of the files landing in folder ``source``.
 
     ``file_glob`` restricts the stream to matching file names (a delivery
-    folder holds every table's files side by side).
+    folder holds every table's files side by side).  ``prepare`` plans
+    stateful steps before the handler, which then gets what ``mode`` emits.
     """
     reader = spark.readStream.schema(table.schema)
     if file_glob:
@@ -133,10 +136,9 @@ def _start(spark: SparkSession, source: str, table: LogTable, handler: Callable[
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     stream = reader.parquet(source)
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    query = writer.start()
-    query.awaitTermination()
+    stream = prepare(stream) if prepare else stream
+    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint).outputMode(mode)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 class FleetStreams:
@@ -155,10 +157,21 @@ class FleetStreams:
     def _checkpoint(self, name: str) -> str:
         return f"{self.checkpoint_root}/{name}"
 
-    def _run(self, name: str, source: str, table: LogTable, handler, max_files_per_trigger=None,
-             trigger=None, file_glob=None) -> None:
-        _start(self.spark, source, table, handler, self._checkpoint(name), max_files_per_trigger, trigger,
-               file_glob)
+    def _run(self, name: str, source: str, table: LogTable, handler, **kw) -> None:
+        _launch(self.spark, source, table, handler, self._checkpoint(name), **kw).awaitTermination()
+
+    def _timely(self, table: LogTable, lateness: str) -> Callable[[DataFrame], DataFrame]:
+        """Plans valid rows, one per key, of which those later than ``lateness`` are dropped; ``event_time`` is theirs.
+
+        Keys are remembered for as long, so state stays bounded and no version log is kept.
+        Of a key's versions the first to arrive counts.
+        """
+        def plan(raw: DataFrame) -> DataFrame:
+            checked = validate.check_log_rows(raw, table, self.store.registry())
+            event_time = F.timestamp_seconds(timeops.seconds(table.time_col)).alias("event_time")
+            return (checked.where(F.size("reasons") == 0).select(*table.columns, event_time)
+                    .withWatermark("event_time", lateness).dropDuplicatesWithinWatermark(list(table.key)))
+        return plan
 
     # ---------------------------------------------------------------- ingest
     def run_ingest(self, source: str, table_name: str, **kw) -> DataFrame:
@@ -169,25 +182,74 @@ class FleetStreams:
         ``stream`` of the store, brought up to date when a run has drained the
         landed files, or after each micro-batch of a run that never ends.
         """
-        name = f"ingest_{table_name}"
-        log = VersionLog(self.store, LOG_TABLES[table_name], name)
+        log = VersionLog(self.store, LOG_TABLES[table_name], f"ingest_{table_name}")
         endless = "processingTime" in (kw.get("trigger") or {})
 
-        def settle() -> None:
-            broken = self.spark.read.schema(quarantine_schema(log.table.schema)).parquet(self.store.quarantine_path(name))
-            seen = log.all_versions().unionByName(broken.select(*log.table.columns))
-            FleetIngest(self.store).ingest_log(seen, log.table, "stream")
-
         def handle(batch: DataFrame, epoch: int) -> None:
-            _validate_batch(batch, log, epoch).unpersist()
+            log.write(batch, epoch)
             if endless:
-                settle()
+                self._settle(log)
 
-        self._run(name, source, log.table, handle, **kw)
-        if self.store.exists(f"quarantine/{name}"):
-            settle()
+        self._run(log.stream, source, log.table, handle, **kw)
+        self._settle(log)
         return self.store.read(table_name)
 
+    def _settle(self, log: VersionLog) -> None:
+        """Check all rows that an ingest stream has landed, as delivered, and store them as the delivery ``stream``."""
+        FleetIngest(self.store).ingest_log(log.all_versions(), log.table, "stream")
+
+    def run_fleet(self, sources: dict[str, dict], **kw) -> DataFrame:
+        """Ingest several log tables at once and keep all derived tables current; returns ``fleet_status``.
+
+        ``sources`` gives for each table where its files land (``source`` and, if needed, ``file_glob``).
+        Every table has a stream and a checkpoint of its own.  Landed rows are checked and stored, and what follows from
+        them is refreshed, when all streams have drained, or after each micro-batch of a run that never ends.  One
+        table is settled at a time, so streams never write the registry or the alerts together.
+        """
+        endless, turn = "processingTime" in (kw.get("trigger") or {}), threading.Lock()
+        if self.store.read_small("servers_as_loaded") is None:
+            self.store.overwrite_small(self.store.registry(), "servers_as_loaded")
+        logs = {name: VersionLog(self.store, LOG_TABLES[name], f"ingest_{name}") for name in sources}
+
+        def settle(log: VersionLog) -> None:
+            with turn:
+                self._settle(log)
+                self._refresh(log.table.name)
+
+        def handler(log: VersionLog) -> Callable[[DataFrame, int], None]:
+            def handle(batch: DataFrame, epoch: int) -> None:
+                log.write(batch, epoch)
+                if endless:
+                    settle(log)
+            return handle
+
+        running = [_launch(self.spark, table=log.table, handler=handler(log), checkpoint=self._checkpoint(log.stream),
+                           **sources[name], **kw) for name, log in logs.items()]
+        try:
+            for query in running:
+                query.awaitTermination()
+        finally:
+            for query in running:
+                query.stop()
+        for log in logs.values():
+            settle(log)
+        return fleet.fleet_status(**{name: self.store.read(name) for name in (
+            "servers", *LOG_TABLES, "hourly_rollup", "alerts")})
+
+    def _refresh(self, name: str) -> None:
+        """Bring the tables that follow from a stored log table up to date with it."""
+        job = FleetIngest(self.store)
+        if name == "sessions":
+            # From the values as loaded, so that a session replaced by an earlier one counts no more.
+            loaded = self.store.read_small("servers_as_loaded")
+            self.store.overwrite_small(sessions.refresh_last_seen(loaded, self.store.read(name)), "servers")
+        elif name == "app_logs":
+            # The stream holds every request, so hours that a recount finds empty go.
+            self.store.upsert_rollup(traffic.hourly_rollup(self.store.read(name), _now()), replace=self.store.read("hourly_rollup"))
+        elif name == "security_logs":
+            job.correct_security_alerts(self.store.read(name), _now())
+            job.detect_brute_force(_now())
+
     # ---------------------------------------------------------------- last seen
     def run_last_seen(self, source: str, **kw) -> DataFrame:
         """Keep ``last_seen`` in the stored registry current from streamed sessions.
@@ -229,20 +291,14 @@ class FleetStreams:
 
         def handle(batch: DataFrame, epoch: int) -> None:
             keys = _validate_batch(batch, log, epoch)
-            rows = log.accepted_for(keys)
-            due = security.security_alerts(rows, _now())
-            ids = keys.select(F.concat_ws("/", F.lit("SECURITY_BLOCK"), "server_id", "sec_log_id").alias("alert_id"))
-            gone = (self.store.read("alerts").join(ids, "alert_id", "left_semi")
-                    .join(due.select("alert_id", "details"), ["alert_id", "details"], "left_anti"))
-            if not gone.isEmpty():
-                self.store.withdraw_alerts(gone)
-            self.store.append_alerts(due)
+            FleetIngest(self.store).correct_security_alerts(log.accepted_for(keys), _now())
             keys.unpersist()
 
         self._run("security_alerts", source, log.table, handle, **kw)
         return self.store.read("alerts").where(F.col("alert_type") == "SECURITY_BLOCK")
 
-    def run_brute_force(self, source: str, settle_seconds: int = 600, closed: bool = False, **kw) -> DataFrame:
+    def run_brute_force(self, source: str, settle_seconds: int = 600, closed: bool = False,
+                        lateness: str | None = None, **kw) -> DataFrame:
         """BRUTE_FORCE alerts for bursts, each written once with its final count.
 
         Every micro-batch recounts the bursts of the (server, address, minute)
@@ -255,7 +311,26 @@ class FleetStreams:
         short, and an earlier late hit yields a second alert with the earlier
         first attempt.  ``closed`` tells that the landed files complete the
         history: no burst is then alerted before all are counted.
+
+        With ``lateness`` (``"10 minutes"``) hits that arrive later than that behind the latest event are
+        dropped.  Each burst is then alerted once, when its minute closes, from the
+        stream's own state: no stored rows are read, and rejected rows are left to the ingest stream.
         """
+        if lateness:
+            table = LOG_TABLES["security_logs"]
+
+            def bursts(raw: DataFrame) -> DataFrame:
+                hits = security.burst_candidates(self._timely(table, lateness)(raw))
+                return (hits.groupBy("server_id", "client_ip", F.window("event_time", "1 minute"))
+                        .agg(F.count(F.lit(1)).alias("attempt_count"), F.min("sec_timestamp").alias("first_attempt"),
+                             F.max("sec_timestamp").alias("last_attempt"))
+                        .where(F.col("attempt_count") >= security.BURST_MIN_ATTEMPTS))
+
+            def alert(batch: DataFrame, epoch: int) -> None:
+                self.store.append_alerts(security.burst_alerts(batch, _now()))
+
+            self._run("brute_force_timely", source, table, alert, prepare=bursts, **kw)
+            return self.store.read("alerts").where(F.col("alert_type") == "BRUTE_FORCE")
         log = VersionLog(self.store, LOG_TABLES["security_logs"], "brute_force")
         state = "brute_force_bursts"
         group = ["server_id", "client_ip", "_minute"]
@@ -303,8 +378,27 @@ class FleetStreams:
         return latest.strftime("%Y-%m-%d %H:%M:%S")
 
     # ---------------------------------------------------------------- rollups
-    def run_hourly_rollup(self, source: str, **kw) -> DataFrame:
-        """Upsert the hours streamed requests touch, recounted from all accepted requests."""
+    def run_hourly_rollup(self, source: str, lateness: str | None = None, **kw) -> DataFrame:
+        """Upsert the hours streamed requests touch, recounted from all accepted requests.
+
+        With ``lateness`` (``"1 day"``) requests that arrive later than that behind the latest one are dropped and
+        hours are counted in the stream's own state: no stored rows are read, and rejected rows are left to the
+        ingest stream.
+        """
+        if lateness:
+            table = LOG_TABLES["app_logs"]
+
+            def hours(raw: DataFrame) -> DataFrame:
+                return (self._timely(table, lateness)(raw).groupBy("server_id", F.window("event_time", "1 hour"))
+                        .agg(F.count(F.lit(1)).alias("request_count"),
+                             F.count_if(F.col("status_code") >= 400).alias("error_count")))
+
+            def upsert(batch: DataFrame, epoch: int) -> None:
+                hour = timeops.from_seconds(F.unix_seconds("window.start")).alias("hour_bucket")
+                self.store.upsert_rollup(batch.select("server_id", hour, "request_count", "error_count"), as_of=_now())
+
+            self._run("hourly_rollup_timely", source, table, upsert, prepare=hours, mode="update", **kw)
+            return self.store.read("hourly_rollup")
         log = VersionLog(self.store, LOG_TABLES["app_logs"], "hourly_rollup")
 
         def handle(batch: DataFrame, epoch: int) -> None:
@@ -467,11 +561,17 @@ def stream_ingest_security_logs(spark: SparkSession, source_dir: str, as_of: str
     s = _streams_for(spark, source_dir, "stream_ingest_security_logs")
     stored = s.run_ingest(**stream_source(spark, source_dir, "security_logs"), table_name="security_logs")
     job = FleetIngest(s.store)
-    job.raise_security_alerts(as_of)
+    job.correct_security_alerts(stored, as_of)
     job.detect_brute_force(as_of)
     return stored
 
 
+def stream_fleet_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream all five logs into one store, keep its derived tables current and report one line per server."""
+    s = _streams_for(spark, source_dir, "stream_fleet_store")
+    return s.run_fleet({name: stream_source(spark, source_dir, name) for name in LOG_TABLES})
+
+
 def stream_last_seen(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _streams_for(spark, source_dir, "stream_last_seen")
     return s.run_last_seen(**stream_source(spark, source_dir, "sessions"))
