@@ -85,7 +85,7 @@ def drop_repeated_passages(docs: DataFrame, long_words: int = 50, id_col: str =
 
     Every run of whole lines with ``long_words`` words or more that occurs in
     several documents stays in the one with the smallest id and goes from the
-    others; so do shorter runs of two lines or more that are cut alike (see
+    others, unless that one loses a part of it to an even earlier document; so do shorter runs of two lines or more that are cut alike (see
     ``passages``).  Hashes of the runs tell which may repeat; these are
     grouped by digest and full text, so only equal bytes count as repeats.
     Short single lines are never removed on their own.
@@ -119,13 +119,21 @@ def drop_repeated_passages(docs: DataFrame, long_words: int = 50, id_col: str =
         rows.join(likely.hint("shuffle_merge"), ["id", "version"])
         .select("id", "version", F.inline(bound(lines, bodies_of))).withColumn("digest", F.sha2("body", 256)), "bodies")
     keepers = staged.table(repeated(bodies, "digest", "body"), "keepers")
-    gone = staged.table(
-        bodies.select("id", "version", "run", "digest").join(keepers, "digest").where(F.col("id") > F.col("keeper"))
-        .groupBy("id", "version").agg(F.collect_set("run").alias("runs")), "gone")
-    for name in ("found", "bodies", "keepers"):
+    copies = staged.table(bodies.select("id", "version", "run", "digest").join(keepers.select("digest", "keeper"), "digest"), "copies")
+
+    def taken_lines(copies: DataFrame) -> DataFrame:
+        lines_of = F.transform(F.collect_set("run"), lambda run: F.sequence(run["first"], run["last"]))
+        return (copies.where(F.col("id") > F.col("keeper")).groupBy("id", "version")
+                .agg(F.array_distinct(F.flatten(lines_of)).alias("taken")))
+
+    # A run goes only if its keeper keeps it whole, even if all that could go did.
+    own = copies.where(F.col("id") == F.col("keeper")).join(taken_lines(copies), ["id", "version"], "left")
+    touched = F.arrays_overlap("taken", F.sequence("run.first", "run.last"))
+    whole = own.where(~F.coalesce(touched, F.lit(False))).select("digest").distinct()
+    gone = staged.table(taken_lines(copies.join(whole, "digest", "left_semi")), "gone")
+    for name in ("found", "bodies", "keepers", "copies"):
         staged.drop(name)
-    taken = F.array_distinct(F.flatten(F.transform("runs", lambda run: F.sequence(run["first"], run["last"]))))
-    cut = rows.join(gone.hint("shuffle_merge"), ["id", "version"], "left").withColumn("taken", taken)
+    cut = rows.join(gone.hint("shuffle_merge"), ["id", "version"], "left")
     text = bound(lines, lambda lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "taken"), lambda i: F.get(lines, i)), "\n"))
     places = F.size(F.array_except("taken", F.transform("taken", lambda i: i + 1)))

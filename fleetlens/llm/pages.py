@@ -41,6 +41,8 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
           "th": {"td", "th"}, "option": {"option"}}
 #: Elements nested deeper become siblings, as in browsers.
 MAX_DEPTH = 200
+#: Children that are matched at once with as many of another page.
+PIECE = 64
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -57,10 +59,11 @@ def roles_in(names: str) -> frozenset[str]:
 class Node:
     """An element: its label, its child elements and the blocks of text that it holds itself.
 
-    ``measure`` tells whether it is or holds the article or the page's headline, and how much text it holds.
+    ``measure`` tells whether it is or holds the article or the page's headline, and how much text it holds;
+    ``shape`` is equal for elements that nest the same tags, and ``nodes`` counts them.
     """
 
-    __slots__ = ("tag", "names", "roles", "kids", "blocks", "has_main", "has_title", "size")
+    __slots__ = ("tag", "names", "roles", "kids", "blocks", "has_main", "has_title", "size", "shape", "nodes")
 
     def __init__(self, tag: str, names: frozenset[str] = frozenset(), roles: frozenset[str] = frozenset()):
         self.tag, self.names, self.roles = tag, names, roles
@@ -68,6 +71,7 @@ class Node:
         self.blocks: list[tuple[int, str]] = []
         self.has_main = self.has_title = False
         self.size = 0
+        self.shape, self.nodes = 0, 1
 
 
 class TreeBuilder(HTMLParser):
@@ -172,37 +176,51 @@ def content_tree(html: str) -> Node:
             if kids and kids[-1].tag == kid.tag and kids[-1].names == kid.names:
                 kids[-1].kids += kid.kids
                 kids[-1].blocks += kid.blocks
+                kids[-1].shape, kids[-1].nodes = hash((kids[-1].shape, kid.shape)), kids[-1].nodes + kid.nodes - 1
                 kids[-1].has_main |= kid.has_main
             else:
                 kids.append(kid)
         if node.has_main and not inside:  # beside the article stands nothing of it
             kids, node.blocks = [k for k in kids if k.has_main], []
         node.kids = kids
+        node.shape, node.nodes = hash((node.tag, *(kid.shape for kid in kids))), 1 + sum(kid.nodes for kid in kids)
 
     prune(builder.root, False)
     return builder.root
 
 
 def match_trees(a: Node, b: Node, found: dict) -> int:
-    """Simple tree matching: the most node pairs that two trees share in order, remembered in ``found``."""
+    """Simple tree matching: how many node pairs two trees share in order; ``found`` remembers the pairs of children.
+
+    Children of equal shape at both starts and both ends match each other.  The rest is matched in pieces
+    of ``PIECE`` children, so the time grows with the length of a page, not with its square.
+    """
     if a.tag != b.tag:
         return 0
     key = id(a), id(b)
     if key not in found:
-        best = [[0] * (len(b.kids) + 1) for _ in range(len(a.kids) + 1)]
-        for i, x in enumerate(a.kids):
-            for j, y in enumerate(b.kids):
-                best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + match_trees(x, y, found))
-        found[key] = best[-1][-1] + 1, best
+        start, most = 0, min(len(a.kids), len(b.kids))
+        while start < most and a.kids[start].shape == b.kids[start].shape:
+            start += 1
+        stop = 0
+        while stop < most - start and a.kids[-1 - stop].shape == b.kids[-1 - stop].shape:
+            stop += 1
+        left, right = a.kids[start:len(a.kids) - stop], b.kids[start:len(b.kids) - stop]
+        pairs = [*zip(a.kids[:start], b.kids[:start]), *zip(a.kids[len(a.kids) - stop:], b.kids[len(b.kids) - stop:])]
+        total = 1 + sum(x.nodes for x, _ in pairs)
+        for i in range(0, min(len(left), len(right)), PIECE):
+            total += match_children(left[i:i + PIECE], right[i:i + PIECE], pairs, found)
+        found[key] = total, pairs
     return found[key][0]
 
 
-def aligned(a: Node, b: Node, found: dict):
-    """The pairs of nodes that ``match_trees`` matched, the roots first."""
-    yield a, b
-    if not (a.kids and b.kids):
-        return
-    best, i, j = found[id(a), id(b)][1], len(a.kids), len(b.kids)
+def match_children(left: list[Node], right: list[Node], pairs: list[tuple[Node, Node]], found: dict) -> int:
+    """Add the best pairs in order of two lists of children to ``pairs``; returns how many nodes they match."""
+    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
+    for i, x in enumerate(left):
+        for j, y in enumerate(right):
+            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + match_trees(x, y, found))
+    i, j = len(left), len(right)
     while i and j:
         if best[i][j] == best[i - 1][j]:
             i -= 1
@@ -210,7 +228,16 @@ def aligned(a: Node, b: Node, found: dict):
             j -= 1
         else:
             i, j = i - 1, j - 1
-            yield from aligned(a.kids[i], b.kids[j], found)
+            pairs.append((left[i], right[j]))
+    return best[-1][-1]
+
+
+def aligned(a: Node, b: Node, found: dict):
+    """The pairs of nodes that ``match_trees`` matches, the roots first."""
+    yield a, b
+    match_trees(a, b, found)
+    for x, y in found[id(a), id(b)][1]:
+        yield from aligned(x, y, found)
 
 
 def every(node: Node):
@@ -224,7 +251,8 @@ def extract_texts(pages: list[str], constant: float = 0.6, least: int = 5) -> li
 
     All trees are aligned with that of the page with most nodes.  A block that
     stands in the same place of at least ``constant`` of the different pages,
-    and ``least`` of them, belongs to the template; what varies is content.  Pages
+    and ``least`` of them, belongs to the template; what varies is content.  Of
+    fewer pages, all must share it, and within a marked article it stays.  Pages
     that share their longest other block count as one, so copies of an article
     never make it look like template.
     """
@@ -236,14 +264,16 @@ def extract_texts(pages: list[str], constant: float = 0.6, least: int = 5) -> li
     seen = defaultdict(set)
     for tree, (first, second, *_) in zip(trees, longest):
         found: dict = {}
-        match_trees(pattern, tree, found)
         for a, b in aligned(pattern, tree, found):
             places[id(b)] = id(a)
             for _, text in b.blocks:
                 seen[id(a), text].add(second if text == first else first)
-    enough = max(least, constant * len({own[0] for own in longest}))
+    different = len({own[0] for own in longest})
+    usual = max(least, constant * different)
     texts = []
-    for own in blocks:
+    for tree, own in zip(trees, blocks):
+        # A marked article is its site's own word on what is content, which few pages can't refute.
+        enough = usual if tree.has_main else max(2, min(different, usual))
         content = [b for n, b in own if len(seen.get((places.get(id(n)), b[1]), ())) < enough]
         texts.append(" ".join(text for _, text in sorted(content)))
     return texts

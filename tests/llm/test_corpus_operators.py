@@ -167,6 +167,17 @@ def test_short_shared_runs_of_lines_go_whole(make_docs):
     assert sorted(found) == sorted([(i, *e) for i, e in expected.items()] + [(1, rows[-1][1], 0)])
 
 
+def test_a_passage_stays_whole_in_some_document(make_docs):
+    """Lines B C, A B C and A B: the second document loses B C to the first, so the third keeps A B."""
+    rng = random.Random(11)
+    a, b, c = (prose(rng, 30) for _ in range(3))
+    docs = make_docs([(1, f"{b}\n{c}", None, None), (2, f"{a}\n{b}\n{c}", None, None), (3, f"{a}\n{b}", None, None),
+                      (4, f"{b}\n{c}", None, None), (None, f"{b}\n{c}", None, None), (5, f"{prose(rng, 60_000)}\n{b}\n{c}", None, None)])
+    found = {r.doc_id: r.text for r in drop_repeated_passages(docs).collect()}
+    assert (found[1], found[2], found[3], found[4], found[None]) == (f"{b}\n{c}", a, f"{a}\n{b}", "", f"{b}\n{c}")
+    assert b not in found[5] and len(found[5]) > 200_000
+
+
 def test_languages_are_told_apart(make_docs):
     rng = __import__("random").Random(2)
     kinds = {"aa": "abcdefgh", "bb": "mnopqrst"}

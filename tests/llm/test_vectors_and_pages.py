@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import random
+import time
 
 import numpy as np
+import pytest
+from invented_text import prose
 
 from fleetlens.llm.pages import extract_pages, extract_texts
 from fleetlens.llm.vectors import near_vectors
@@ -71,3 +74,28 @@ def test_names_that_only_mention_a_role_lose_no_text():
             (f"<main>{story}<div id='comments'><article class='comment'>{'I like it. ' * 9}</article></div></main>", whole),
             (f"<article>{story}<div class='related-posts'>{'Another story. ' * 9}</div></article>", whole)]:
         assert extract_texts([html]) == [text], html
+
+
+@pytest.mark.parametrize("count", [2, 4, 12])
+def test_unnamed_template_text_goes_and_varying_text_stays(spark, count):
+    """Made-up sites whose elements have no telling names: only their repetition shows the template."""
+    rng = random.Random(count)
+    rows, expected = [], {}
+    for i in range(count):
+        story = [prose(rng, 12) for _ in range(rng.randint(1, 6))]
+        html = f"<div class='strip'>We value your privacy.</div><div><h2>{i} {story[0]}</h2>" + "".join(
+            f"<p>{p}</p>" for p in story[1:]) + "</div><div><p>All rights reserved.</p></div>"
+        rows.append((i, f"https://site{count}.example/{i}", html, "x"))
+        expected[i] = " ".join([f"{i} {story[0]}", *story[1:]])
+    rows += [(100, "https://alone.example/", "<p>We value your privacy.</p>", "x"), (None, None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")  # the last column clashes
+    found = {r.page_id: r.text for r in extract_pages(pages).collect()}
+    assert found == expected | {100: "We value your privacy.", None: ""}
+    assert extract_pages(pages.limit(0)).count() == 0
+
+
+def test_long_pages_are_matched_in_little_time():
+    pages = ["".join(f"<h2>{n} {i}</h2><p>{i * n} words</p>" for i in range(4000 + 500 * n)) for n in (1, 2)]
+    start = time.process_time()
+    texts = extract_texts(pages)
+    assert time.process_time() - start < 5 and [t.count("words") for t in texts] == [4500, 5000]
