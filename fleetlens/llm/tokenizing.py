@@ -18,8 +18,13 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: The same for texts in which white-space characters stand alone; it needs no look ahead.
 PLAIN_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s"""
 SPACES = re.compile(r"\s\s")
-#: What word-level BPE parts from the words around it: contractions, digits and runs of marks.
-APART = re.compile(r"'(?:[stmd]|re|ve|ll)|[\d¹²³¼½¾]|(?:[^\w\s]|_)+")
+#: The digits and the marks among common characters (see ``COMMON``), as parts of a character class.
+DIGITS = "0-9¹²³¼½¾"
+MARKS = ("\\0-\\x08\\x0e-\\x1b!-/:-@\\[-`{-\\x84\\x86-\\x9f\\xa1-\\xa9\\xab-\\xb1\\xb4\\xb6-\\xb8\\xbb\\xbf\\xd7\\xf7"
+         "\\u2010-\\u2027\\u20ac\\u2122\\u3001-\\u3004\\u3008-\\u3020\\u30a0\\u30fb\\U0001f300-\\U0001f64f_")
+#: What word-level BPE parts from the words around it: contractions, digits and runs of marks.  It starts with one
+#: class, so that the search passes over letters quickly.
+APART = re.compile(f"([{DIGITS}{MARKS}](?:(?<=')(?:[stmd]|re|ve|ll)|(?<![{DIGITS}])[{MARKS}]*|))")
 #: Characters that all Unicode versions class and lower-case alike and that are already composed: Latin letters,
 #: usual marks, kana, common Han characters, Hangul syllables and pictographs.
 COMMON = re.compile("[\0-\n\r\x0e-\x1b\x20-\x84\x86-\x9f\xa1-\u012f\u0131-\u024f\u2010-\u2027\u20ac\u2122\u3001-\u3006\u3008-\u3020"
@@ -98,7 +103,7 @@ class TextEncoder:
         if not COMMON.fullmatch(text):
             return self._library(text)
         if self.words:
-            apart = APART.sub(r" \g<0> ", text.lower())
+            apart = " ".join(APART.split(text.lower()))
             found = self.quick[0](apart.replace("\n", " ").replace("\t", " ").replace("\r", " ") + " ")
         else:
             try:
