@@ -195,7 +195,7 @@ def event_type_traffic(app_logs: DataFrame, event_types: DataFrame) -> DataFrame
         F.count(F.lit(1)).alias("requests"),
         F.count_distinct("client_ip").alias("distinct_clients"),
         F.count_distinct("server_id").alias("servers"))
-    names = F.broadcast(event_types.select("event_type_id", "event_name"))
+    names = event_types.select("event_type_id", "event_name")
     return agg.join(names, "event_type_id", "left").select(
         "event_type_id", "event_name", "requests", "distinct_clients", "servers")
 
