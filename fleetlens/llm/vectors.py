@@ -51,10 +51,11 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.93, pivots: int = 8
     """Link vectors of one label whose cosine is at least ``least_cosine`` and group them by links.
 
     On the unit sphere that cosine is a distance.  Each vector's home cell is
-    that of its nearest pivot; it is copied to every other cell whose border
-    lies within the distance, so a cell holds all partners of the vectors at
-    home in it and is joined on its own.  Cells are cut into blocks of about
-    ``block`` vectors, and each task compares two blocks in double precision.
+    that of its nearest pivot; it is copied to every earlier cell whose border
+    lies within the distance.  So two partners meet in exactly one cell, the
+    earlier of their homes, and each cell is joined on its own.  Cells are cut
+    into blocks of about ``block`` vectors, and each task compares two blocks in
+    double precision, once for both sides.
     Equal vectors are compared once.  At most ``pivots`` vectors, those with the
     smallest hashes, serve as pivots; they change the speed, never the links.
 
@@ -89,8 +90,8 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.93, pivots: int = 8
                 far = np.array([np.sum((v - p) ** 2) for _, p in centres])
                 home = int(np.argmin(far))
                 apart = np.array([np.linalg.norm(p - centres[home][1]) for _, p in centres])
-                near = far - far[home] <= 2 * reach * apart
-                found += [(i, centres[j][0], j == home) for j in np.flatnonzero(near | (np.arange(len(far)) == home))]
+                earlier = np.flatnonzero(far[:home] - far[home] <= 2 * reach * apart[:home])
+                found += [(i, centres[j][0], j == home) for j in (*earlier, home)]
             taken = pa.array([f[0] for f in found], pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(c).take(taken) for c in ("label", "rep", "copies", "vector")]
@@ -106,31 +107,36 @@ def near_vectors(vectors: DataFrame, least_cosine: float = 0.93, pivots: int = 8
 
     def gather(table: pa.Table) -> pa.Table:
         matrix = np.array(table.column("vector").to_pylist(), float)
-        return pa.table({c: table.column(c).slice(0, 1) for c in ("label", "width", "cell", "home")} | {
+        return pa.table({c: table.column(c).slice(0, 1) for c in ("label", "width", "cell", "home", "part")} | {
             "ids": pa.array([table.column("rep").to_pylist()]), "counts": pa.array([table.column("copies").to_pylist()]),
             "matrix": pa.array([unit(matrix).tobytes()], pa.binary())})
 
     blocks = staged.table(
         spread.join(sizes, group).withColumn("part", F.pmod(F.xxhash64("rep"), F.col("parts")))
         .groupBy(*group, "part").applyInArrow(
-            gather, f"label {fields['label']}, width int, cell int, home boolean, ids array<{fields['rep']}>, "
+            gather, f"label {fields['label']}, width int, cell int, home boolean, part long, ids array<{fields['rep']}>, "
                     "counts array<long>, matrix binary"), "blocks")
-    others = blocks.select("label", "width", "cell", *[F.col(c).alias(f"other_{c}") for c in ("ids", "counts", "matrix")])
-    pairs = blocks.where("home").join(others, ["label", "width", "cell"]).select(
-        "width", "ids", "matrix", "other_ids", "other_counts", "other_matrix")
+    others = blocks.select("label", "width", "cell", *[F.col(c).alias(f"other_{c}") for c in ("home", "part", "ids", "counts", "matrix")])
+    pairs = (blocks.where("home").join(others, ["label", "width", "cell"]).where("not other_home or part <= other_part")
+             .select("width", (F.col("other_home") & (F.col("part") == F.col("other_part"))).alias("same"),
+                     "ids", "counts", "matrix", "other_ids", "other_counts", "other_matrix"))
 
     def compare(batches):
         for batch in batches:
             for k in range(batch.num_rows):
-                width, ids, left, other, counts, right = (batch.column(c)[k].as_py() for c in batch.schema.names)
+                width, same, ids, own_counts, left, other, counts, right = (batch.column(c)[k].as_py() for c in batch.schema.names)
                 ids, other = np.array(ids), np.array(other)
                 close = np.frombuffer(left).reshape(-1, width) @ np.frombuffer(right).reshape(-1, width).T >= least_cosine
                 close &= ids[:, None] != other[None, :]
                 links = close @ np.array(counts, np.int64)
+                nodes = ids
+                if not same:
+                    links = np.concatenate([links, np.array(own_counts, np.int64) @ close])
+                    nodes = np.concatenate([ids, other])
                 r, c = spanning_links(close)
                 linked = np.flatnonzero(links)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.concatenate([ids[linked], ids[r]])),
+                    [pa.array(np.concatenate([nodes[linked], ids[r]])),
                      pa.array(np.concatenate([np.zeros(len(linked), np.int64), other[c]]), mask=np.arange(len(linked) + len(r)) < len(linked)),
                      pa.array(np.concatenate([links[linked], np.zeros(len(r), np.int64)]))], ["a", "b", "links"])
 

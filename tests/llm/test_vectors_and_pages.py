@@ -99,3 +99,15 @@ def test_long_pages_are_matched_in_little_time():
     start = time.process_time()
     texts = extract_texts(pages)
     assert time.process_time() - start < 5 and [t.count("words") for t in texts] == [4500, 5000]
+
+
+def test_every_vector_counts_its_links_across_cells_and_copies(spark):
+    """Close directions around a circle have partners in the next cell; odd ids repeat the vector before them."""
+    angles = np.repeat(np.linspace(0, 2 * np.pi, 90, endpoint=False), 2)
+    rows = [(i, [float(np.cos(a)), float(np.sin(a))], "all", i % 7) for i, a in enumerate(angles)]
+    unit = np.array([r[1] for r in rows])
+    expected = ((unit @ unit.T) / np.outer(*[np.linalg.norm(unit, axis=1)] * 2) >= 0.93).sum(1) - 1
+    docs = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label string, links int")
+    for pivots, block in ((1, 7), (8, 11), (8, 1024)):
+        got = near_vectors(docs, pivots=pivots, block=block).orderBy("vec_id").collect()
+        assert [r.n_links for r in got] == expected.tolist() and {r.component_id for r in got} == {0}
