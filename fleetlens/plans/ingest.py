@@ -78,8 +78,8 @@ class FleetIngest:
         A server that was stored before keeps its ``last_seen`` if that is later.
         """
         split = validate.split_servers(servers)
-        before = self.store.read("servers").select("server_id", F.col("last_seen").alias("_latest"))
-        self.store.overwrite_small(sessions.merge_last_seen(split.accepted, before), "servers")
+        self.store.update_small("servers", lambda before: sessions.merge_last_seen(
+            split.accepted, before.select("server_id", F.col("last_seen").alias("_latest"))))
         self.store.overwrite_small(event_types.select(*[f.name for f in schemas.EVENT_TYPES.fields]),
                                    "event_types")
         q = quarantine_schema(schemas.SERVERS)
@@ -93,24 +93,29 @@ class FleetIngest:
         The rejected rows of this batch replace its own quarantine folder, so
         running the same batch twice leaves registry and quarantine unchanged.
         """
-        existing = self.store.registry()
-        split = validate.split_servers(new_servers, existing=existing)
-        # The rejected rows are derived from the registry's current files, so
-        # they are written before the registry itself is replaced.
-        q = [f.name for f in quarantine_schema(schemas.SERVERS).fields]
-        split.rejected.select(*q).write.mode("overwrite") \
-            .parquet(f"{self.store.quarantine_path('servers_onboarding')}/{BATCH_COL}={batch}")
-        merged = existing.unionByName(split.accepted)
-        self.store.overwrite_small(merged, "servers")
+        self.store.registry()  # an error without any
+
+        def add(existing: DataFrame) -> DataFrame:
+            split = validate.split_servers(new_servers, existing=existing)
+            # The rejected rows are derived from the registry's current files, so
+            # they are written before the registry itself is replaced.
+            q = [f.name for f in quarantine_schema(schemas.SERVERS).fields]
+            split.rejected.select(*q).write.mode("overwrite") \
+                .parquet(f"{self.store.quarantine_path('servers_onboarding')}/{BATCH_COL}={batch}")
+            return existing.unionByName(split.accepted)
+
+        self.store.update_small("servers", add)
         return IngestResult("servers", self.store.read("servers"),
                             self.spark.read.parquet(self.store.quarantine_path("servers_onboarding")))
 
     # ------------------------------------------------------------------ log tables
-    def _other_batches_keys(self, table: LogTable, batch: str) -> DataFrame | None:
+    def _other_batches_keys(self, table: LogTable, batch: str, raw: DataFrame) -> DataFrame | None:
+        """Keys that other deliveries stored, within the range of ids in ``raw``; files beyond it are skipped by their statistics."""
         if not self.store.exists(table.name):
             return None
+        ids = raw.agg(F.min(table.id_col).alias("least"), F.max(table.id_col).alias("most")).first()
         stored = self.store.read_batches(table, BATCH_COL)
-        return stored.where(F.col(BATCH_COL) != F.lit(batch)).select(*table.key)
+        return stored.where((F.col(BATCH_COL) != F.lit(batch)) & F.col(table.id_col).between(ids["least"], ids["most"])).select(*table.key)
 
     def ingest_log(self, raw: DataFrame, table: LogTable, batch: str, strict: bool = False) -> IngestResult:
         """Validate one delivery of one log table against the stored registry and store it.
@@ -124,7 +129,7 @@ class FleetIngest:
         constraints would refuse the whole insert.
         """
         registry = self.store.registry()
-        split = validate.split_log(raw, table, registry, self._other_batches_keys(table, batch), persist=True)
+        split = validate.split_log(raw, table, registry, self._other_batches_keys(table, batch, raw), persist=True)
         try:
             if strict:
                 counts = (split.rejected.select(F.explode("reasons").alias("reason"))
@@ -164,7 +169,7 @@ class FleetIngest:
         for batch in sorted(r[BATCH_COL] for r in known.select(BATCH_COL).distinct().collect()):
             mine, servers = quarantined.where(F.col(BATCH_COL) == batch), known.where(F.col(BATCH_COL) == batch)
             again = mine.join(servers, "server_id", "left_semi").select(*table.columns)
-            split = validate.split_log(again, table, registry, self._other_batches_keys(table, batch), persist=True)
+            split = validate.split_log(again, table, registry, self._other_batches_keys(table, batch, again), persist=True)
             split.accepted.write.parquet(f"{aside}/{batch}/accepted")
             others = mine.join(servers, "server_id", "left_anti").select(*columns)
             others.unionByName(split.rejected.select(*columns)).write.parquet(f"{aside}/{batch}/rejected")
@@ -192,8 +197,7 @@ class FleetIngest:
     # ------------------------------------------------------------------ derived tables
     def refresh_last_seen(self) -> DataFrame:
         """Raise ``last_seen`` in the stored registry to each server's latest stored startup."""
-        updated = sessions.refresh_last_seen(self.store.read("servers"), self.store.read("sessions"))
-        self.store.overwrite_small(updated, "servers")
+        self.store.update_small("servers", lambda servers: sessions.refresh_last_seen(servers, self.store.read("sessions")))
         return self.store.read("servers")
 
     def raise_security_alerts(self, as_of: str, security_logs: DataFrame | None = None) -> DataFrame:

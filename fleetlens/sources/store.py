@@ -18,6 +18,7 @@ server scan opens only that server's folder.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,7 +108,8 @@ class FleetStore:
         fs, folder = _hadoop_path(self.spark, self.path(name))
         if not fs.exists(folder):
             return None
-        done = [str(f.getPath()) for f in fs.listStatus(folder) if path_exists(self.spark, f"{f.getPath()}/_SUCCESS")]
+        done = [str(f.getPath()) for f in fs.listStatus(folder)
+                if f.getPath().getName().startswith("v") and path_exists(self.spark, f"{f.getPath()}/_SUCCESS")]
         return max(done, default=None)
 
     def read_small(self, name: str) -> DataFrame | None:
@@ -183,20 +185,61 @@ class FleetStore:
         return found
 
     def overwrite_small(self, df: DataFrame, name: str) -> None:
-        """Replace a small table by writing its next version.
+        """Replace a small table by its next version, whatever the current one holds.
 
-        Readers take the newest version whose write completed, so an
-        interrupted write changes nothing and the old version can be an input
-        of ``df``.  Of the versions that this object wrote, the last three stay.
+        Readers take the newest complete version, so an interrupted write
+        changes nothing and the old version can be an input of ``df``.  Of the
+        versions that this object wrote, the last three stay.
         """
+        written = self._write_aside(df, name)
+        while not self._publish(written, name, self._next_version(name)):
+            pass
+
+    def update_small(self, name: str, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace a small table by ``change`` of its newest version.
+
+        When another writer publishes a version in the meantime, the change is
+        made again on that one, so concurrent updates all take effect.
+        """
+        while True:
+            number = self._next_version(name)
+            written = self._write_aside(change(self.read(name)), name)
+            if self._publish(written, name, number):
+                return
+            remove_own_path(self.spark, written)
+
+    def _next_version(self, name: str) -> int:
         fs, folder = _hadoop_path(self.spark, self.path(name))
-        numbers = [int(f.getPath().getName()[1:]) for f in fs.listStatus(folder)] if fs.exists(folder) else []
-        path = f"{self.path(name)}/v{max(numbers, default=0) + 1:012d}"
+        names = [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+        return max((int(n[1:]) for n in names if n.startswith("v")), default=0) + 1
+
+    def _write_aside(self, df: DataFrame, name: str) -> str:
+        """Write a version under a name that readers skip."""
+        path = f"{self.path(name)}/_new-{uuid.uuid4().hex}"
         df.write.parquet(path)
+        return path
+
+    def _publish(self, written: str, name: str, number: int) -> bool:
+        """Rename a written folder to version ``number``; False, and the folder stays, if that number is taken.
+
+        Where the version exists already, a rename moves the folder into it (readers skip it there), so it is moved back.
+        """
+        path = f"{self.path(name)}/v{number:012d}"
+        if self._next_version(name) != number:
+            return False
+        fs, source = _hadoop_path(self.spark, written)
+        _, target = _hadoop_path(self.spark, path)
+        if not fs.rename(source, target):
+            return False
+        _, inside = _hadoop_path(self.spark, f"{path}/{source.getName()}")
+        if fs.exists(inside):
+            fs.rename(inside, source)
+            return False
         made = self._made.setdefault(name, [])
         made.append(path)
         while len(made) > 3:
             remove_own_path(self.spark, made.pop(0))
+        return True
 
     def purge(self, table: LogTable, batch_col: str, cutoff: str) -> DataFrame:
         """Remove a log table's rows from before ``cutoff``; returns removed and kept rows per server.

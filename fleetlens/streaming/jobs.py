@@ -241,8 +241,7 @@ class FleetStreams:
         job = FleetIngest(self.store)
         if name == "sessions":
             # From the values as loaded, so that a session replaced by an earlier one counts no more.
-            loaded = self.store.read_small("servers_as_loaded")
-            self.store.overwrite_small(sessions.refresh_last_seen(loaded, self.store.read(name)), "servers")
+            self._raise_last_seen(sessions.latest_startups(self.store.read(name)))
         elif name == "app_logs":
             # The stream holds every request, so hours that a recount finds empty go.
             self.store.upsert_rollup(traffic.hourly_rollup(self.store.read(name), _now()), replace=self.store.read("hourly_rollup"))
@@ -251,6 +250,14 @@ class FleetStreams:
             job.detect_brute_force(_now())
 
     # ---------------------------------------------------------------- last seen
+    def _raise_last_seen(self, latest: DataFrame) -> None:
+        """Set ``last_seen`` of the servers in ``latest`` to their latest startup, or their value as loaded if that is later."""
+        loaded = self.store.read_small("servers_as_loaded").select("server_id", F.col("last_seen").alias("_loaded"))
+        raised = F.when(F.col("_latest").isNotNull(), F.greatest(F.col("_loaded"), F.col("_latest"))).otherwise(F.col("last_seen"))
+        self.store.update_small("servers", lambda current: (
+            current.join(latest, "server_id", "left").join(loaded, "server_id", "left")
+            .withColumn("last_seen", raised).select(*current.columns)))
+
     def run_last_seen(self, source: str, **kw) -> DataFrame:
         """Keep ``last_seen`` in the stored registry current from streamed sessions.
 
@@ -267,14 +274,7 @@ class FleetStreams:
 
         def handle(batch: DataFrame, epoch: int) -> None:
             keys = _validate_batch(batch, log, epoch)
-            latest = sessions.latest_startups(log.accepted_in(keys.select("server_id")))
-            loaded = self.store.read_small("servers_as_loaded").select("server_id", F.col("last_seen").alias("_loaded"))
-            current = self.store.read("servers")
-            raised = F.when(F.col("_latest").isNotNull(), F.greatest(F.col("_loaded"), F.col("_latest"))) \
-                .otherwise(F.col("last_seen"))
-            merged = (current.join(latest, "server_id", "left").join(loaded, "server_id", "left")
-                      .withColumn("last_seen", raised).select(*current.columns))
-            self.store.overwrite_small(merged, "servers")
+            self._raise_last_seen(sessions.latest_startups(log.accepted_in(keys.select("server_id"))))
             keys.unpersist()
 
         self._run("last_seen", source, log.table, handle, **kw)

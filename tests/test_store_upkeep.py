@@ -6,10 +6,13 @@ All rows are invented for the tests (documentation address ranges, made-up serve
 from __future__ import annotations
 
 import datetime as dt
+import threading
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleet_rows import registry, table, ts
 from fleetlens.plans import reports
@@ -174,3 +177,62 @@ def test_five_streams_fill_one_store_in_any_grouping(spark, tmp_path):
     assert results[1] == results[0]
     again = streams.run_fleet({name: {"source": f"{place}/{name}/*"} for name in logs})
     assert {r.server_id: tuple(r)[1:] for r in again.collect()} == results[1]
+
+
+def test_concurrent_writers_of_the_registry_lose_nothing(spark, tmp_path):
+    store = _store(spark, tmp_path / "store")
+    both_read = threading.Barrier(2)
+
+    def seen(server: int) -> int:
+        """Set one server's time on the registry as read, which both writers do before either writes; returns the tries."""
+        tries = []
+
+        def change(servers):
+            tries.append(server)
+            if len(tries) == 1:
+                both_read.wait(60)
+            now = F.lit(str(T0)).cast("timestamp_ntz")
+            return servers.withColumn("last_seen", F.when(F.col("server_id") == server, now).otherwise(F.col("last_seen")))
+
+        FleetStore(spark, store.root).update_small("servers", change)
+        return len(tries)
+
+    with ThreadPoolExecutor(2) as pool:
+        assert sorted(pool.map(seen, (1, 2))) == [1, 2]
+    assert {r.server_id: r.last_seen for r in store.registry().collect()} == {1: T0, 2: T0, 3: None}
+
+
+def test_a_taken_version_is_never_replaced(spark, tmp_path, monkeypatch):
+    store = _store(spark, tmp_path / "store")
+    number = store._next_version("servers")
+    late = store._write_aside(registry(spark, (9,)), "servers")
+    store.overwrite_small(registry(spark, (4, 5)), "servers")
+    with monkeypatch.context() as patch:
+        patch.setattr(FleetStore, "_next_version", lambda *_: number)  # as if the other writer had come right after the look
+        assert not store._publish(late, "servers", number)
+    assert sorted(r.server_id for r in store.registry().collect()) == [4, 5]
+    assert spark.read.parquet(late).count() == 1
+
+
+def test_servers_onboarded_between_stream_runs_stay(spark, tmp_path):
+    store, place = _store(spark, tmp_path / "store", (1,)), tmp_path / "landing"
+    sources = {"sessions": {"source": f"{place}/*"}}
+    _land(table(spark, "sessions", [dict(server_id=1, log_id=1, startup=T0)]), place, "a")
+    FleetStreams(store).run_fleet(sources)
+    FleetIngest(store).onboard(registry(spark, (2, 3)), "new")
+    _land(table(spark, "sessions", [dict(server_id=2, log_id=1, startup=T0)]), place, "b")
+    FleetStreams(store).run_fleet(sources)
+    assert {r.server_id: r.last_seen for r in store.registry().collect()} == {1: T0, 2: T0, 3: None}
+
+
+def test_only_stored_keys_in_the_range_of_new_ids_are_read(spark, tmp_path):
+    job = FleetIngest(_store(spark, tmp_path / "store"))
+    job.ingest_log(table(spark, "app_logs", [_request(1, i) for i in range(50)]), REQUESTS, "d1")
+    again = table(spark, "app_logs", [_request(1, i) for i in (48, 49, 50, 51)])
+    keys = job._other_batches_keys(REQUESTS, "d2", again)
+    assert sorted(r.app_log_id for r in keys.collect()) == [48, 49]
+    assert "GreaterThanOrEqual(app_log_id,48)" in keys._jdf.queryExecution().executedPlan().toString()
+    found = job.ingest_log(again, REQUESTS, "d2")
+    assert found.accepted.count() == 52 and [r.reasons for r in found.rejected.where("app_log_id >= 48").collect()] == [["duplicate_key"]] * 2
+    job.ingest_log(table(spark, "app_logs", []), REQUESTS, "d3")
+    assert job.store.read("app_logs").count() == 52
