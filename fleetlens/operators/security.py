@@ -231,8 +231,10 @@ def attacker_clusters(bursts: DataFrame) -> DataFrame:
 
     Connected components by iterative minimum-label propagation over the
     bipartite graph of addresses and (server, hour) groups; no pair of
-    addresses is ever materialised.  Each round is two aggregates and two
-    joins and ends with one scalar count on the driver; the loop runs until no
+    addresses is ever materialised.  A label is itself an address, so each round
+    also replaces a label by that address's own label, which doubles the
+    distance that labels travel: a long chain takes few rounds.  A round ends
+    with one scalar count on the driver; the loop runs until no
     label changes, so components of any diameter come out whole.  Lineage is
     cut with a reliable ``checkpoint()`` (in ``spark.checkpoint.dir``) every
     few rounds, so a lost executor recomputes at most those rounds.
@@ -251,9 +253,9 @@ def attacker_clusters(bursts: DataFrame) -> DataFrame:
         rounds += 1
         group_min = edges.join(labels, "client_ip").groupBy("group").agg(F.min("label").alias("glabel"))
         proposed = edges.join(group_min, "group").groupBy("client_ip").agg(F.min("glabel").alias("new"))
-        updated = (labels.join(proposed, "client_ip", "left")
-                   .select("client_ip", F.least("label", F.coalesce("new", "label")).alias("label"),
-                           (F.coalesce(F.col("new"), F.col("label")) < F.col("label")).alias("_changed")))
+        onward = labels.select(F.col("client_ip").alias("new"), F.col("label").alias("next"))
+        updated = (labels.join(proposed.join(onward, "new"), "client_ip")
+                   .select("client_ip", F.least("label", "next").alias("label"), (F.col("next") < F.col("label")).alias("_changed")))
         updated = updated.checkpoint() if rounds % 3 == 0 else updated.persist()
         changed = updated.where("_changed").count()
         if previous is not None:
