@@ -38,8 +38,9 @@ BATCH_COL = "batch"
 class VersionLog:
     """Every row version that one stream has seen of a log table: valid and normalised, or, for ingest, as delivered.
 
-    Stored as ``<root>/versions/<stream>/server_id=N/batch=E/``: micro-batches are
-    numbered per stream, so each has a log of its own.  ``accepted()``
+    Stored as ``<root>/versions/<stream>/batch=E/``: micro-batches are
+    numbered per stream, so each has a log of its own.  A micro-batch touches most servers with
+    few rows each, so its files hold many servers, sorted.  ``accepted()``
     keeps the earliest version per key, exactly as batch ingestion would over
     the same rows.
     """
@@ -51,10 +52,8 @@ class VersionLog:
         self.path = store.path(f"versions/{stream}")
 
     def write(self, valid: DataFrame, epoch: int) -> None:
-        (valid.select(*self.table.columns).withColumn(BATCH_COL, F.lit(int(epoch)))
-         .hint("rebalance", "server_id").sortWithinPartitions("server_id", self.table.time_col)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("server_id", BATCH_COL).parquet(self.path))
+        (valid.select(*self.table.columns).sortWithinPartitions("server_id", self.table.time_col)
+         .write.mode("overwrite").parquet(f"{self.path}/{BATCH_COL}={int(epoch)}"))
 
     def all_versions(self) -> DataFrame:
         spark = self.store.spark
@@ -80,8 +79,7 @@ class VersionLog:
         computed from a row (an hour or minute bucket, an endpoint group).
         A key's accepted row can lie in a touched group only if one of the
         key's versions does, so the key aggregate runs over those keys alone;
-        the result is then cut to the touched groups.  The semi joins carry
-        ``server_id``, so only touched servers' folders matter.
+        the result is then cut to the touched groups.
         """
         derived = derived or {}
         group_cols = touched.columns

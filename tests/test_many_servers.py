@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from fleet_rows import table, ts
 from fleetlens.plans.ingest import FleetIngest
 from fleetlens.schemas import LOG_TABLES
 from fleetlens.sources.store import FleetStore
+from fleetlens.streaming.jobs import VersionLog
 
 SERVERS = 60
 T0 = ts("2026-03-02 14:00:00")
@@ -48,3 +50,12 @@ def test_server_folders_are_listed_by_few_tasks(spark, tmp_path):
     stored, tasks = _tasks_of(spark, "listing", lambda: store.read("app_logs"))
     assert 0 < tasks <= 4 * spark.sparkContext.defaultParallelism < SERVERS
     assert stored.select(F.count_distinct("server_id")).first()[0] == SERVERS
+
+
+def test_a_micro_batch_is_logged_in_few_files(spark, tmp_path):
+    log = VersionLog(FleetStore(spark, str(tmp_path)), LOG_TABLES["app_logs"], "requests")
+    rows = _requests(spark).coalesce(2)
+    for _ in range(2):  # a replay replaces what it wrote
+        log.write(rows, 0)
+    assert len(list(Path(log.path).rglob("*.parquet"))) <= 2
+    assert log.all_versions().count() == 3 * SERVERS and log.all_versions().exceptAll(rows).isEmpty()
