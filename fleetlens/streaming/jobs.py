@@ -53,7 +53,14 @@ class VersionLog:
 
     def write(self, valid: DataFrame, epoch: int) -> None:
         (valid.select(*self.table.columns).sortWithinPartitions("server_id", self.table.time_col)
-         .write.mode("overwrite").parquet(f"{self.path}/{BATCH_COL}={int(epoch)}"))
+         .write.mode("overwrite").parquet(self._folder(epoch)))
+
+    def _folder(self, epoch: int) -> str:
+        return f"{self.path}/{BATCH_COL}={int(epoch)}"
+
+    def versions_of(self, epoch: int) -> DataFrame:
+        """The rows that one micro-batch brought."""
+        return self.store.spark.read.schema(self.table.schema).parquet(self._folder(epoch))
 
     def all_versions(self) -> DataFrame:
         spark = self.store.spark
@@ -104,17 +111,15 @@ def _validate_batch(batch: DataFrame, log: VersionLog, epoch: int) -> DataFrame:
 
     Returns the keys of the batch's valid rows.  The quarantine keeps only
     rule breaks here; repeated keys are resolved by the accepted view.
+    The batch is checked once for each of the two writes: cached rows are many times larger than the files they came from.
     """
     store, table = log.store, log.table
-    registry = store.registry()
-    checked = validate.check_log_rows(batch, table, registry).persist()
+    checked = validate.check_log_rows(batch, table, store.registry())
     (validate.as_delivered(checked.where(F.size("reasons") > 0), table).write.mode("overwrite")
      .parquet(f"{store.quarantine_path(log.stream)}/{BATCH_COL}={int(epoch)}"))
-    valid = checked.where(F.size("reasons") == 0).select(*table.columns)
-    log.write(valid, epoch)
-    keys = valid.select(*table.key).distinct().persist()
+    log.write(checked.where(F.size("reasons") == 0), epoch)
+    keys = log.versions_of(epoch).select(*table.key).distinct().persist()
     keys.count()
-    checked.unpersist()
     return keys
 
 
