@@ -1,4 +1,4 @@
-"""Stores of many servers: work must not multiply with the number of server folders."""
+"""Stores of many servers: work must not multiply with the number of server folders, nor passes with a delivery's size."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from fleet_rows import table, ts
+from fleet_rows import registry, table, ts
+from fleetlens.functions import text
+from fleetlens.operators import validate
 from fleetlens.plans.ingest import FleetIngest
 from fleetlens.schemas import LOG_TABLES
 from fleetlens.sources.store import FleetStore
@@ -59,3 +61,21 @@ def test_a_micro_batch_is_logged_in_few_files(spark, tmp_path):
         log.write(rows, 0)
     assert len(list(Path(log.path).rglob("*.parquet"))) <= 2
     assert log.all_versions().count() == 3 * SERVERS and log.all_versions().exceptAll(rows).isEmpty()
+
+
+def test_rows_of_repeated_keys_are_looked_for_once(spark):
+    split = validate.split_log(_requests(spark), LOG_TABLES["app_logs"], registry(spark, range(1, SERVERS + 1)), persist=True)
+    try:
+        leaves = split.rejected._jdf.queryExecution().withCachedData().collectLeaves()
+        # The list of repeated keys is no longer joined with the delivery when its rejects are written.
+        assert min(leaves.apply(i).output().size() for i in range(leaves.size())) > len(LOG_TABLES["app_logs"].key)
+        assert (split.accepted.count(), split.rejected.count()) == (2 * SERVERS, SERVERS)
+    finally:
+        split.release()
+
+
+def test_only_values_with_space_at_an_end_are_stripped(spark):
+    values = ["a", " a", "a\t", "\r\n a b \x0b\f", "a\x85", "a \u2028", "\u2029a", " ", "", None]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    found = [r.v for r in df.select(text.strip_space(df.v).alias("v")).collect()]
+    assert found == ["a", "a", "a", "a b", "a\x85", "a\u2028", "\u2029a", "", "", None]
