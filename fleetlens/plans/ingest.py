@@ -1,8 +1,8 @@
 """Ingest jobs: validate a delivery and store it, then keep the derived tables current.
 
 A *delivery* is a folder of raw tables (``<dir>/<table>.parquet``).  Each
-delivery is written under its own ``batch=<id>`` sub-folder of every server
-folder with dynamic partition overwrite, and keys are checked only against
+delivery is written under its own ``batch=<id>`` folder, which holds a folder
+per server, with dynamic partition overwrite, and keys are checked only against
 rows of *other* deliveries.  Rerunning a delivery, or restarting it after a
 failed step, therefore recomputes exactly the same rows and overwrites exactly
 the same folders: the store ends in the same state and never holds a key twice.
@@ -120,10 +120,9 @@ class FleetIngest:
     def ingest_log(self, raw: DataFrame, table: LogTable, batch: str, strict: bool = False) -> IngestResult:
         """Validate one delivery of one log table against the stored registry and store it.
 
-        Accepted rows go to ``<table>/server_id=N/batch=<batch>/`` (see
+        Accepted rows go to ``<table>/batch=<batch>/server_id=N/`` (see
         ``FleetStore.write_batch``), rejected rows with their reasons to
-        ``quarantine/<table>/batch=<batch>/``.  The delivery is validated once
-        for both writes.
+        ``quarantine/<table>/batch=<batch>/``.
         With ``strict=True`` a delivery holding any rejected row raises
         ``RejectedRowsError`` before anything is written, as a database with
         constraints would refuse the whole insert.

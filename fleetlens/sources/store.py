@@ -4,15 +4,17 @@ Layout (``root`` is any Hadoop-compatible path)::
 
     root/servers/v<n>/                registry: the newest complete version counts
     root/event_types/v<n>/            event-type names, versioned alike
-    root/<log table>/server_id=N/batch=B/  accepted rows, sorted by event time
+    root/<log table>/batch=B/server_id=N/  accepted rows, sorted by event time
     root/quarantine/<table>/          rejected rows with their reasons
     root/alerts/alert_type=T/         alerts, one folder per alert kind
-    root/hourly_rollup/server_id=N/   requests and errors per server-hour
+    root/hourly_rollup/v<n>/          requests and errors per server-hour, versioned alike
 
 Log files are rebalanced on ``server_id`` and sorted by time before the write,
 so a task writes into few server folders and row groups cover narrow time
 spans; Parquet min/max statistics then let time filters skip row groups, and a
-server scan opens only that server's folder.
+server scan opens only that server's folders.  A delivery's servers share one
+parent folder: the job that commits a delivery moves each server's folder into
+it, and would otherwise have to make a parent for every one of them in turn.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from fleetlens.sources.tables import read_folders
 
 
 #: Small tables that are replaced whole, as a new version.
-VERSIONED = ("servers", "event_types")
+VERSIONED = ("servers", "event_types", "hourly_rollup")
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -122,10 +124,10 @@ class FleetStore:
         return self._read(self.quarantine_path(name), quarantine_schema(_schema_of(name)))
 
     def scan_server(self, name: str, server_id: int | None = None) -> DataFrame:
-        """One server's rows of a log table, listing and reading only its folder.
+        """One server's rows of a log table, listing and reading only its folders.
 
-        The scan opens ``<table>/server_id=N`` with the table root as base
-        path, so the server column comes from the folder name and the other
+        The scan opens ``server_id=N`` of each delivery with the table root as
+        base path, so the server column comes from the folder name and the other
         servers' folders are never listed; with thousands of servers a plain
         partition filter would still list every folder before pruning.
         ``server_id=None`` reads every server.
@@ -133,10 +135,11 @@ class FleetStore:
         if server_id is None:
             return self.read(name)
         schema = _schema_of(name)
-        folder = f"{self.path(name)}/server_id={int(server_id)}"
-        if not path_exists(self.spark, folder):
+        folders = f"{self.path(name)}/*=*/server_id={int(server_id)}"
+        fs, pattern = _hadoop_path(self.spark, folders)
+        if not fs.globStatus(pattern):
             return self.spark.createDataFrame([], schema)
-        df = (self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(folder)
+        df = (self.spark.read.schema(schema).option("basePath", self.path(name)).parquet(folders)
               .select(*[f.name for f in schema.fields]))
         return df.where(F.col("server_id") == F.lit(server_id))
 
@@ -158,18 +161,18 @@ class FleetStore:
         return df.hint("rebalance", "server_id").sortWithinPartitions("server_id", table.time_col)
 
     def write_batch(self, df: DataFrame, table: LogTable, batch_col: str, batch: str, whole: bool = True) -> None:
-        """Write one delivery's rows to ``<table>/server_id=N/<batch_col>=<batch>/``.
+        """Write one delivery's rows to ``<table>/<batch_col>=<batch>/server_id=N/``.
 
         Dynamic partition overwrite replaces only this delivery's folders.
         Those that an earlier run of it filled and that get no rows now are
         overwritten with none, so a rerun leaves nothing of the run before,
         unless ``df`` holds only some servers of the delivery (``whole=False``).
         """
-        before = self._batch_files(table.name, batch_col, batch)
-        (self._by_server(df.select(*table.columns).withColumn(batch_col, F.lit(batch)), table)
+        before = self._batch_files(table.name, batch_col, batch) if whole else {}
+        (self._by_server(df.select(*table.columns), table)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("server_id", batch_col).parquet(self.path(table.name)))
-        if not whole or not before:
+         .partitionBy("server_id").parquet(f"{self.path(table.name)}/{batch_col}={batch}"))
+        if not before:
             return
         after = self._batch_files(table.name, batch_col, batch)
         none = self.spark.createDataFrame([], StructType([f for f in table.schema.fields if f.name != "server_id"]))
@@ -179,7 +182,7 @@ class FleetStore:
 
     def _batch_files(self, name: str, batch_col: str, batch: str) -> dict[str, set[str]]:
         """The data files of one delivery in each server's folder, at most one folder a server."""
-        fs, pattern = _hadoop_path(self.spark, f"{self.path(name)}/server_id=*/{batch_col}={batch}/*.parquet")
+        fs, pattern = _hadoop_path(self.spark, f"{self.path(name)}/{batch_col}={batch}/server_id=*/*.parquet")
         found: dict[str, set[str]] = {}
         for file in fs.globStatus(pattern) or ():
             found.setdefault(str(file.getPath().getParent()), set()).add(file.getPath().getName())
@@ -265,14 +268,14 @@ class FleetStore:
         self._overwrite_parts(self.read_small(aside), table, batch_col)
         none = self.spark.createDataFrame([], StructType([f for f in table.schema.fields if f.name != "server_id"]))
         for r in found.where("removed_rows > 0 and kept_rows = 0").select(*part).toLocalIterator():
-            none.write.mode("overwrite").parquet(f"{self.path(table.name)}/server_id={r['server_id']}/{batch_col}={r[batch_col]}")
+            none.write.mode("overwrite").parquet(f"{self.path(table.name)}/{batch_col}={r[batch_col]}/server_id={r['server_id']}")
         self.overwrite_small(self.spark.createDataFrame([], stored.schema), aside)
         return found.groupBy("server_id").agg(*[F.sum(c).alias(c) for c in ("removed_rows", "kept_rows")], F.min("oldest_kept").alias("oldest_kept"))
 
     def _overwrite_parts(self, rows: DataFrame, table: LogTable, batch_col: str) -> None:
-        (rows.hint("rebalance", "server_id", batch_col).sortWithinPartitions("server_id", batch_col, table.time_col)
+        (rows.hint("rebalance", "server_id", batch_col).sortWithinPartitions(batch_col, "server_id", table.time_col)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("server_id", batch_col).parquet(self.path(table.name)))
+         .partitionBy(batch_col, "server_id").parquet(self.path(table.name)))
 
     def upsert_rollup(self, fresh: DataFrame, as_of: str | None = None,
                       replace: DataFrame | None = None) -> None:
@@ -281,30 +284,25 @@ class FleetStore:
         ``replace`` optionally lists further keys whose stored rows are dropped
         (hours that a recount found empty).
 
-        Only the servers present in ``fresh`` are rewritten: their merged rows
-        are staged, then written with dynamic partition overwrite, so every
-        other server folder is untouched.
+        The rollup is replaced by its next version in few files, since a refresh
+        touches most servers and each has only few rows.
         """
-        name = "hourly_rollup"
         key = ["server_id", "hour_bucket"]
         cols = [f.name for f in schemas.HOURLY_ROLLUP.fields]
         if as_of is not None:
             fresh = fresh.withColumn("last_refreshed", F.lit(as_of).cast("timestamp_ntz"))
-        fresh = fresh.select(*cols)
-        existing = self.read(name)
-        touched = fresh.select("server_id").distinct()
-        kept = (existing.join(touched, "server_id", "left_semi")
-                .join(fresh.select(*key), key, "left_anti"))
-        if replace is not None:
-            kept = kept.join(replace.select(*key), key, "left_anti")
-        merged = kept.unionByName(fresh)
-        stage = self.staging_path(name)
-        merged.write.mode("overwrite").parquet(stage)
-        staged = self.spark.read.schema(schemas.HOURLY_ROLLUP).parquet(stage).select(*cols)
-        (staged.repartition("server_id").sortWithinPartitions("hour_bucket")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("server_id").parquet(self.path(name)))
-        remove_own_path(self.spark, stage)
+        rest = F.struct(*[c for c in cols if c not in key])
+
+        def upsert(existing: DataFrame) -> DataFrame:
+            if replace is not None:
+                existing = existing.join(replace.select(*key), key, "left_anti")
+            # Stored and fresh rows meet in one aggregate, so the fresh ones are computed once.
+            both = existing.select(*key, rest.alias("_row"), F.lit(0).alias("_fresh")).unionByName(
+                fresh.select(*key, rest.alias("_row"), F.lit(1).alias("_fresh")))
+            merged = both.groupBy(*key).agg(F.max_by("_row", "_fresh").alias("_row")).select(*key, "_row.*").select(*cols)
+            return merged.sortWithinPartitions(*key)
+
+        self.update_small("hourly_rollup", upsert)
 
     def append_alerts(self, new: DataFrame) -> None:
         """Append alerts whose ``alert_id`` is not stored yet.

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleet_rows import registry, table, ts
 from fleetlens.functions import text
-from fleetlens.operators import validate
+from fleetlens.operators import traffic, validate
 from fleetlens.plans.ingest import FleetIngest
 from fleetlens.schemas import LOG_TABLES
 from fleetlens.sources.store import FleetStore
@@ -54,6 +54,33 @@ def test_server_folders_are_listed_by_few_tasks(spark, tmp_path):
     assert stored.select(F.count_distinct("server_id")).first()[0] == SERVERS
 
 
+def test_the_servers_of_a_delivery_share_one_folder(spark, tmp_path):
+    store = FleetStore(spark, str(tmp_path / "store"))
+    for batch in ("d1", "d2"):
+        store.write_batch(_requests(spark), LOG_TABLES["app_logs"], "batch", batch)
+    assert sorted(p.name for p in Path(store.path("app_logs")).iterdir() if p.is_dir()) == ["batch=d1", "batch=d2"]
+    assert store.scan_server("app_logs", 7).count() == 6
+    assert len(store.scan_server("app_logs", 7).inputFiles()) == 2
+
+
+def test_the_rollup_of_many_servers_lies_in_few_files(spark, tmp_path):
+    store = FleetStore(spark, str(tmp_path))
+    hours = traffic.hourly_rollup(_requests(spark), "2026-04-02 00:00:00")
+    store.upsert_rollup(hours.where("server_id <= 50"))
+    store.upsert_rollup(hours.where("server_id > 40").withColumn("error_count", F.lit(9).cast("bigint")), replace=hours.where("server_id < 3"))
+    assert len(list(Path(store.newest("hourly_rollup")).glob("*.parquet"))) < SERVERS / 4
+    found = {r.server_id: r.error_count for r in store.read("hourly_rollup").collect()}
+    assert found == {s: 9 if s > 40 else 0 for s in range(3, SERVERS + 1)}
+
+
+def test_a_delivery_is_not_cached_whole(spark):
+    split = validate.split_log(_requests(spark), LOG_TABLES["app_logs"], registry(spark, range(1, SERVERS + 1)), persist=True)
+    try:
+        assert max(kept.count() for kept in split.cached) < 3 * SERVERS
+    finally:
+        split.release()
+
+
 def test_a_micro_batch_is_logged_in_few_files(spark, tmp_path):
     log = VersionLog(FleetStore(spark, str(tmp_path)), LOG_TABLES["app_logs"], "requests")
     rows = _requests(spark).coalesce(2)
