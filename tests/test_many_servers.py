@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleet_rows import registry, table, ts
 from fleetlens.functions import text
 from fleetlens.operators import traffic, validate
+from fleetlens.plans import reports
 from fleetlens.plans.ingest import FleetIngest
 from fleetlens.schemas import LOG_TABLES
 from fleetlens.sources.store import FleetStore
@@ -81,6 +82,16 @@ def test_a_delivery_is_not_cached_whole(spark):
         split.release()
 
 
+def test_reports_list_a_stored_table_once(spark, tmp_path, monkeypatch):
+    store = FleetStore(spark, str(tmp_path))
+    store.overwrite_small(registry(spark), "servers")
+    store.write_batch(_requests(spark), LOG_TABLES["app_logs"], "batch", "d1")
+    read, listed = FleetStore.read, []
+    monkeypatch.setattr(FleetStore, "read", lambda self, name: listed.append(name) or read(self, name))
+    reports.publish_reports(store)
+    assert listed.count("app_logs") == 1
+
+
 def test_a_micro_batch_is_logged_in_few_files(spark, tmp_path):
     log = VersionLog(FleetStore(spark, str(tmp_path)), LOG_TABLES["app_logs"], "requests")
     rows = _requests(spark).coalesce(2)
