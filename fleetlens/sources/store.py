@@ -248,34 +248,53 @@ class FleetStore:
     def purge(self, table: LogTable, batch_col: str, cutoff: str) -> DataFrame:
         """Remove a log table's rows from before ``cutoff``; returns removed and kept rows per server.
 
-        Only deliveries of a server that hold such rows are rewritten.  Their other rows are first
-        copied aside; a run that was interrupted while it rewrote them is finished from that copy by the next one,
-        so no row to keep is lost.
+        Deliveries that hold such rows are written anew without them, all in one job, and then take the places of the
+        old ones, so the work does not grow with the servers that have no row left.  A delivery that an interrupted run
+        had moved away but not yet replaced is put back by the next one, so no row to keep is lost.
         """
-        time, part = F.col(table.time_col), ["server_id", batch_col]
+        time, aside = F.col(table.time_col), self.path(f"_purges/{table.name}")
         expired = time < F.lit(cutoff).cast("timestamp_ntz")
-        counts, aside = self.staging_path(f"purge_counts/{table.name}"), f"_purges/{table.name}"
-        (self.read_batches(table, batch_col).groupBy(*part)
+        self._put_back(table, f"{aside}/old")
+        counts = self.staging_path(f"purge_counts/{table.name}")
+        stored = self.read_batches(table, batch_col)
+        (stored.groupBy("server_id", batch_col)
          .agg(F.count_if(expired).alias("removed_rows"), F.count_if(~expired).alias("kept_rows"),
               F.min(F.when(~expired, time)).alias("oldest_kept")).write.parquet(counts))
-        begun = self.read_small(aside)
-        if begun is not None:
-            self._overwrite_parts(begun, table, batch_col)
         found = self.spark.read.parquet(counts)
-        stored = self.read_batches(table, batch_col)
-        kept = stored.join(found.where("removed_rows > 0").select(*part), part, "left_semi").where(~expired).select(*stored.columns)
-        self.overwrite_small(kept, aside)
-        self._overwrite_parts(self.read_small(aside), table, batch_col)
-        none = self.spark.createDataFrame([], StructType([f for f in table.schema.fields if f.name != "server_id"]))
-        for r in found.where("removed_rows > 0 and kept_rows = 0").select(*part).toLocalIterator():
-            none.write.mode("overwrite").parquet(f"{self.path(table.name)}/{batch_col}={r[batch_col]}/server_id={r['server_id']}")
-        self.overwrite_small(self.spark.createDataFrame([], stored.schema), aside)
+        old = sorted(r[batch_col] for r in found.where("removed_rows > 0").select(batch_col).distinct().collect())
+        if old:
+            # Stored files hold one server each, so the rows need no shuffle to be written by server again.
+            number = F.array_position(F.lit(old), F.col(batch_col)).alias("_delivery")
+            (stored.where(F.col(batch_col).isin(old) & ~expired).select(*table.columns, number)
+             .sortWithinPartitions("_delivery", "server_id", table.time_col)
+             .write.mode("overwrite").option("partitionOverwriteMode", "static")
+             .partitionBy("_delivery", "server_id").parquet(f"{aside}/new"))
+            self._overwrite_parts(table, {f"{batch_col}={batch}": f"{aside}/new/_delivery={i}" for i, batch in enumerate(old, 1)}, f"{aside}/old")
         return found.groupBy("server_id").agg(*[F.sum(c).alias(c) for c in ("removed_rows", "kept_rows")], F.min("oldest_kept").alias("oldest_kept"))
 
-    def _overwrite_parts(self, rows: DataFrame, table: LogTable, batch_col: str) -> None:
-        (rows.hint("rebalance", "server_id", batch_col).sortWithinPartitions(batch_col, "server_id", table.time_col)
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(batch_col, "server_id").parquet(self.path(table.name)))
+    def _overwrite_parts(self, table: LogTable, parts: dict[str, str], old: str) -> None:
+        """Replace folders of a log table by those given for them, or by none where no row was written; ``old`` takes them until then."""
+        self._overwrite_with_none(old)
+        for name, written in parts.items():
+            self._move(f"{self.path(table.name)}/{name}", f"{old}/{name}")
+            if path_exists(self.spark, written):
+                self._move(written, f"{self.path(table.name)}/{name}")
+        self._overwrite_with_none(old)
+
+    def _put_back(self, table: LogTable, old: str) -> None:
+        """Return the folders that ``_overwrite_parts`` had moved to ``old``, but not replaced, when it was interrupted."""
+        fs, place = _hadoop_path(self.spark, old)
+        for name in [f.getPath().getName() for f in fs.listStatus(place) if f.isDirectory()] if fs.exists(place) else []:
+            if not path_exists(self.spark, f"{self.path(table.name)}/{name}"):
+                self._move(f"{old}/{name}", f"{self.path(table.name)}/{name}")
+
+    def _move(self, source: str, target: str) -> None:
+        fs, path = _hadoop_path(self.spark, source)
+        if not fs.rename(path, _hadoop_path(self.spark, target)[1]):
+            raise OSError(f"{source} could not be moved to {target}")
+
+    def _overwrite_with_none(self, folder: str) -> None:
+        self.spark.createDataFrame([], "none int").write.mode("overwrite").parquet(folder)
 
     def upsert_rollup(self, fresh: DataFrame, as_of: str | None = None,
                       replace: DataFrame | None = None) -> None:

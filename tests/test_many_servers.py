@@ -117,3 +117,17 @@ def test_only_values_with_space_at_an_end_are_stripped(spark):
     df = spark.createDataFrame([(v,) for v in values], "v string")
     found = [r.v for r in df.select(text.strip_space(df.v).alias("v")).collect()]
     assert found == ["a", "a", "a", "a b", "a\x85", "a\u2028", "\u2029a", "", "", None]
+
+
+def test_a_purge_takes_no_job_for_each_server_without_rows_left(spark, tmp_path):
+    store = FleetStore(spark, str(tmp_path))
+    late = F.when(F.col("server_id") > 5, F.col("app_timestamp")).otherwise(F.lit(str(T0 + dt.timedelta(days=9))).cast("timestamp_ntz"))
+    store.write_batch(_requests(spark).withColumn("app_timestamp", late), LOG_TABLES["app_logs"], "batch", "d1")
+    spark.sparkContext.setJobGroup("purge", "purge")
+    try:
+        found = store.purge(LOG_TABLES["app_logs"], "batch", str(T0 + dt.timedelta(days=1)))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("purge")) < SERVERS / 2
+    assert {r.server_id: (r.removed_rows, r.kept_rows) for r in found.collect()} == {s: (3, 0) if s > 5 else (0, 3) for s in range(1, SERVERS + 1)}
+    assert sorted(r.server_id for r in store.read("app_logs").collect()) == sorted(3 * [1, 2, 3, 4, 5])

@@ -106,6 +106,19 @@ def test_expired_rows_go_and_an_interrupted_purge_is_finished(spark, tmp_path, m
     assert _rows(store.read("hourly_rollup")) == hours
 
 
+def test_a_delivery_that_a_purge_had_moved_away_is_put_back(spark, tmp_path, monkeypatch):
+    store = _store(spark, tmp_path / "store")
+    FleetIngest(store).ingest_log(table(spark, "app_logs", [_request(1, 1), _request(1, 2, minutes=1440 * 40)]), REQUESTS, "d1")
+    move = FleetStore._move
+    with monkeypatch.context() as patch:
+        patch.setattr(FleetStore, "_move", lambda self, source, target: move(self, source, target) if target.endswith("/old/batch=d1") else 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            store.purge(REQUESTS, "batch", "2026-04-01 00:00:00")
+    assert store.read("app_logs").isEmpty()
+    assert [tuple(r)[1:3] for r in store.purge(REQUESTS, "batch", "2026-04-01 00:00:00").collect()] == [(1, 1)]
+    assert [r.app_log_id for r in store.read("app_logs").collect()] == [2]
+
+
 def test_published_reports_equal_the_queries(spark, tmp_path):
     store = _store(spark, tmp_path / "store")
     job = FleetIngest(store)
