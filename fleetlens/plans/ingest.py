@@ -159,10 +159,11 @@ class FleetIngest:
         aside = run_root(self.spark, f"readmit_{table.name}")
         quarantined = self.spark.read.schema(quarantine_schema(table.schema).add(BATCH_COL, "string")).parquet(place)
         unknown = quarantined.where(F.array_contains("reasons", "unknown_server"))
-        unknown.groupBy("server_id").agg(F.count("*").alias("quarantined_rows")).write.parquet(f"{aside}/before")
+        # One pass counts the rows and tells which deliveries hold rows of which servers.
+        unknown.groupBy("server_id", BATCH_COL).agg(F.count("*").alias("quarantined_rows")).write.parquet(f"{aside}/before")
+        before = self.spark.read.schema(f"server_id long, {BATCH_COL} string, quarantined_rows long").parquet(f"{aside}/before")
         registry = self.store.registry()
-        unknown.join(registry, "server_id", "left_semi").select("server_id", BATCH_COL).distinct().write.parquet(f"{aside}/known")
-        known = self.spark.read.schema(f"server_id long, {BATCH_COL} string").parquet(f"{aside}/known")
+        known = before.join(registry, "server_id", "left_semi").select("server_id", BATCH_COL)
         readmitted = self.spark.createDataFrame([], "server_id long")
         # One turn for each delivery that has such rows, since each is replaced as a whole.
         for batch in sorted(r[BATCH_COL] for r in known.select(BATCH_COL).distinct().collect()):
@@ -178,7 +179,7 @@ class FleetIngest:
             self.spark.read.parquet(f"{aside}/{batch}/rejected").write.mode("overwrite").parquet(f"{place}/{BATCH_COL}={batch}")
             readmitted = readmitted.union(accepted.select("server_id"))
         stored = readmitted.groupBy("server_id").agg(F.count("*").alias("readmitted_rows"))
-        found = self.spark.read.parquet(f"{aside}/before").join(stored, "server_id", "left").fillna(0)
+        found = before.groupBy("server_id").agg(F.sum("quarantined_rows").alias("quarantined_rows")).join(stored, "server_id", "left").fillna(0)
         return found.select("*", (F.col("quarantined_rows") - F.col("readmitted_rows")).alias("remaining_rows"))
 
     def purge_expired(self, as_of: str, keep_days: int) -> DataFrame:

@@ -131,3 +131,14 @@ def test_a_purge_takes_no_job_for_each_server_without_rows_left(spark, tmp_path)
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("purge")) < SERVERS / 2
     assert {r.server_id: (r.removed_rows, r.kept_rows) for r in found.collect()} == {s: (3, 0) if s > 5 else (0, 3) for s in range(1, SERVERS + 1)}
     assert sorted(r.server_id for r in store.read("app_logs").collect()) == sorted(3 * [1, 2, 3, 4, 5])
+
+
+def test_repeated_keys_are_counted_without_reading_other_columns(spark, tmp_path):
+    _requests(spark).write.parquet(str(tmp_path / "requests"))
+    raw = spark.read.parquet(str(tmp_path / "requests"))
+    split = validate.split_log(raw, LOG_TABLES["app_logs"], registry(spark, range(1, SERVERS + 1)), persist=True)
+    try:
+        assert "ReadSchema: struct<server_id:bigint,app_log_id:bigint>" in split.cached[1]._jdf.queryExecution().executedPlan().toString()
+        assert (split.accepted.count(), split.rejected.count()) == (2 * SERVERS, SERVERS)
+    finally:
+        split.release()
