@@ -209,6 +209,9 @@ class FleetIngest:
     def correct_security_alerts(self, events: DataFrame, as_of: str) -> None:
         """Append alerts of these accepted events, and withdraw alerts of other versions of them."""
         due = security.security_alerts(events, as_of)
+        if not self.store.exists("alerts"):  # none to withdraw, so the events are read once
+            self.store.append_alerts(due)
+            return
         ids = events.select(F.concat_ws("/", F.lit("SECURITY_BLOCK"), "server_id", "sec_log_id").alias("alert_id"))
         gone = (self.store.read("alerts").join(ids, "alert_id", "left_semi")
                 .join(due.select("alert_id", "details"), ["alert_id", "details"], "left_anti"))

@@ -565,7 +565,7 @@ def stream_ingest_security_logs(spark: SparkSession, source_dir: str, as_of: str
     stored = s.run_ingest(**stream_source(spark, source_dir, "security_logs"), table_name="security_logs")
     job = FleetIngest(s.store)
     job.correct_security_alerts(stored, as_of)
-    job.detect_brute_force(as_of)
+    job.detect_brute_force(as_of, stored)
     return stored
 
 

@@ -119,6 +119,16 @@ def test_a_delivery_that_a_purge_had_moved_away_is_put_back(spark, tmp_path, mon
     assert [r.app_log_id for r in store.read("app_logs").collect()] == [2]
 
 
+def test_first_alerts_look_for_none_to_withdraw(spark, tmp_path, monkeypatch):
+    job = FleetIngest(_store(spark, tmp_path / "store"))
+    events = table(spark, "security_logs", [_event(1, 1), _event(1, 2, security_level="Low")])
+    read, looked = FleetStore.read, []
+    monkeypatch.setattr(FleetStore, "read", lambda self, name: looked.append(name) or read(self, name))
+    job.correct_security_alerts(events, "2026-04-02 00:00:00")
+    assert looked == ["alerts"]  # only for ids that are stored already
+    assert [r.alert_id for r in read(job.store, "alerts").collect()] == ["SECURITY_BLOCK/1/1"]
+
+
 def test_published_reports_equal_the_queries(spark, tmp_path):
     store = _store(spark, tmp_path / "store")
     job = FleetIngest(store)
